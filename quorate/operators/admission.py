@@ -98,21 +98,23 @@ def admission_fold(
     custom: Sequence[RateFilter] = (),
     jump_filter_name: str = DEFAULTS.jump_filter_name,
     extra_keys: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Label ticks that carry a ``max_jump`` column (null = jump filter out of scope).
 
     ``extra_keys`` name further columns that split series apart (for example a
-    scenario or threshold being compared); they are passed through to the output.
+    scenario or threshold being compared); they are passed through to the output,
+    as are the ``carry`` columns, which do not split series.
     """
     custom = list(custom)
-    extra = list(extra_keys)
-    keys = SERIES_KEYS + extra
+    keys = SERIES_KEYS + list(extra_keys)
+    extra = list(extra_keys) + list(carry)
     prepared = _with_scope_flags(ticks, custom)
     cols = ["book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump", *extra]
     cols += [f"_scope_{i}" for i in range(len(custom))]
     segmented = gap_segments(prepared.select(*cols), keys, "arrival_ms", ttl_ms)
     ordered = ordered_partitions(segmented, keys, ["arrival_ms", "seq"])
-    fold = _make_fold(ttl_ms, [(f.name, f.accept) for f in custom], jump_filter_name, extra)
+    fold = _make_fold(ttl_ms, [(f.name, f.accept) for f in custom], jump_filter_name, list(extra_keys), extra)
     schema = ADMITTED_SCHEMA
     if extra:
         types = dict(ticks.dtypes)
@@ -120,7 +122,7 @@ def admission_fold(
     return ordered.mapInPandas(fold, schema)
 
 
-def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str, extra: list[str]):
+def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str, key_cols: list[str], extra: list[str]):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key = None
         have = False
@@ -133,7 +135,7 @@ def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str,
             books = pdf["book"].tolist()
             plats = pdf["platform"].tolist()
             names = pdf["rate_name"].tolist()
-            segs = list(zip(pdf["segment"].tolist(), *[pdf[c].tolist() for c in extra]))
+            segs = list(zip(pdf["segment"].tolist(), *[pdf[c].tolist() for c in key_cols]))
             bids = pdf["bid"].astype("float64").tolist()
             asks = pdf["ask"].astype("float64").tolist()
             tss = pdf["ts_ms"].tolist()

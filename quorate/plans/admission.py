@@ -11,6 +11,7 @@ from quorate.operators import admission as adm
 from quorate.operators import history as hist
 from quorate.operators import reports
 from quorate.plans.feeds import feed_tick_landing, filter_scope, merge_feeds
+from quorate.session import staged
 from quorate.settings import DEFAULTS
 
 SWEEP_THRESHOLDS = (0.05, 0.1, 0.2, 0.36, 0.5, 1.0)
@@ -18,7 +19,10 @@ SWEEP_THRESHOLDS = (0.05, 0.1, 0.2, 0.36, 0.5, 1.0)
 
 def tick_admission(spark: SparkSession, folder: str) -> DataFrame:
     """Admission labels of every subscribed tick under the configured filters."""
-    return adm.admit_ticks(feed_tick_landing(spark, folder), filter_scope(spark, folder), DEFAULTS.ttl_ms)
+    return staged(
+        spark, ("tick_admission", folder),
+        lambda: adm.admit_ticks(feed_tick_landing(spark, folder), filter_scope(spark, folder), DEFAULTS.ttl_ms),
+    )
 
 
 def jump_filter(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quorate.operators import outbox, pricing, quotes
 from quorate.plans.feeds import subscribed_universe
-from quorate.session import read_table
+from quorate.session import read_table, staged
 from quorate.sinks.quote_store import export_quote_store
 from quorate.sinks.rate_topic import topic_records
 from quorate.sources.quote_store import import_quote_store, store_integrity
@@ -17,7 +17,9 @@ EXPORT = ["export_id"]
 
 def quote_store_import(spark: SparkSession, folder: str) -> DataFrame:
     """Flat quote rows of every decodable, well-keyed store entry."""
-    return import_quote_store(read_table(spark, folder, "quote_store"))
+    return staged(
+        spark, ("quote_store_import", folder), lambda: import_quote_store(read_table(spark, folder, "quote_store"))
+    )
 
 
 def quote_store_export(spark: SparkSession, folder: str) -> DataFrame:

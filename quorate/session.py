@@ -15,15 +15,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir``; a job never invents a machine-local one.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
+    a single-machine ``local`` session without one gets a fresh folder of its
+    own, since there every folder is shared; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; streaming and lineage-cutting jobs need a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; streaming and lineage-cutting jobs need a shared folder"
+            )
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="quorate-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -34,3 +39,41 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_STAGED: dict[tuple, DataFrame] = {}
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        return False
+    return True
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once so several consumers (and retries) do not recompute it.
+
+    With a checkpoint folder configured the rows are written there by a reliable
+    checkpoint, which also survives the loss of executors.  Without one the frame
+    is persisted in memory and on disk, and lost blocks are recomputed from lineage.
+    """
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
+def staged(spark: SparkSession, key: tuple, build) -> DataFrame:
+    """The materialized result of ``build()`` for ``key``, computed once per application."""
+    k = (spark.sparkContext.applicationId, *key)
+    if k not in _STAGED:
+        _STAGED[k] = cut_lineage(build())
+    return _STAGED[k]
