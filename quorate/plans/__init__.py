@@ -5,17 +5,9 @@ Parquet tables (``feed_lines.parquet``, ``feed_responses.parquet``, ...), and
 returns the job's result DataFrame without collecting it.
 """
 
-from importlib import resources
-
 
 def oracle_queries() -> dict[str, str]:
-    """DuckDB SQL stating the result of the jobs that SQL can state, keyed by job name.
+    """DuckDB SQL stating the result of the jobs that SQL can state, keyed by job name."""
+    from quorate.plans.oracle_sql import ORACLES
 
-    Each ``<job>.sql`` file lies beside the job code in this package and reads the
-    landed tables as views named after them.
-    """
-    out = {}
-    for item in resources.files(__name__).iterdir():
-        if item.name.endswith(".sql"):
-            out[item.name[: -len(".sql")]] = item.read_text()
-    return out
+    return dict(ORACLES)

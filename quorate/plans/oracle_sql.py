@@ -1,0 +1,389 @@
+"""DuckDB SQL stating what the jobs return, used to test them against a second engine.
+
+Each constant reads the landed tables as views named after them (feed_lines,
+feed_responses, subscriptions, ...).  Shared steps are common table expressions
+reused by several statements.  Jobs with recursive or order-dependent logic
+(admission, cycles) have no statement here; they are tested against sequential
+models instead.
+"""
+
+from __future__ import annotations
+
+# A plain decimal number, NaN or Infinity, with an optional sign.
+_DECIMAL = r"'^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$'"
+# An ISO instant with seconds, an optional 1-9 digit fraction and a Z or +-hh:mm offset.
+_ISO = r"'^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})$'"
+
+
+def _num(x: str) -> str:
+    return f"CASE WHEN regexp_matches({x}, {_DECIMAL}) THEN TRY_CAST({x} AS DOUBLE) END"
+
+
+def _iso_ms(x: str) -> str:
+    whole = f"regexp_extract({x}, {_ISO}, 1)"
+    frac = f"regexp_extract({x}, {_ISO}, 3)"
+    off = f"replace(regexp_extract({x}, {_ISO}, 4), 'Z', '+00:00')"
+    return (
+        f"CASE WHEN regexp_matches({x}, {_ISO}) THEN "
+        f"epoch_ms(try_strptime({whole} || {off}, '%Y-%m-%dT%H:%M:%S%z')) "
+        f"+ CAST(substr(rpad({frac}, 3, '0'), 1, 3) AS BIGINT) END"
+    )
+
+
+def _colon3(x: str) -> str:
+    return f"CASE WHEN regexp_matches({x}, '^[^:]*:[^:]*:') THEN regexp_extract({x}, '^[^:]*:[^:]*:(.*)$', 1) END"
+
+
+LINE_INGEST_CTE = f"""
+line_once AS (
+  SELECT seq, any_value(book) AS book, any_value(platform) AS platform, any_value(value) AS value,
+         any_value(arrival_ms) AS arrival_ms
+  FROM feed_lines GROUP BY seq
+), line_fields AS (
+  SELECT *, string_split(regexp_replace(value, '\\|+$', ''), '|') AS f FROM line_once WHERE contains(value, '|')
+), line_parsed AS (
+  SELECT seq, book, platform, arrival_ms, len(f) AS n, f[1] AS name,
+         {_num(_colon3('f[2]'))} AS b, {_num(_colon3('f[3]'))} AS a, {_iso_ms(_colon3('f[4]'))} AS t
+  FROM line_fields
+), line_ingest AS (
+  SELECT seq, book, platform, arrival_ms, name, b, a, t,
+         CASE WHEN n < 4 THEN 'too_few_fields' WHEN b IS NULL THEN 'bad_bid' WHEN a IS NULL THEN 'bad_ask'
+              WHEN name = '' THEN 'empty_name' END AS reason
+  FROM line_parsed
+)"""
+
+_OBJECT = r"CASE WHEN regexp_matches(body, '^\s*\{[\s\S]*\}\s*$') AND json_valid(body) THEN json_type(CASE WHEN json_valid(body) THEN body ELSE '0' END) = 'OBJECT' ELSE false END"
+
+JSON_INGEST_CTE = f"""
+json_once AS (
+  SELECT seq, any_value(book) AS book, any_value(platform) AS platform, any_value(requested) AS requested,
+         any_value(body) AS body, any_value(arrival_ms) AS arrival_ms
+  FROM feed_responses GROUP BY seq
+), json_checked AS (
+  SELECT *, coalesce({_OBJECT}, false) AS obj FROM json_once
+), json_fields AS (
+  SELECT seq, book, platform, requested, arrival_ms, obj,
+         json_extract_string(safe_body, '$.rateName') AS name,
+         json_extract_string(safe_body, '$.bid') AS bid_text,
+         json_extract_string(safe_body, '$.ask') AS ask_text,
+         json_extract_string(safe_body, '$.timestamp') AS ts_text
+  FROM (SELECT *, CASE WHEN obj THEN body ELSE '{{}}' END AS safe_body FROM json_checked)
+), json_parsed AS (
+  SELECT seq, book, platform, requested, arrival_ms, obj, name,
+         coalesce({_num("trim(bid_text)")}, 0.0) AS b,
+         coalesce({_num("trim(ask_text)")}, 0.0) AS a,
+         {_iso_ms("ts_text")} AS t
+  FROM json_fields
+), json_ingest AS (
+  SELECT seq, book, platform, requested, arrival_ms, b, a, t,
+         CASE WHEN NOT obj THEN 'bad_json' WHEN name IS NULL OR name <> requested THEN 'name_mismatch'
+              WHEN t IS NULL THEN 'bad_timestamp' END AS reason
+  FROM json_parsed
+)"""
+
+TICKS_CTE = f"""{LINE_INGEST_CTE}, {JSON_INGEST_CTE}, merged AS (
+  SELECT book, platform, name AS rate_name, b AS bid, a AS ask, coalesce(t, arrival_ms) AS ts_ms, arrival_ms, seq
+  FROM line_ingest WHERE reason IS NULL
+  UNION ALL
+  SELECT book, platform, requested, b, a, t, arrival_ms, seq FROM json_ingest WHERE reason IS NULL
+), pairs AS (
+  SELECT DISTINCT platform, unnest(rates) AS rate_name FROM subscriptions
+), landed AS (
+  SELECT m.* FROM merged m WHERE EXISTS (
+    SELECT 1 FROM pairs p WHERE p.platform = m.platform AND p.rate_name = m.rate_name)
+)"""
+
+LINE_FEED_INGEST_SQL = f"""WITH {LINE_INGEST_CTE}
+SELECT seq, book, platform,
+       CASE WHEN reason IS NULL THEN name END AS rate_name,
+       CASE WHEN reason IS NULL THEN b END AS bid,
+       CASE WHEN reason IS NULL THEN a END AS ask,
+       CASE WHEN reason IS NULL THEN coalesce(t, arrival_ms) END AS ts_ms,
+       arrival_ms, reason IS NULL AS accepted, reason
+FROM line_ingest"""
+
+JSON_FEED_INGEST_SQL = f"""WITH {JSON_INGEST_CTE}
+SELECT seq, book, platform,
+       CASE WHEN reason IS NULL THEN requested END AS rate_name,
+       CASE WHEN reason IS NULL THEN b END AS bid,
+       CASE WHEN reason IS NULL THEN a END AS ask,
+       CASE WHEN reason IS NULL THEN t END AS ts_ms,
+       arrival_ms, reason IS NULL AS accepted, reason
+FROM json_ingest"""
+
+MERGE_FEEDS_SQL = f"WITH {TICKS_CTE} SELECT * FROM merged"
+SUBSCRIPTION_FILTER_SQL = f"WITH {TICKS_CTE} SELECT * FROM landed"
+FEED_TICK_LANDING_SQL = SUBSCRIPTION_FILTER_SQL
+SUBSCRIPTION_REMOVAL_SQL = f"""WITH {TICKS_CTE}
+SELECT * FROM landed
+WHERE NOT ((platform = 'WEB_QUOTES' AND rate_name = 'GBPUSD') OR (platform = 'FIX_LINK' AND rate_name = 'USDJPY'))"""
+
+FEED_REJECT_SUMMARY_SQL = f"""WITH {LINE_INGEST_CTE}, {JSON_INGEST_CTE}
+SELECT 'line' AS source, platform, reason, CAST(make_timestamp(arrival_ms * 1000) AS DATE) AS day,
+       count(*) AS n_rejected
+FROM line_ingest WHERE reason IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'json', platform, reason, CAST(make_timestamp(arrival_ms * 1000) AS DATE), count(*)
+FROM json_ingest WHERE reason IS NOT NULL GROUP BY ALL"""
+
+QUOTE_LATENCY_STATS_SQL = f"""WITH {TICKS_CTE}
+SELECT platform, rate_name, count(*) AS n, min(arrival_ms - ts_ms) AS min_ms, max(arrival_ms - ts_ms) AS max_ms,
+       avg(arrival_ms - ts_ms) AS mean_ms, quantile_disc(arrival_ms - ts_ms, 0.5) AS median_ms
+FROM landed GROUP BY platform, rate_name"""
+
+CROSSED_QUOTE_REPORT_SQL = f"""WITH {TICKS_CTE}
+SELECT platform, rate_name, count(*) AS n_ticks,
+       count(*) FILTER (WHERE NOT isnan(bid) AND NOT isnan(ask) AND ask < bid) AS n_crossed,
+       count(*) FILTER (WHERE (NOT isnan(bid) AND bid <= 0) OR (NOT isnan(ask) AND ask <= 0)) AS n_nonpositive
+FROM landed GROUP BY platform, rate_name"""
+
+SUBSCRIBED_UNIVERSE_SQL = """WITH items AS (
+  SELECT feed_position, platform, unnest(rates) AS rate_name, generate_subscripts(rates, 1) AS idx
+  FROM subscriptions
+), firsts AS (
+  SELECT rate_name, min((feed_position, platform, idx)) AS k FROM items WHERE rate_name IS NOT NULL GROUP BY rate_name
+)
+SELECT rate_name, CAST(row_number() OVER (ORDER BY k) - 1 AS INTEGER) AS position FROM firsts"""
+
+FILTER_SCOPE_SQL = """SELECT platform, rate_name, filter_name, max(max_jump) AS max_jump
+FROM (SELECT platform, unnest(rates) AS rate_name, filter_name, max_jump FROM filter_assignments
+      WHERE coalesce(enabled, true) AND platform IS NOT NULL AND coalesce(len(rates), 0) > 0
+        AND filter_name = 'jumpThresholdFilter')
+WHERE rate_name IS NOT NULL
+GROUP BY platform, rate_name, filter_name"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """SELECT 'line' AS source, seq, count(*) AS copies FROM feed_lines GROUP BY seq HAVING count(*) > 1
+UNION ALL
+SELECT 'json', seq, count(*) FROM feed_responses GROUP BY seq HAVING count(*) > 1"""
+
+LATE_ARRIVAL_REPORT_SQL = """WITH d AS (
+  SELECT seq, any_value(book) AS book, any_value(source) AS source, any_value(arrival_ms) AS arrival_ms FROM (
+    SELECT seq, book, 'line' AS source, arrival_ms FROM feed_lines
+    UNION ALL SELECT seq, book, 'json', arrival_ms FROM feed_responses) GROUP BY seq
+), p AS (
+  SELECT *, max(arrival_ms) OVER (PARTITION BY book ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM d
+)
+SELECT book, source, count(*) AS n_late, max(prior - arrival_ms) AS max_delay_ms
+FROM p WHERE prior - arrival_ms > 60000 GROUP BY book, source"""
+
+HEAVY_BOOKS_APPROX_SQL = """WITH t AS (SELECT book FROM feed_lines UNION ALL SELECT book FROM feed_responses),
+c AS (SELECT book, count(*) AS n_rows FROM t GROUP BY book)
+SELECT book, n_rows FROM c WHERE n_rows >= 0.05 * (SELECT sum(n_rows) FROM c)"""
+
+TOPIC_REDELIVERY_REPORT_SQL = """SELECT key, value, count(*) AS copies,
+       min((topic_partition, record_offset))[1] AS first_partition,
+       min((topic_partition, record_offset))[2] AS first_offset
+FROM rate_topic GROUP BY key, value HAVING count(*) > 1"""
+
+_TOPIC_CTE = f"""fields AS (
+  SELECT topic, topic_partition, record_offset, value,
+         string_split(regexp_replace(value, '\\|+$', ''), '|') AS f FROM rate_topic
+), parsed AS (
+  SELECT *, len(f) AS n, f[1] AS name, {_num('f[2]')} AS b, {_num('f[3]')} AS a, {_iso_ms('f[4]')} AS t FROM fields
+)"""
+
+_ID = "sha256(topic || ':' || CAST(topic_partition AS VARCHAR) || ':' || CAST(record_offset AS VARCHAR))"
+
+RATE_TABLE_LOAD_SQL = f"""WITH {_TOPIC_CTE}
+SELECT {_ID} AS id, topic_partition, record_offset, name AS rate_name, b AS bid, a AS ask,
+       CAST(timezone('Europe/Istanbul', make_timestamptz(t * 1000)) AS TIMESTAMP) AS rate_update_time,
+       TIMESTAMP '2026-03-09 03:00:00' AS db_update_time
+FROM parsed WHERE n >= 4 AND b IS NOT NULL AND a IS NOT NULL AND t IS NOT NULL"""
+
+RATE_INDEX_LOAD_SQL = f"""WITH {_TOPIC_CTE}
+SELECT {_ID} AS id, topic_partition, record_offset, name, b AS bid, a AS ask, t AS timestamp
+FROM parsed WHERE n = 4 AND b IS NOT NULL AND a IS NOT NULL AND t IS NOT NULL"""
+
+RATE_INDEX_UPSERT_SQL = RATE_INDEX_LOAD_SQL
+
+STORE_LOAD_RECONCILE_SQL = f"""WITH {_TOPIC_CTE}, flags AS (
+  SELECT topic_partition, record_offset, value,
+         (n >= 4 AND b IS NOT NULL AND a IS NOT NULL AND t IS NOT NULL) AS in_table,
+         (n = 4 AND b IS NOT NULL AND a IS NOT NULL AND t IS NOT NULL) AS in_index
+  FROM parsed)
+SELECT * FROM flags WHERE in_table <> in_index"""
+
+RATE_TOPIC_CONSUME_SQL = "SELECT topic, topic_partition, record_offset, key, value FROM rate_topic"
+
+_STORE_CTE = r"""dec AS (
+  SELECT export_id, book, store_key, position, entry,
+         string_split(store_key, ':') AS parts,
+         coalesce(CASE WHEN regexp_matches(entry, '^\s*\{[\s\S]*\}\s*$') AND json_valid(entry)
+                  THEN json_type(CASE WHEN json_valid(entry) THEN entry ELSE '0' END) = 'OBJECT' ELSE false END,
+                  false) AS obj
+  FROM quote_store
+), safe AS (
+  SELECT * REPLACE (CASE WHEN obj THEN entry ELSE '{}' END AS entry), entry AS raw_entry FROM dec
+), keyed AS (
+  SELECT *, parts[1] = 'raw_rates' AND len(parts) >= 3 AS raw_key,
+         parts[1] = 'calculated_rates' AND len(parts) >= 2 AS calc_key,
+         obj AND json_exists(entry, '$.fields') AND json_type(entry, '$.fields') <> 'NULL' AS nested,
+         obj AND json_exists(entry, '$.status') AS has_status,
+         obj AND json_exists(entry, '$.status') AND json_type(entry, '$.status') = 'NULL' AS null_status
+  FROM safe
+), imported AS (
+  SELECT export_id, book, store_key, CAST(position AS INTEGER) AS position,
+         CASE WHEN raw_key THEN 'raw' ELSE 'calculated' END AS kind,
+         CASE WHEN raw_key THEN parts[2] END AS platform,
+         json_extract_string(entry, '$.rateName') AS rate_name,
+         coalesce(TRY_CAST(trim(json_extract_string(entry, CASE WHEN nested THEN '$.fields.bid' ELSE '$.bid' END)) AS DOUBLE), 0.0) AS bid,
+         coalesce(TRY_CAST(trim(json_extract_string(entry, CASE WHEN nested THEN '$.fields.ask' ELSE '$.ask' END)) AS DOUBLE), 0.0) AS ask,
+         TRY_CAST(json_extract_string(entry, CASE WHEN nested THEN '$.fields.timestamp' ELSE '$.timestamp' END) AS BIGINT) AS ts_ms,
+         CASE WHEN null_status THEN false
+              WHEN has_status THEN coalesce(TRY_CAST(coalesce(json_extract_string(entry, '$.status.active'),
+                                                            json_extract_string(entry, '$.status.isActive')) AS BOOLEAN), false)
+              WHEN nested THEN false ELSE true END AS is_active,
+         CASE WHEN null_status THEN false
+              WHEN has_status THEN coalesce(TRY_CAST(coalesce(json_extract_string(entry, '$.status.updated'),
+                                                            json_extract_string(entry, '$.status.isUpdated')) AS BOOLEAN), false)
+              WHEN nested THEN false ELSE true END AS is_updated
+  FROM keyed WHERE obj AND (raw_key OR calc_key)
+), latest AS (
+  SELECT export_id, arg_max(book, (ts_ms, -position)) AS book, platform, rate_name,
+         arg_max(position, (ts_ms, -position)) AS position, arg_max(bid, (ts_ms, -position)) AS bid,
+         arg_max(ask, (ts_ms, -position)) AS ask, max(ts_ms) AS ts_ms
+  FROM imported WHERE kind = 'raw' AND is_active GROUP BY export_id, platform, rate_name
+)"""
+
+QUOTE_STORE_IMPORT_SQL = f"WITH {_STORE_CTE} SELECT * FROM imported"
+LATEST_ACTIVE_QUOTES_SQL = f"WITH {_STORE_CTE} SELECT * FROM latest"
+
+MARK_CONSUMED_SQL = f"""WITH {_STORE_CTE}
+SELECT i.export_id, i.platform, i.rate_name, i.position, i.ts_ms,
+       i.is_active AND NOT coalesce(i.ts_ms = l.ts_ms, false) AS is_active
+FROM imported i LEFT JOIN latest l USING (export_id, platform, rate_name)
+WHERE i.kind = 'raw'"""
+
+CONSENSUS_SQL = f"""WITH {_STORE_CTE}
+SELECT export_id, rate_name, avg(bid) AS bid, avg(ask) AS ask, count(*) AS n_sources
+FROM latest GROUP BY export_id, rate_name HAVING count(*) >= 2"""
+
+_UNIVERSE_CTE = f"universe AS ({SUBSCRIBED_UNIVERSE_SQL})"
+
+CYCLE_GATE_SQL = f"""WITH {_STORE_CTE}, {_UNIVERSE_CTE}, units AS (
+  SELECT DISTINCT export_id, book FROM imported WHERE kind = 'raw'
+), counts AS (
+  SELECT export_id, rate_name, count(*) AS n FROM latest GROUP BY ALL
+), short AS (
+  SELECT u.export_id, min((v.position, v.rate_name))[2] AS short_rate
+  FROM units u CROSS JOIN universe v LEFT JOIN counts c ON c.export_id = u.export_id AND c.rate_name = v.rate_name
+  WHERE coalesce(c.n, 0) < 2 GROUP BY u.export_id
+)
+SELECT u.export_id, u.book,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM latest l WHERE l.export_id = u.export_id AND l.rate_name = 'USDTRY')
+            THEN 'NO_ANCHOR' WHEN s.short_rate IS NOT NULL THEN 'NO_QUORUM' ELSE 'FIRED' END AS outcome,
+       CASE WHEN EXISTS (SELECT 1 FROM latest l WHERE l.export_id = u.export_id AND l.rate_name = 'USDTRY')
+            THEN s.short_rate END AS short_rate
+FROM units u LEFT JOIN short s USING (export_id)"""
+
+CROSS_RATES_SQL = f"""WITH gate AS ({CYCLE_GATE_SQL}), {_STORE_CTE}, {_UNIVERSE_CTE}, cons AS (
+  SELECT export_id, rate_name, avg(bid) AS bid, avg(ask) AS ask FROM latest GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT c.export_id,
+       CASE WHEN c.rate_name LIKE '%USD' THEN regexp_replace(c.rate_name, 'USD$', 'TRY') ELSE c.rate_name END AS rate_name,
+       CASE WHEN c.rate_name = 'USDTRY' THEN c.bid ELSE a.bid * c.bid END AS bid,
+       CASE WHEN c.rate_name = 'USDTRY' THEN c.ask ELSE a.ask * c.ask END AS ask
+FROM cons c JOIN cons a ON a.export_id = c.export_id AND a.rate_name = 'USDTRY'
+WHERE c.export_id IN (SELECT export_id FROM gate WHERE outcome = 'FIRED')
+  AND c.rate_name IN (SELECT rate_name FROM universe)"""
+
+CUSTOM_FORMULA_SQL = CROSS_RATES_SQL
+
+QUOTE_STORE_INTEGRITY_SQL = f"""WITH {_STORE_CTE}
+SELECT export_id, count(*) AS n_entries,
+       count(*) FILTER (WHERE parts[1] = 'raw_rates' AND len(parts) < 3) AS n_bad_key,
+       count(*) FILTER (WHERE NOT obj) AS n_bad_json,
+       count(*) FILTER (WHERE obj AND NOT nested AND NOT has_status) AS n_no_status,
+       count(*) FILTER (WHERE null_status) AS n_null_status,
+       count(*) FILTER (WHERE obj AND (
+         json_extract_string(entry, CASE WHEN nested THEN '$.fields.bid' ELSE '$.bid' END) IS NULL OR
+         json_extract_string(entry, CASE WHEN nested THEN '$.fields.ask' ELSE '$.ask' END) IS NULL)) AS n_zero_price
+FROM keyed GROUP BY export_id"""
+
+_ACKS_CTE = "acks AS (SELECT DISTINCT book, rate_name, cycle_ms AS ts_ms FROM publish_acks)"
+
+MARK_PUBLISHED_SQL = f"""WITH {_STORE_CTE}, {_ACKS_CTE}
+SELECT i.export_id, i.book, i.rate_name, i.position, i.ts_ms,
+       i.is_active AND NOT EXISTS (SELECT 1 FROM acks k WHERE k.book = i.book AND k.rate_name = i.rate_name
+                                   AND k.ts_ms = i.ts_ms) AS is_active
+FROM imported i WHERE i.kind = 'calculated'"""
+
+PENDING_RATES_SQL = f"""WITH {_STORE_CTE}, {_ACKS_CTE}
+SELECT export_id, book, rate_name, position, bid, ask, ts_ms FROM imported i
+WHERE kind = 'calculated' AND is_active AND NOT EXISTS (
+  SELECT 1 FROM acks k WHERE k.book = i.book AND k.rate_name = i.rate_name AND k.ts_ms = i.ts_ms)"""
+
+LATEST_PENDING_RATES_SQL = f"""WITH p AS ({PENDING_RATES_SQL})
+SELECT export_id, arg_max(book, (ts_ms, -position)) AS book, rate_name, arg_max(bid, (ts_ms, -position)) AS bid,
+       arg_max(ask, (ts_ms, -position)) AS ask, max(ts_ms) AS ts_ms
+FROM p GROUP BY export_id, rate_name"""
+
+
+def _six(x: str) -> str:
+    return f"CAST(CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,20)), 6) AS DECIMAL(38,6)) AS VARCHAR)"
+
+
+def _utc_iso(ms: str) -> str:
+    frac = f"regexp_replace(lpad(CAST(({ms}) % 1000 AS VARCHAR), 3, '0'), '0+$', '')"
+    return (f"strftime(make_timestamp(({ms}) * 1000), '%Y-%m-%dT%H:%M:%S') || "
+            f"CASE WHEN {frac} = '' THEN '' ELSE '.' || {frac} END || 'Z'")
+
+
+PUBLISH_RECOVERY_SQL = f"""WITH r AS ({LATEST_PENDING_RATES_SQL})
+SELECT export_id, book, rate_name AS key,
+       rate_name || '|' || {_six('bid')} || '|' || {_six('ask')} || '|' || {_utc_iso('ts_ms')} AS value
+FROM r"""
+
+_LOG_OBJECT = r"coalesce(CASE WHEN regexp_matches(line, '^\s*\{[\s\S]*\}\s*$') AND json_valid(line) THEN json_type(CASE WHEN json_valid(line) THEN line ELSE '0' END) = 'OBJECT' ELSE false END, false)"
+
+LOG_LEVEL_FILTER_SQL = f"""WITH l AS (
+  SELECT path, line_no, any_value(line) AS line FROM log_lines GROUP BY path, line_no
+), o AS (
+  SELECT path, line_no,
+         upper(trim(json_extract_string(CASE WHEN {_LOG_OBJECT} THEN line ELSE '{{}}' END, '$.level'))) AS level
+  FROM l
+)
+SELECT path, line_no, level FROM o WHERE level IN ('INFO', 'WARN', 'ERROR', 'FATAL')"""
+
+LOG_DECODE_FAILURES_SQL = f"""WITH l AS (
+  SELECT path, line_no, any_value(line) AS line FROM log_lines WHERE path LIKE '%.json' GROUP BY path, line_no
+)
+SELECT path, count(*) AS n_failed, min(line_no) AS first_line_no FROM l WHERE NOT {_LOG_OBJECT} GROUP BY path"""
+
+ORACLES = {
+    "line_feed_ingest": LINE_FEED_INGEST_SQL,
+    "json_feed_ingest": JSON_FEED_INGEST_SQL,
+    "merge_feeds": MERGE_FEEDS_SQL,
+    "subscription_filter": SUBSCRIPTION_FILTER_SQL,
+    "feed_tick_landing": FEED_TICK_LANDING_SQL,
+    "subscription_removal": SUBSCRIPTION_REMOVAL_SQL,
+    "feed_reject_summary": FEED_REJECT_SUMMARY_SQL,
+    "quote_latency_stats": QUOTE_LATENCY_STATS_SQL,
+    "crossed_quote_report": CROSSED_QUOTE_REPORT_SQL,
+    "subscribed_universe": SUBSCRIBED_UNIVERSE_SQL,
+    "filter_scope": FILTER_SCOPE_SQL,
+    "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "heavy_books_approx": HEAVY_BOOKS_APPROX_SQL,
+    "topic_redelivery_report": TOPIC_REDELIVERY_REPORT_SQL,
+    "rate_table_load": RATE_TABLE_LOAD_SQL,
+    "rate_index_load": RATE_INDEX_LOAD_SQL,
+    "rate_index_upsert": RATE_INDEX_UPSERT_SQL,
+    "store_load_reconcile": STORE_LOAD_RECONCILE_SQL,
+    "rate_topic_consume": RATE_TOPIC_CONSUME_SQL,
+    "quote_store_import": QUOTE_STORE_IMPORT_SQL,
+    "latest_active_quotes": LATEST_ACTIVE_QUOTES_SQL,
+    "mark_consumed": MARK_CONSUMED_SQL,
+    "consensus": CONSENSUS_SQL,
+    "cycle_gate": CYCLE_GATE_SQL,
+    "cross_rates": CROSS_RATES_SQL,
+    "custom_formula": CUSTOM_FORMULA_SQL,
+    "quote_store_integrity": QUOTE_STORE_INTEGRITY_SQL,
+    "mark_published": MARK_PUBLISHED_SQL,
+    "pending_rates": PENDING_RATES_SQL,
+    "latest_pending_rates": LATEST_PENDING_RATES_SQL,
+    "publish_recovery": PUBLISH_RECOVERY_SQL,
+    "log_level_filter": LOG_LEVEL_FILTER_SQL,
+    "log_decode_failures": LOG_DECODE_FAILURES_SQL,
+}
