@@ -77,7 +77,12 @@ def rate_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     return minute_bars(rate_cycles_batch(spark, folder))
 
 
-__all__ = [
-    "windowed_rates_batch", "platform_spread_dispersion", "cycle_outcome_summary", "rate_cycles_batch",
-    "rate_topic_publish", "rate_minute_bars", "rate_cycle_fold", "rates_from_fold", "F",
-]
+
+
+def rate_cycles_admission(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission labels written by the exact cycle job as its side table.
+
+    They differ from :func:`tick_admission` where a cycle's consumption kept a
+    series alive that idle expiry alone would have reset.
+    """
+    return cycles.fold_labels(rate_cycle_fold(spark, folder))

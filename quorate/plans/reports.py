@@ -58,3 +58,13 @@ def heavy_books_approx(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "feed_responses").select("book")
     )
     return feed_reports.heavy_books(traffic)
+
+
+def tick_stream_late_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Late ticks per book that the tick streams drop: the side output of the stream jobs, in batch."""
+    from quorate.operators.lateness import late_flags
+
+    flagged = late_flags(feed_tick_landing(spark, folder), DEFAULTS.lateness_ms)
+    return flagged.filter(F.col("is_late")).groupBy("book").agg(
+        F.count("*").alias("n_late"), F.max("delay_ms").alias("max_delay_ms")
+    )
