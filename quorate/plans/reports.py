@@ -24,7 +24,7 @@ def deliveries(spark: SparkSession, folder: str) -> DataFrame:
     polls = read_table(spark, folder, "feed_responses").select(
         "book", F.lit("json").alias("source"), "seq", "arrival_ms"
     )
-    return lines.unionByName(polls).dropDuplicates(["seq"])
+    return lines.unionByName(polls).distinct()
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:

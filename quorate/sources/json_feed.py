@@ -25,7 +25,8 @@ def _price(text):
 
 def parse_json_feed(responses: DataFrame) -> DataFrame:
     """Parse landed answers (``seq, book, platform, requested, body, arrival_ms``) into ingest rows."""
-    once = responses.select("seq", "book", "platform", "requested", "body", "arrival_ms").dropDuplicates(["seq"])
+    # Rows sharing a seq are exact copies; see parse_line_feed.
+    once = responses.select("seq", "book", "platform", "requested", "body", "arrival_ms").distinct()
     m = json_map(F.col("body"))
     parsed = once.select(
         "seq", "book", "platform", "requested", "arrival_ms",

@@ -27,7 +27,9 @@ def parse_line_feed(lines: DataFrame) -> DataFrame:
     are positional; tags are never checked.  A missing or unreadable time keeps
     the tick with ``ts_ms = arrival_ms``.  Repeated deliveries of one seq count once.
     """
-    once = lines.select("seq", "book", "platform", "value", "arrival_ms").dropDuplicates(["seq"])
+    # Rows sharing a seq are exact copies, so a distinct over all columns keeps one: a
+    # hash aggregate through which filters on any column still reach the scan.
+    once = lines.select("seq", "book", "platform", "value", "arrival_ms").distinct()
     msgs = once.filter(F.col("value").contains("|"))
     fields = pipe_fields(F.col("value"))
     parsed = msgs.select(
