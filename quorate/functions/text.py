@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number as the feeds write it: optional sign, digits with an optional
@@ -37,3 +37,13 @@ def is_json_object(text: Column, parsed_map: Column) -> Column:
 def json_map(text: Column) -> Column:
     """Top-level keys of a JSON object as text: strings unquoted, other values as JSON."""
     return F.from_json(text, "map<string,string>")
+
+
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, for deliveries whose repeats are exact copies.
+
+    In batch a distinct over all columns does it as a hash aggregate, through
+    which filters on any column still reach the scan; a stream keeps the keys it
+    has seen in its state store, so a repeat landing later is dropped too.
+    """
+    return df.dropDuplicates(keys) if df.isStreaming else df.distinct()

@@ -61,3 +61,26 @@ def subscribed_universe(spark: SparkSession, folder: str) -> DataFrame:
 def filter_scope(spark: SparkSession, folder: str) -> DataFrame:
     """Enabled, loadable filters with their threshold per (platform, instrument)."""
     return resolve_scope(read_table(spark, folder, "filter_assignments"))
+
+
+def write_landing(spark: SparkSession, folder: str, out_root: str) -> None:
+    """Write the ticks table partitioned by book, and a quarantine of every message not landed.
+
+    The quarantine holds parse rejects with their raw text and reason, and parsed
+    ticks of unsubscribed pairs with reason ``unsubscribed``.
+    """
+    from pyspark.sql import functions as F
+
+    from quorate.operators.subscriptions import unsubscribed
+
+    ticks = feed_tick_landing(spark, folder)
+    ticks.write.mode("overwrite").partitionBy("book").parquet(f"{out_root}/ticks")
+    subs = read_table(spark, folder, "subscriptions")
+    line = parse_line_feed(read_table(spark, folder, "feed_lines"), keep_raw=True)
+    poll = parse_json_feed(read_table(spark, folder, "feed_responses"), keep_raw=True)
+    parsed = line.withColumn("source", F.lit("line")).unionByName(poll.withColumn("source", F.lit("json")))
+    rejects = parsed.filter(~F.col("accepted")).select("source", "seq", "book", "platform", "raw", "reason")
+    stray = unsubscribed(parsed.filter(F.col("accepted")), subs).select(
+        "source", "seq", "book", "platform", "raw", F.lit("unsubscribed").alias("reason")
+    )
+    rejects.unionByName(stray).write.mode("overwrite").parquet(f"{out_root}/quarantine")

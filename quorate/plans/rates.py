@@ -86,3 +86,10 @@ def rate_cycles_admission(spark: SparkSession, folder: str) -> DataFrame:
     series alive that idle expiry alone would have reset.
     """
     return cycles.fold_labels(rate_cycle_fold(spark, folder))
+
+
+def write_rate_cycles(spark: SparkSession, folder: str, out_root: str) -> None:
+    """Write the exact job's rates and, as a side table, its admission labels."""
+    folded = rate_cycle_fold(spark, folder)
+    rates_from_fold(folded, subscribed_universe(spark, folder)).write.mode("overwrite").parquet(f"{out_root}/rates")
+    cycles.fold_labels(folded).write.mode("overwrite").parquet(f"{out_root}/admitted")

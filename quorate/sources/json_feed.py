@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorate.functions.text import decimal_or_null, is_json_object, json_map
+from quorate.functions.text import decimal_or_null, is_json_object, json_map, one_per_key
 from quorate.functions.time import iso_instant_ms
 from quorate.schemas import INGEST_COLUMNS
 
@@ -23,13 +23,15 @@ def _price(text):
     return F.coalesce(decimal_or_null(F.trim(text)), F.lit(0.0))
 
 
-def parse_json_feed(responses: DataFrame) -> DataFrame:
-    """Parse landed answers (``seq, book, platform, requested, body, arrival_ms``) into ingest rows."""
-    # Rows sharing a seq are exact copies; see parse_line_feed.
-    once = responses.select("seq", "book", "platform", "requested", "body", "arrival_ms").distinct()
+def parse_json_feed(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Parse landed answers (``seq, book, platform, requested, body, arrival_ms``) into ingest rows.
+
+    With ``keep_raw`` the body is kept as ``raw`` for the quarantine.
+    """
+    once = one_per_key(responses.select("seq", "book", "platform", "requested", "body", "arrival_ms"), ["seq"])
     m = json_map(F.col("body"))
     parsed = once.select(
-        "seq", "book", "platform", "requested", "arrival_ms",
+        "seq", "book", "platform", "requested", "arrival_ms", F.col("body").alias("raw"),
         is_json_object(F.col("body"), m).alias("_obj"),
         m.alias("_m"),
     )
@@ -49,5 +51,5 @@ def parse_json_feed(responses: DataFrame) -> DataFrame:
         F.when(ok, _price(F.col("_m")["bid"])).alias("bid"),
         F.when(ok, _price(F.col("_m")["ask"])).alias("ask"),
         F.when(ok, ts).alias("ts_ms"),
-        "arrival_ms", "accepted", "reason",
-    ).select(*INGEST_COLUMNS)
+        "arrival_ms", "accepted", "reason", "raw",
+    ).select(*INGEST_COLUMNS, *(["raw"] if keep_raw else []))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorate.functions.text import decimal_or_null, pipe_fields, third_colon_part
+from quorate.functions.text import decimal_or_null, one_per_key, pipe_fields, third_colon_part
 from quorate.functions.time import iso_instant_ms
 from quorate.schemas import INGEST_COLUMNS
 
@@ -20,20 +20,19 @@ BAD_ASK = "bad_ask"
 EMPTY_NAME = "empty_name"
 
 
-def parse_line_feed(lines: DataFrame) -> DataFrame:
+def parse_line_feed(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Parse landed lines (``seq, book, platform, value, arrival_ms``) into ingest rows.
 
     A value without '|' is a heartbeat or command echo and yields no row.  Fields
     are positional; tags are never checked.  A missing or unreadable time keeps
     the tick with ``ts_ms = arrival_ms``.  Repeated deliveries of one seq count once.
+    With ``keep_raw`` the message text is kept as ``raw`` for the quarantine.
     """
-    # Rows sharing a seq are exact copies, so a distinct over all columns keeps one: a
-    # hash aggregate through which filters on any column still reach the scan.
-    once = lines.select("seq", "book", "platform", "value", "arrival_ms").distinct()
+    once = one_per_key(lines.select("seq", "book", "platform", "value", "arrival_ms"), ["seq"])
     msgs = once.filter(F.col("value").contains("|"))
     fields = pipe_fields(F.col("value"))
     parsed = msgs.select(
-        "seq", "book", "platform", "arrival_ms",
+        "seq", "book", "platform", "arrival_ms", F.col("value").alias("raw"),
         F.size(fields).alias("_n"),
         F.get(fields, 0).alias("_name"),
         decimal_or_null(third_colon_part(F.get(fields, 1))).alias("_bid"),
@@ -54,5 +53,5 @@ def parse_line_feed(lines: DataFrame) -> DataFrame:
         F.when(ok, F.col("_bid")).alias("bid"),
         F.when(ok, F.col("_ask")).alias("ask"),
         F.when(ok, F.coalesce(F.col("_ts"), F.col("arrival_ms"))).alias("ts_ms"),
-        "arrival_ms", "accepted", "reason",
-    ).select(*INGEST_COLUMNS)
+        "arrival_ms", "accepted", "reason", "raw",
+    ).select(*INGEST_COLUMNS, *(["raw"] if keep_raw else []))

@@ -277,3 +277,25 @@ def service_log_stream(spark: SparkSession, folder: str) -> DataFrame:
     lines.filter(F.col("line_no") <= middle).write.mode("append").parquet(source)
     ship_log_stream(spark, source, sink, ckpt)
     return spark.read.parquet(sink).select(*service_logs.EVENT_COLUMNS)
+
+
+# ---------------------------------------------------------------- feed ingestion
+
+def _feed_ingest_stream(spark: SparkSession, folder: str, table: str, kind: str) -> DataFrame:
+    from quorate.streaming.ingest import ingest_stream, ingested
+
+    root = scratch_path(spark, f"{kind}-feed-ingest")
+    landed = f"{root}/landed"
+    raw = read_table(spark, folder, table)
+    land_and_run(raw, landed, lambda: ingest_stream(spark, landed, root, kind))
+    return ingested(spark, root)
+
+
+def line_feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The line feed ingested as a stream over landing files; equals the batch ingest."""
+    return _feed_ingest_stream(spark, folder, "feed_lines", "line")
+
+
+def json_feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON feed ingested as a stream over landing files; equals the batch ingest."""
+    return _feed_ingest_stream(spark, folder, "feed_responses", "json")

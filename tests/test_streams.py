@@ -78,3 +78,25 @@ def test_topic_consume_reads_each_record_once(spark, small):
     got = streams.rate_topic_consume(spark, small)
     want = read_table(spark, small, "rate_topic").select(*got.columns)
     assert _same(got, want)
+
+
+def test_feed_ingest_streams_equal_batch(spark, small):
+    for stream_job, batch_job in ((streams.line_feed_ingest_stream, feeds.line_feed_ingest),
+                                  (streams.json_feed_ingest_stream, feeds.json_feed_ingest)):
+        assert _same(stream_job(spark, small), batch_job(spark, small))
+
+
+def test_writers(spark, small):
+    from quorate.plans import topic
+
+    out = tempfile.mkdtemp(prefix="writers-")
+    feeds.write_landing(spark, small, f"{out}/landing")
+    landed = spark.read.parquet(f"{out}/landing/ticks")
+    assert landed.count() == feeds.feed_tick_landing(spark, small).count()
+    quarantine = spark.read.parquet(f"{out}/landing/quarantine")
+    assert quarantine.filter("reason = 'unsubscribed'").count() > 0
+    rates.write_rate_cycles(spark, small, f"{out}/rates")
+    assert spark.read.parquet(f"{out}/rates/rates").count() == rates.rate_cycles_batch(spark, small).count()
+    for _ in range(2):
+        topic.load_rate_table(spark, small, f"{out}/table", f"{out}/table_rejects", 0)
+    assert spark.read.parquet(f"{out}/table").count() == topic.rate_table_load(spark, small).count()
