@@ -39,7 +39,8 @@ def admission_step(scope: DataFrame, ttl_ms: int = DEFAULTS.ttl_ms):
     def step(released: DataFrame, limits: DataFrame, carried: DataFrame):
         seeds = carried.withColumn("_seed", F.lit(True))
         rows = released.withColumn("_seed", F.lit(False)).unionByName(seeds)
-        labelled = adm.admission_fold(adm.with_jump_scope(rows, scope), ttl_ms, carry=["_seed"])
+        # Read by the labels and by the new state: kept for this batch (lost blocks are recomputed).
+        labelled = adm.admission_fold(adm.with_jump_scope(rows, scope), ttl_ms, carry=["_seed"]).cache()
         out = labelled.filter(~F.col("_seed")).select(*ADMITTED_COLUMNS)
         last = adm.accepted(labelled).groupBy(*SERIES_KEYS).agg(
             F.max(F.struct("arrival_ms", "seq", "bid", "ask", "ts_ms")).alias("_l")
@@ -48,7 +49,7 @@ def admission_step(scope: DataFrame, ttl_ms: int = DEFAULTS.ttl_ms):
             *SERIES_KEYS, F.col("_l.bid").alias("bid"), F.col("_l.ask").alias("ask"),
             F.col("_l.ts_ms").alias("ts_ms"), F.col("_l.arrival_ms").alias("arrival_ms"), F.col("_l.seq").alias("seq"),
         ).select(*TICK_COLUMNS)
-        return {"admitted": out}, state
+        return {"admitted": out}, state, [labelled]
 
     return step
 
@@ -104,9 +105,9 @@ def windowed_step(scope: DataFrame, universe: DataFrame, window_ms: int = DEFAUL
     def step(released: DataFrame, limits: DataFrame, carried: DataFrame):
         series_state = carried.filter(F.col("_part") == "series").select(*TICK_COLUMNS)
         open_ticks = carried.filter(F.col("_part") == "open").select(*ADMITTED_COLUMNS)
-        outs, new_series = admit(released, limits, series_state)
+        outs, new_series, held = admit(released, limits, series_state)
         admitted = outs["admitted"]
-        pool = adm.accepted(admitted).unionByName(open_ticks).join(limits, "book", "left")
+        pool = adm.accepted(admitted).unionByName(open_ticks).join(limits, "book", "left").cache()
         start = windows.window_start(F.col("arrival_ms"), window_ms)
         closed_cond = F.col("_limit").isNull() | (start + window_ms <= F.col("_limit"))
         closed = pool.filter(closed_cond).select(*ADMITTED_COLUMNS)
@@ -117,7 +118,7 @@ def windowed_step(scope: DataFrame, universe: DataFrame, window_ms: int = DEFAUL
         state = new_series.withColumn("status", F.lit(None).cast("string")).withColumn(
             "rejected_by", F.lit(None).cast("string")
         ).withColumn("_part", F.lit("series")).unionByName(still_open.withColumn("_part", F.lit("open")))
-        return {"admitted": admitted, "rates": rates}, state
+        return {"admitted": admitted, "rates": rates}, state, [*held, pool]
 
     return step
 
@@ -143,7 +144,7 @@ def cycles_step(scope: DataFrame, universe: DataFrame, names: list[str]):
         rates = pricing.cross_rates(pricing.consensus(snaps, CYCLE_UNIT), CYCLE_UNIT, universe).select(
             "book", "cycle_ms", "rate_name", "bid", "ask"
         )
-        return {"rates": rates, "admitted": cycles.fold_labels(folded)}, cycles.fold_states(folded)
+        return {"rates": rates, "admitted": cycles.fold_labels(folded)}, cycles.fold_states(folded), [folded]
 
     return step
 

@@ -32,8 +32,9 @@ TICK_SCHEMA = (
 BOOKS_SCHEMA = "book string, max_arrival bigint"
 LATE_SCHEMA = "book string, n_late bigint"
 
-# step(released ticks, limits (book, _limit), previous consumer state) -> (outputs by name, new state)
-Step = Callable[[DataFrame, DataFrame, DataFrame], tuple[dict[str, DataFrame], DataFrame]]
+# step(released ticks, limits (book, _limit), previous consumer state)
+#   -> (outputs by name, new state, frames the step cached for this batch)
+Step = Callable[[DataFrame, DataFrame, DataFrame], tuple[dict[str, DataFrame], DataFrame, list[DataFrame]]]
 
 
 class OrderedTickRelease:
@@ -63,15 +64,18 @@ class OrderedTickRelease:
 
         scanned = with_prior_max(ticks, "book").join(books, "book", "left")
         prior = F.greatest(F.col("prior_max"), F.col("max_arrival"))
-        flagged = scanned.withColumn("_late", F.coalesce(prior - F.col("arrival_ms") > self.lateness_ms, F.lit(False)))
+        # Frames read by several outputs of this batch are kept for the batch only.
+        flagged = scanned.withColumn(
+            "_late", F.coalesce(prior - F.col("arrival_ms") > self.lateness_ms, F.lit(False))
+        ).cache()
         late = flagged.filter("_late").groupBy("book").agg(F.count("*").alias("n_late"))
         fresh = flagged.filter(~F.col("_late")).select(*TICK_COLUMNS)
 
         new_books = (
-            books.unionByName(ticks.groupBy("book").agg(F.max("arrival_ms").alias("max_arrival")))
+            books.unionByName(flagged.groupBy("book").agg(F.max("arrival_ms").alias("max_arrival")))
             .groupBy("book").agg(F.max("max_arrival").alias("max_arrival"))
-        )
-        pool = buffer.unionByName(fresh).join(new_books, "book", "left")
+        ).cache()
+        pool = buffer.unionByName(fresh).join(new_books, "book", "left").cache()
         wm = F.col("max_arrival") - F.lit(self.lateness_ms)
         if final:
             released = pool.select(*TICK_COLUMNS)
@@ -82,13 +86,15 @@ class OrderedTickRelease:
             kept = pool.filter(F.col("arrival_ms") > wm).select(*TICK_COLUMNS)
             limits = new_books.select("book", wm.alias("_limit"))
 
-        outputs, consumer_state = self.step(released, limits, carried)
+        outputs, consumer_state, held = self.step(released, limits, carried)
         self._write(late, f"{self.root}/out/late/b={batch_id}")
         for name, df in outputs.items():
             self._write(df, f"{self.root}/out/{name}/b={batch_id}")
         self._write(new_books, f"{self.root}/state/b={batch_id}/books")
         self._write(kept, f"{self.root}/state/b={batch_id}/buffer")
         self._write(consumer_state, f"{self.root}/state/b={batch_id}/consumer")
+        for kept_frame in (flagged, new_books, pool, *held):
+            kept_frame.unpersist()
         self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
             f"{self.root}/progress"
         )
