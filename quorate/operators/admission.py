@@ -15,6 +15,7 @@ O(1) state, so no series is ever collected into memory.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
@@ -24,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorate.operators.joins import broadcast_if_small
-from quorate.operators.segments import gap_segments, ordered_partitions
+from quorate.operators.fixpoint import STATE_KIND, fold_to_fixpoint
+from quorate.operators.segments import gap_chunks
 from quorate.schemas import ADMITTED_COLUMNS, SERIES_KEYS
 from quorate.settings import DEFAULTS
 
@@ -99,12 +101,15 @@ def admission_fold(
     jump_filter_name: str = DEFAULTS.jump_filter_name,
     extra_keys: Sequence[str] = (),
     carry: Sequence[str] = (),
+    chunk_rows: int = DEFAULTS.chunk_rows,
 ) -> DataFrame:
     """Label ticks that carry a ``max_jump`` column (null = jump filter out of scope).
 
     ``extra_keys`` name further columns that split series apart (for example a
     scenario or threshold being compared); they are passed through to the output,
-    as are the ``carry`` columns, which do not split series.
+    as are the ``carry`` columns, which do not split series.  A series is cut at
+    idle gaps and into chunks of about ``chunk_rows`` ticks, folded in parallel
+    to an exact fixpoint (:mod:`quorate.operators.fixpoint`).
     """
     custom = list(custom)
     keys = SERIES_KEYS + list(extra_keys)
@@ -112,30 +117,51 @@ def admission_fold(
     prepared = _with_scope_flags(ticks, custom)
     cols = ["book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump", *extra]
     cols += [f"_scope_{i}" for i in range(len(custom))]
-    segmented = gap_segments(prepared.select(*cols), keys, "arrival_ms", ttl_ms)
-    ordered = ordered_partitions(segmented, keys, ["arrival_ms", "seq"])
-    fold = _make_fold(ttl_ms, [(f.name, f.accept) for f in custom], jump_filter_name, list(extra_keys), extra)
-    schema = ADMITTED_SCHEMA
-    if extra:
-        types = dict(ticks.dtypes)
-        schema += "".join(f", {c} {types[c]}" for c in extra)
-    return ordered.mapInPandas(fold, schema)
+    rows, chunks = gap_chunks(prepared.select(*cols), keys, "arrival_ms", ttl_ms, chunk_rows)
+    unit = [*keys, "segment", "chunk"]
+    fold = _make_fold(ttl_ms, [(f.name, f.accept) for f in custom], jump_filter_name, unit, extra)
+    types = dict(ticks.dtypes)
+    schema = ADMITTED_SCHEMA + "".join(f", {c} {types[c]}" for c in extra)
+    schema += ", segment bigint, chunk bigint, kind string, state string"
+    labels = fold_to_fixpoint(rows, chunks, unit, ["arrival_ms", "seq"], fold, schema)
+    return labels.select(*ADMITTED_COLUMNS, *extra)
 
 
-def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str, key_cols: list[str], extra: list[str]):
+def _dump(bid: float, ask: float, ts, refreshed) -> str:
+    return json.dumps([bid, ask, ts, refreshed])
+
+
+def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str, unit: list[str], extra: list[str]):
+    label_cols = ["seq", "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms"]
+    unit_only = [c for c in unit if c not in label_cols and c not in extra]
+    columns = [*label_cols, "status", "rejected_by", *extra, *unit_only, "kind", "state"]
+    at = {c: i for i, c in enumerate(columns)}
+
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key = None
         have = False
         last_bid = last_ask = 0.0
         last_ts = refreshed = 0
+        states: list[list] = []
+
+        def close() -> None:
+            if key is not None:
+                row = [None] * len(columns)
+                for c, v in zip(unit, key):
+                    row[at[c]] = v
+                row[at["kind"]] = STATE_KIND
+                row[at["state"]] = _dump(last_bid, last_ask, last_ts, refreshed) if have else None
+                states.append(row)
+
         for pdf in batches:
             n = len(pdf)
             if n == 0:
                 continue
-            books = pdf["book"].tolist()
             plats = pdf["platform"].tolist()
             names = pdf["rate_name"].tolist()
-            segs = list(zip(pdf["segment"].tolist(), *[pdf[c].tolist() for c in key_cols]))
+            units = list(zip(*[pdf[c].tolist() for c in unit]))
+            ords = pdf["_ord"].tolist()
+            seeds = pdf["_in"].tolist()
             bids = pdf["bid"].astype("float64").tolist()
             asks = pdf["ask"].astype("float64").tolist()
             tss = pdf["ts_ms"].tolist()
@@ -145,10 +171,16 @@ def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str,
             status = [None] * n
             rejected_by = [None] * n
             for i in range(n):
-                k = (books[i], plats[i], names[i], segs[i])
+                k = units[i]
                 if k != key:
+                    close()
                     key = k
                     have = False
+                if ords[i] == 0:
+                    if seeds[i] is not None:
+                        have = True
+                        last_bid, last_ask, last_ts, refreshed = json.loads(seeds[i])
+                    continue
                 bid, ask, arr = bids[i], asks[i], arrs[i]
                 if not have or arr - refreshed > ttl_ms:
                     status[i] = FIRST
@@ -178,15 +210,21 @@ def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str,
                     status[i] = UPDATE
                 have = True
                 last_bid, last_ask, last_ts, refreshed = bid, ask, tss[i], arr
-            out = pdf[["seq", "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms"]].copy()
-            for c in extra:
-                out[c] = pdf[c]
-            out["status"] = status
-            out["rejected_by"] = rejected_by
-            if extra:
-                out = out[["seq", "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms",
-                           "status", "rejected_by", *extra]]
-            yield out
+            data = pdf["_ord"] == 1
+            out = pdf.loc[data, [*label_cols, *extra, *unit_only]].copy()
+            for c in ("seq", "ts_ms", "arrival_ms"):
+                out[c] = out[c].astype("Int64")
+            out["status"] = [s for s, d in zip(status, data.tolist()) if d]
+            out["rejected_by"] = [r for r, d in zip(rejected_by, data.tolist()) if d]
+            out["kind"] = "label"
+            out["state"] = None
+            yield out[columns]
+            if states:
+                yield pd.DataFrame.from_records(states, columns=columns)
+                states.clear()
+        close()
+        if states:
+            yield pd.DataFrame.from_records(states, columns=columns)
 
     return fold
 
@@ -209,12 +247,13 @@ def jump_filter(
     max_jump: float = DEFAULTS.max_jump,
     rates: Sequence[str] = DEFAULTS.default_jump_scope,
     ttl_ms: int = DEFAULTS.ttl_ms,
+    chunk_rows: int = DEFAULTS.chunk_rows,
 ) -> DataFrame:
     """The jump filter alone, in scope for the listed instruments on every platform."""
     scoped = ticks.withColumn(
         "max_jump", F.when(F.col("rate_name").isin(list(rates)), F.lit(float(max_jump))).cast("double")
     )
-    return admission_fold(scoped, ttl_ms).select(*ADMITTED_COLUMNS)
+    return admission_fold(scoped, ttl_ms, chunk_rows=chunk_rows).select(*ADMITTED_COLUMNS)
 
 
 def accepted(admitted: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quorate.operators.joins import broadcast_if_small
+from quorate.session import cut_lineage
+
 
 def gap_segments(
     df: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int, with_sessions: bool = False
@@ -61,3 +64,45 @@ def ordered_partitions(df: DataFrame, keys: Sequence[str], order: Sequence[str])
     """Hash-partition by (keys, segment) and sort each partition for a streaming fold."""
     keys = list(keys)
     return df.repartition(*keys, "segment").sortWithinPartitions(*keys, "segment", *order)
+
+
+def gap_chunks(
+    df: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int, chunk_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Cut each key into ``segment`` (at idle gaps) and ``chunk`` (about ``chunk_rows`` rows).
+
+    Returns ``(rows, chunks)``.  ``rows`` is ``df`` with ``segment`` and ``chunk``;
+    ``chunks`` has one row per (keys, segment, chunk) with ``_first`` (its first
+    time) and ``_limit`` (the first time of the next chunk of the same segment,
+    null for a segment's last chunk).  Chunks are whole time buckets, so a chunk
+    is a contiguous run of its key in time order; a key holding a third of all
+    rows still becomes many chunks, each one task's worth.  The cut is found from
+    the small per-(key, bucket) count table, never by sorting a key in one task.
+    """
+    width = max(int(gap_ms), 1)
+    keys = list(keys)
+    bucketed = df.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(width)))
+    stats = bucketed.groupBy(*keys, "_bucket").agg(
+        F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    w = Window.partitionBy(*keys).orderBy("_bucket")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_bucket = F.lag("_bucket").over(w)
+    starts = stats.withColumn(
+        "_start",
+        prev_bucket.isNull()
+        | (prev_bucket < F.col("_bucket") - 1)
+        | (F.col("_first") - F.lag("_last").over(w) > gap_ms),
+    )
+    before = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    buckets = cut_lineage(
+        starts.withColumn("segment", F.max(F.when(F.col("_start"), F.col("_bucket"))).over(running))
+        .withColumn("chunk", F.floor(before / F.lit(max(int(chunk_rows), 1))))
+        .select(*keys, "_bucket", "segment", "chunk", "_first")
+    )
+    per_chunk = buckets.groupBy(*keys, "segment", "chunk").agg(F.min("_first").alias("_first"))
+    in_segment = Window.partitionBy(*keys, "segment").orderBy("chunk")
+    chunks = per_chunk.withColumn("_limit", F.lead("_first").over(in_segment))
+    mapping = broadcast_if_small(buckets.select(*keys, "_bucket", "segment", "chunk"))
+    rows = bucketed.join(mapping, [*keys, "_bucket"]).drop("_bucket")
+    return rows, chunks

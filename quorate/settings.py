@@ -18,6 +18,9 @@ class Settings:
     window_ms     tumbling window of the windowed job
     lateness_ms   how far behind the newest arrival a delivery may be
     zone          local zone of the relational rate table
+    chunk_rows    rows per chunk of a sequential fold; a key larger than this
+                  is folded as several parallel chunks, exactly (see
+                  quorate.operators.fixpoint)
     """
 
     anchor: str = "USDTRY"
@@ -29,6 +32,7 @@ class Settings:
     window_ms: int = 5_000
     lateness_ms: int = 60_000
     zone: str = "Europe/Istanbul"
+    chunk_rows: int = 1_000_000
     jump_filter_name: str = "jumpThresholdFilter"
     # Instruments the default jump filter covers when no assignment table is given.
     default_jump_scope: tuple[str, ...] = field(default=("USDTRY", "EURUSD"))

@@ -118,3 +118,39 @@ def test_ieee_ratio_helper():
     assert adm.jump_ok(500.0, -5.0, 0.36)
     assert not adm.jump_ok(math.nan, 1.0, 0.36)
     assert adm.jump_ok(1.36, 1.0, 0.36) is (abs(1.36 - 1.0) / 1.0 <= 0.36)
+
+
+def test_chunk_state_chain_needs_several_passes(spark):
+    # One chunk per 10 s bucket.  The spike chunk looks clean on its own, so its
+    # guessed end state is wrong, and so is the start of the chunk after it.
+    ticks = _series(spark, [(100, 0), (101, 5000), (190, 12000), (190, 13000), (190, 20000)])
+    out = adm.jump_filter(ticks, 0.36, ("USDTRY",), chunk_rows=1)
+    assert _labels(out) == ["FIRST", "UPDATE", "REJECTED", "REJECTED", "FIRST"]
+
+
+dense_rows = st.lists(
+    st.tuples(st.sampled_from(["A", "C"]), prices, prices, st.integers(0, 40_000)),
+    min_size=1, max_size=80,
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(dense_rows, st.sampled_from([1, 2, 5]))
+def test_chunked_admission_matches_sequential_model(spark, rows, chunk_rows):
+    ticks = [
+        dict(book="HOT", platform=p, rate_name="USDTRY", bid=bid, ask=ask, ts_ms=arr, arrival_ms=arr, seq=i)
+        for i, (p, bid, ask, arr) in enumerate(rows)
+    ]
+    df = spark.createDataFrame([tuple(t[c] for c in TICK_SCHEMA_COLS) for t in ticks], TICK_SCHEMA)
+    got = {r.seq: r.status for r in adm.jump_filter(df, 0.36, ("USDTRY",), chunk_rows=chunk_rows).collect()}
+    assert got == admission_model(ticks, lambda p, n: 0.36)
+
+
+def test_chunked_labels_equal_whole_series_labels(spark, medium):
+    from quorate.plans.feeds import merge_feeds
+
+    ticks = merge_feeds(spark, medium)
+    whole = adm.jump_filter(ticks)
+    chunked = adm.jump_filter(ticks, chunk_rows=50)
+    assert whole.count() == chunked.count()
+    assert whole.exceptAll(chunked).count() == 0 and chunked.exceptAll(whole).count() == 0
