@@ -21,7 +21,10 @@ until a tick is accepted, so cycles are only evaluated after acceptances.
 
 Books are independent.  A book is further split wherever it is silent long
 enough that all of its state has provably expired: the expiry plus the longest
-possible drain of retained quotes after its last tick.
+possible drain of retained quotes after its last tick.  What remains is cut into
+chunks of bounded size that fold in parallel and are refolded from the previous
+chunk's end state until nothing changes (:mod:`quorate.operators.fixpoint`), so
+a book holding a large share of all ticks is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -35,15 +38,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorate.operators.admission import FIRST, REJECTED, UPDATE, jump_ok, with_jump_scope
-from quorate.operators.segments import gap_segments, ordered_partitions
+from quorate.operators.fixpoint import STATE_KIND as STATE
+from quorate.operators.fixpoint import fold_to_fixpoint
+from quorate.operators.segments import gap_chunks
 from quorate.settings import DEFAULTS, Settings
 
-LABEL, SNAPSHOT, STATE = "label", "snapshot", "state"
+LABEL, SNAPSHOT = "label", "snapshot"
 
 FOLD_SCHEMA = (
     "kind string, book string, seq bigint, platform string, rate_name string, bid double, ask double, "
-    "ts_ms bigint, arrival_ms bigint, status string, rejected_by string, cycle_ms bigint, state string"
+    "ts_ms bigint, arrival_ms bigint, status string, rejected_by string, cycle_ms bigint, state string, "
+    "segment bigint, chunk bigint"
 )
+FOLD_UNIT = ["book", "segment", "chunk"]
 
 # Largest universe a fold accepts; the universe is a configured instrument list.
 MAX_UNIVERSE = 10_000
@@ -84,11 +91,12 @@ class _Series:
 
 
 def _dump_state(states: dict, pending) -> str:
+    """Canonical text of a book's state: equal states give equal text."""
     return json.dumps({
         "pending": pending,
         "series": [
             [p, n, st.has_last, st.last_bid, st.last_ask, st.refreshed, st.entries]
-            for (p, n), st in states.items()
+            for (p, n), st in sorted(states.items(), key=lambda kv: repr(kv[0]))
         ],
     })
 
@@ -104,10 +112,15 @@ def _load_state(text: str):
     return states, doc["pending"]
 
 
-def _make_cycle_fold(settings: Settings, universe: list[str], jump_name: str, resumable: bool = False):
-    """The fold.  With ``resumable`` each book may start from a carried state row and
-    ends with one: cycles are evaluated only below the book's ``_limit`` (the
-    instant before which no further tick can arrive), the rest is carried."""
+def _make_cycle_fold(settings: Settings, universe: list[str], jump_name: str):
+    """The fold over sorted chunks of a book.
+
+    Each chunk (``book``, ``segment``, ``chunk``) may begin with a seed row
+    (``_ord`` 0) holding the incoming state (``_in``, null for none) and
+    ``_limit``, the instant before which the chunk's cycles are final (null:
+    drain fully).  Cycles at or after the limit are left pending in the state row
+    the chunk ends with.
+    """
     ttl, interval, keep = settings.ttl_ms, settings.interval_ms, settings.history
     min_sources, anchor = settings.min_sources, settings.anchor
     needed = list(dict.fromkeys(universe))
@@ -135,7 +148,8 @@ def _make_cycle_fold(settings: Settings, universe: list[str], jump_name: str, re
             if counts.get(anchor, 0) < 1 or any(counts.get(u, 0) < min_sources for u in needed):
                 return False
             for (plat, name), top in snap.items():
-                out.append((SNAPSHOT, book, top[2], plat, name, top[3], top[4], top[0], top[1], None, None, c, None))
+                out.append((SNAPSHOT, book, top[2], plat, name, top[3], top[4], top[0], top[1], None, None, c, None,
+                            key[1], key[2]))
                 st = states[(plat, name)]
                 ts = top[0]
                 for e in st.entries:
@@ -153,36 +167,36 @@ def _make_cycle_fold(settings: Settings, universe: list[str], jump_name: str, re
                 else:
                     pending = None
 
-        def close_book():
+        def close_chunk():
             if key is None:
                 return
             drain_until(limit)
-            if resumable:
-                out.append((STATE, book, None, None, None, None, None, None, None, None, None, None,
-                            _dump_state(states, pending)))
+            out.append((STATE, book, None, None, None, None, None, None, None, None, None, None,
+                        _dump_state(states, pending), key[1], key[2]))
 
+        names_ = ["book", "segment", "chunk", "_ord", "_in", "_limit", "platform", "rate_name", "bid", "ask",
+                  "ts_ms", "arrival_ms", "seq", "max_jump"]
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            names_ = ["book", "segment", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump"]
             cols = [pdf[c].tolist() for c in names_]
-            if resumable:
-                cols.append(pdf["_state"].tolist())
-                cols.append(pdf["_limit"].tolist())
-            else:
-                cols.append([None] * len(pdf))
-                cols.append([None] * len(pdf))
-            for bk, seg, plat, name, bid, ask, ts, arr, seq, mj, carried, lim in zip(*cols):
-                k = (bk, seg)
+            for bk, seg, chk, ordinal, carried, lim, plat, name, bid, ask, ts, arr, seq, mj in zip(*cols):
+                k = (bk, seg, chk)
                 if k != key:
-                    close_book()
+                    close_chunk()
                     key, book = k, bk
                     states = {}
                     pending = None
-                    limit = None if lim is None or (isinstance(lim, float) and math.isnan(lim)) else int(lim)
-                if carried is not None:
-                    states, pending = _load_state(carried)
+                    limit = None
+                if ordinal == 0:
+                    if carried is not None:
+                        states, pending = _load_state(carried)
+                    if lim is not None and not (isinstance(lim, float) and math.isnan(lim)):
+                        limit = int(lim)
                     continue
+                seq, arr = int(seq), int(arr)
+                if ts == ts:
+                    ts = int(ts)
                 drain_until(arr)
                 s = (plat, name)
                 st = states.get(s)
@@ -211,11 +225,11 @@ def _make_cycle_fold(settings: Settings, universe: list[str], jump_name: str, re
                     st.best = None
                     if pending is None:
                         pending = -(-arr // interval) * interval
-                out.append((LABEL, bk, seq, plat, name, bid, ask, ts, arr, status, rejected_by, None, None))
+                out.append((LABEL, bk, seq, plat, name, bid, ask, ts, arr, status, rejected_by, None, None, seg, chk))
             if out:
                 yield pd.DataFrame.from_records(out, columns=_FOLD_COLUMNS)
                 out.clear()
-        close_book()
+        close_chunk()
         if out:
             yield pd.DataFrame.from_records(out, columns=_FOLD_COLUMNS)
 
@@ -224,7 +238,7 @@ def _make_cycle_fold(settings: Settings, universe: list[str], jump_name: str, re
 
 _FOLD_COLUMNS = [
     "kind", "book", "seq", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "status", "rejected_by",
-    "cycle_ms", "state",
+    "cycle_ms", "state", "segment", "chunk",
 ]
 
 
@@ -235,16 +249,20 @@ def cycle_fold(
     n_platforms: int,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Run the exact fold; returns admission labels and fired snapshots in one frame (``kind``)."""
+    """Run the exact fold; returns admission labels and fired snapshots in one frame (``kind``).
+
+    Books are cut where all state has expired and then into chunks of about
+    ``settings.chunk_rows`` ticks, which run in parallel to an exact fixpoint.
+    """
     universe = list(universe)
     if len(universe) > MAX_UNIVERSE:
         raise ValueError(f"universe of {len(universe)} instruments exceeds {MAX_UNIVERSE}")
     scoped = with_jump_scope(ticks, scope, settings.jump_filter_name).select(
         "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump"
     )
-    segmented = gap_segments(scoped, ["book"], "arrival_ms", book_gap_ms(settings, n_platforms))
-    ordered = ordered_partitions(segmented, ["book"], ["arrival_ms", "seq"])
-    return ordered.mapInPandas(_make_cycle_fold(settings, universe, settings.jump_filter_name), FOLD_SCHEMA)
+    rows, chunks = gap_chunks(scoped, ["book"], "arrival_ms", book_gap_ms(settings, n_platforms), settings.chunk_rows)
+    fold = _make_cycle_fold(settings, universe, settings.jump_filter_name)
+    return fold_to_fixpoint(rows, chunks, FOLD_UNIT, ["arrival_ms", "seq"], fold, FOLD_SCHEMA)
 
 
 def resume_cycle_fold(
@@ -266,19 +284,19 @@ def resume_cycle_fold(
     universe = list(universe)
     scoped = with_jump_scope(ticks, scope, settings.jump_filter_name).select(
         "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump",
-        F.lit(None).cast("string").alias("_state"), F.lit(1).alias("_ord"),
+        F.lit(1).alias("_ord"),
     )
-    seeds = carried.select(
-        "book", *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("platform", "string"), ("rate_name", "string"), ("bid", "double"), ("ask", "double"),
-            ("ts_ms", "bigint"), ("arrival_ms", "bigint"), ("seq", "bigint"), ("max_jump", "double"))],
-        F.col("state").alias("_state"), F.lit(0).alias("_ord"),
+    books = scoped.select("book").unionByName(carried.select("book")).distinct()
+    seeds = (
+        books.join(carried.select("book", F.col("state").alias("_in")), "book", "left")
+        .join(limits.select("book", "_limit"), "book", "left")
+        .withColumn("_ord", F.lit(0))
     )
-    rows = scoped.unionByName(seeds).join(limits, "book", "left").withColumn("segment", F.lit(0).cast("bigint"))
-    ordered = rows.repartition("book").sortWithinPartitions("book", "_ord", "arrival_ms", "seq")
-    return ordered.mapInPandas(
-        _make_cycle_fold(settings, universe, settings.jump_filter_name, resumable=True), FOLD_SCHEMA
+    rows = scoped.unionByName(seeds, allowMissingColumns=True).select(
+        "*", F.lit(0).cast("bigint").alias("segment"), F.lit(0).cast("bigint").alias("chunk")
     )
+    ordered = rows.repartition("book").sortWithinPartitions("book", "_ord", "arrival_ms", "seq")
+    return ordered.mapInPandas(_make_cycle_fold(settings, universe, settings.jump_filter_name), FOLD_SCHEMA)
 
 
 def fold_states(folded: DataFrame) -> DataFrame:

@@ -21,16 +21,32 @@ from quorate.settings import DEFAULTS
 FIRED, NO_ANCHOR, NO_QUORUM = "FIRED", "NO_ANCHOR", "NO_QUORUM"
 
 
+def _mean_in_order(quotes: Column, field: str) -> Column:
+    """Mean of the non-null ``field`` values, summed in the array's order."""
+    values = F.transform(F.filter(quotes, lambda q: q[field].isNotNull()), lambda q: q[field])
+    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+    return F.when(F.size(values) > 0, total / F.size(values))
+
+
 def consensus(snapshot: DataFrame, unit: Sequence[str], min_sources: int = DEFAULTS.min_sources) -> DataFrame:
-    """Unweighted mean bid and ask per instrument, kept with quotes from ``min_sources`` platforms."""
+    """Unweighted mean bid and ask per instrument, kept with quotes from ``min_sources`` platforms.
+
+    A snapshot holds one quote per platform, so each group is configuration-sized;
+    its quotes are summed in platform order, which makes the mean independent of
+    partitioning, retries and micro-batch splits down to the last bit.
+    """
     unit = list(unit)
+    quotes = F.array_sort(F.collect_list(F.struct("platform", "bid", "ask")))
     return (
         snapshot.groupBy(*unit, "rate_name")
-        .agg(
-            F.avg("bid").alias("bid"), F.avg("ask").alias("ask"),
-            F.count("*").alias("n_sources"),
-        )
+        .agg(quotes.alias("_quotes"), F.count("*").alias("n_sources"))
         .filter(F.col("n_sources") >= min_sources)
+        .select(
+            *unit, "rate_name",
+            _mean_in_order(F.col("_quotes"), "bid").alias("bid"),
+            _mean_in_order(F.col("_quotes"), "ask").alias("ask"),
+            "n_sources",
+        )
     )
 
 

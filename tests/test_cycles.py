@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -133,3 +135,48 @@ def test_cycles_match_every_instant_model(spark, rows):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], rel=1e-12)
+
+
+dense_ticks = st.lists(
+    st.tuples(
+        st.sampled_from(["A", "C", "D"]), st.sampled_from(["USDTRY", "EURUSD"]),
+        st.sampled_from([1.0, 1.1, 1.3, 2.0, 0.0]), st.integers(0, 400), st.integers(0, 60_000),
+    ),
+    min_size=1, max_size=60,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(dense_ticks, st.sampled_from([1, 4]))
+def test_chunked_cycles_match_every_instant_model(spark, rows, chunk_rows):
+    ticks = [
+        dict(book="HOT", platform=p, rate_name=n, bid=bid, ask=bid + 0.5, ts_ms=max(arr - lag, 0), arrival_ms=arr,
+             seq=i)
+        for i, (p, n, bid, lag, arr) in enumerate(rows)
+    ]
+    universe = ["USDTRY", "EURUSD"]
+    jump_of = {("A", "USDTRY"): 0.36, ("C", "USDTRY"): 0.36, ("A", "EURUSD"): 0.36}
+    df = spark.createDataFrame(
+        [tuple(t[c] for c in ["book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq"])
+         for t in ticks], TICK_SCHEMA,
+    )
+    chunked = replace(DEFAULTS, chunk_rows=chunk_rows)
+    folded = cycles.cycle_fold(df, _scope(spark, list(jump_of)), universe, 3, chunked)
+    got_labels = {r.seq: r.status for r in cycles.fold_labels(folded).collect()}
+    got_snaps = sorted((r.cycle_ms, r.platform, r.rate_name, r.seq) for r in cycles.fold_snapshots(folded).collect())
+    fired, labels = cycles_model(ticks, universe, lambda p, n: jump_of.get((p, n)))
+    assert got_labels == labels
+    assert sorted({c for (_, c) in fired}) == sorted({c for c, *_ in got_snaps})
+
+
+def test_chunked_cycles_equal_whole_book_cycles(spark, medium):
+    from quorate.plans.feeds import feed_tick_landing, filter_scope, subscribed_universe
+    from quorate.plans.rates import universe_names
+
+    ticks = feed_tick_landing(spark, medium)
+    scope = filter_scope(spark, medium)
+    names = universe_names(subscribed_universe(spark, medium))
+    whole = cycles.cycle_fold(ticks, scope, names, 4, DEFAULTS).drop("segment", "chunk")
+    chunked = cycles.cycle_fold(ticks, scope, names, 4, replace(DEFAULTS, chunk_rows=300)).drop("segment", "chunk")
+    assert whole.count() == chunked.count()
+    assert whole.exceptAll(chunked).count() == 0 and chunked.exceptAll(whole).count() == 0
