@@ -117,13 +117,13 @@ def admission_fold(
     prepared = _with_scope_flags(ticks, custom)
     cols = ["book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump", *extra]
     cols += [f"_scope_{i}" for i in range(len(custom))]
-    rows, chunks = gap_chunks(prepared.select(*cols), keys, "arrival_ms", ttl_ms, chunk_rows)
+    rows, chunks, multi = gap_chunks(prepared.select(*cols), keys, "arrival_ms", ttl_ms, chunk_rows)
     unit = [*keys, "segment", "chunk"]
     fold = _make_fold(ttl_ms, [(f.name, f.accept) for f in custom], jump_filter_name, unit, extra)
     types = dict(ticks.dtypes)
     schema = ADMITTED_SCHEMA + "".join(f", {c} {types[c]}" for c in extra)
     schema += ", segment bigint, chunk bigint, kind string, state string"
-    labels = fold_to_fixpoint(rows, chunks, unit, ["arrival_ms", "seq"], fold, schema)
+    labels = fold_to_fixpoint(rows, chunks, unit, ["arrival_ms", "seq"], fold, schema, multi)
     return labels.select(*ADMITTED_COLUMNS, *extra)
 
 

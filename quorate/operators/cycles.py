@@ -260,9 +260,10 @@ def cycle_fold(
     scoped = with_jump_scope(ticks, scope, settings.jump_filter_name).select(
         "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump"
     )
-    rows, chunks = gap_chunks(scoped, ["book"], "arrival_ms", book_gap_ms(settings, n_platforms), settings.chunk_rows)
+    gap = book_gap_ms(settings, n_platforms)
+    rows, chunks, multi = gap_chunks(scoped, ["book"], "arrival_ms", gap, settings.chunk_rows)
     fold = _make_cycle_fold(settings, universe, settings.jump_filter_name)
-    return fold_to_fixpoint(rows, chunks, FOLD_UNIT, ["arrival_ms", "seq"], fold, FOLD_SCHEMA)
+    return fold_to_fixpoint(rows, chunks, FOLD_UNIT, ["arrival_ms", "seq"], fold, FOLD_SCHEMA, multi)
 
 
 def resume_cycle_fold(

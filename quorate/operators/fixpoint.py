@@ -61,19 +61,20 @@ def fold_to_fixpoint(
     order: Sequence[str],
     fold: Callable,
     schema: str,
+    multi: bool = True,
 ) -> DataFrame:
     """Run ``fold`` over ``rows`` chunk by chunk until every chunk's start state is exact.
 
     ``unit`` names the chunk (its last column is ``chunk``, the rest the segment),
     ``order`` the row order inside a chunk, and ``chunks`` holds one row per chunk
-    with ``_limit``.  Returns the fold's non-state rows, each chunk's from the
-    pass that folded it from its exact incoming state.
+    with ``_limit``.  ``multi`` False says every segment is a single chunk.
+    Returns the fold's non-state rows, each chunk's from the pass that folded it
+    from its exact incoming state.
     """
     unit, order = list(unit), list(order)
     group = unit[:-1]
     chunks = chunks.select(*unit, "_limit")
     empty = F.lit(None).cast("string").alias("_in")
-    multi = chunks.groupBy(*group).count().filter(F.col("count") > 1).limit(1).count() > 0
     first = _folded(rows, chunks.select(*unit, "_limit", empty), unit, order, fold, schema)
     if not multi:
         # Every segment is a single chunk, which starts empty: one pass is exact.
