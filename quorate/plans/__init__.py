@@ -5,9 +5,3 @@ Parquet tables (``feed_lines.parquet``, ``feed_responses.parquet``, ...), and
 returns the job's result DataFrame without collecting it.
 """
 
-
-def oracle_queries() -> dict[str, str]:
-    """DuckDB SQL stating the result of the jobs that SQL can state, keyed by job name."""
-    from quorate.plans.oracle_sql import ORACLES
-
-    return dict(ORACLES)

@@ -300,3 +300,8 @@ def line_feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 def json_feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON feed ingested as a stream over landing files; equals the batch ingest."""
     return _feed_ingest_stream(spark, folder, "feed_responses", "json")
+
+
+# DuckDB statements of what these jobs return, over the landed tables as views named after them.
+
+RATE_TOPIC_CONSUME_SQL = "SELECT topic, topic_partition, record_offset, key, value FROM rate_topic"
