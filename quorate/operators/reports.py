@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quorate.operators import admission as adm
-from quorate.operators.segments import gap_segments
+from quorate.operators.segments import gap_chunks
 from quorate.schemas import ADMITTED_COLUMNS, SERIES_KEYS
 from quorate.settings import DEFAULTS
 
@@ -30,36 +30,64 @@ def admission_summary(admitted: DataFrame) -> DataFrame:
     )
 
 
-def blocked_series_episodes(admitted: DataFrame, min_run: int = 3, ttl_ms: int = DEFAULTS.ttl_ms) -> DataFrame:
+def blocked_series_episodes(
+    admitted: DataFrame, min_run: int = 3, ttl_ms: int = DEFAULTS.ttl_ms, chunk_rows: int = DEFAULTS.chunk_rows
+) -> DataFrame:
     """Maximal runs of at least ``min_run`` consecutive REJECTED ticks per series.
 
     A run never crosses an idle gap longer than the expiry (the tick after one is
-    FIRST), so runs are found inside gap segments and a hot series is spread over
-    many tasks.  ``ended_by`` is the status of the tick after the run, or null
-    when the run ends the series.
+    FIRST).  Each rejected tick belongs to the run named by the last accepted tick
+    at or before it, and the run ends at the first accepted tick after it.  Both
+    are found per chunk of bounded size, carried across chunks through the small
+    chunk table, and completed with windows inside one chunk, so a hot series is
+    never sorted in one task.  ``ended_by`` is the status of the tick after the
+    run, FIRST when an idle gap follows it, or null when the run ends the series.
     """
-    seg = gap_segments(
-        admitted.select("seq", *SERIES_KEYS, "arrival_ms", "status"), SERIES_KEYS, "arrival_ms", ttl_ms,
-        with_sessions=True,
+    ticks = admitted.select("seq", *SERIES_KEYS, "arrival_ms", "status")
+    rows, chunks, _ = gap_chunks(ticks, SERIES_KEYS, "arrival_ms", ttl_ms, chunk_rows)
+    unit = [*SERIES_KEYS, "segment", "chunk"]
+    ok = F.col("status") != adm.REJECTED
+    at = F.struct("arrival_ms", "seq")
+    after = F.struct("arrival_ms", "seq", "status")
+    per_chunk = rows.groupBy(*unit).agg(
+        F.max(F.when(ok, at)).alias("_last_ok"), F.min(F.when(ok, after)).alias("_first_ok")
+    )
+    in_segment = Window.partitionBy(*SERIES_KEYS, "segment").orderBy("chunk")
+    carries = (
+        chunks.select(*unit)
+        .join(per_chunk, unit, "left")
+        .select(
+            *unit,
+            F.max("_last_ok").over(in_segment.rowsBetween(Window.unboundedPreceding, -1)).alias("_anchor_in"),
+            F.min("_first_ok").over(in_segment.rowsBetween(1, Window.unboundedFollowing)).alias("_next_in"),
+            F.max("segment").over(Window.partitionBy(*SERIES_KEYS)).alias("_last_segment"),
+        )
     )
-    keys = [*SERIES_KEYS, "segment"]
-    order = Window.partitionBy(*keys).orderBy("arrival_ms", "seq")
-    is_rej = F.col("status") == adm.REJECTED
+    in_chunk = Window.partitionBy(*unit).orderBy("arrival_ms", "seq")
     marked = (
-        seg.withColumn("_rn", F.row_number().over(order))
-        .withColumn("_next", F.lead("status").over(order))
-        .withColumn("_run_rn", F.row_number().over(Window.partitionBy(*keys, is_rej).orderBy("arrival_ms", "seq")))
-        .filter(is_rej)
-        .withColumn("_island", F.col("_rn") - F.col("_run_rn"))
+        rows.join(carries, unit)
+        .withColumn(
+            "_anchor",
+            F.coalesce(
+                F.max(F.when(ok, at)).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)), F.col("_anchor_in")
+            ),
+        )
+        .withColumn(
+            "_next",
+            F.coalesce(
+                F.min(F.when(ok, after)).over(in_chunk.rowsBetween(1, Window.unboundedFollowing)), F.col("_next_in")
+            ),
+        )
+        .filter(~ok)
     )
-    runs = marked.groupBy(*keys, "_island").agg(
-        F.min(F.struct("arrival_ms", "seq")).alias("_lo"),
-        F.max(F.struct("arrival_ms", "seq", "_next", "session", "n_sessions")).alias("_hi"),
+    runs = marked.groupBy(*SERIES_KEYS, "segment", "_anchor").agg(
+        F.min(at).alias("_lo"),
+        F.max(F.struct("arrival_ms", "seq", "_next", "_last_segment")).alias("_hi"),
         F.count("*").alias("n_rejected"),
     ).filter(F.col("n_rejected") >= min_run)
     ended_by = F.coalesce(
-        F.col("_hi._next"),
-        F.when(F.col("_hi.session") < F.col("_hi.n_sessions"), F.lit(adm.FIRST)),
+        F.col("_hi._next.status"),
+        F.when(F.col("segment") < F.col("_hi._last_segment"), F.lit(adm.FIRST)),
     )
     return runs.select(
         *SERIES_KEYS,
