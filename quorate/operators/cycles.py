@@ -36,6 +36,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quorate.operators.admission import FIRST, REJECTED, UPDATE, jump_ok, with_jump_scope
 from quorate.operators.fixpoint import STATE_KIND as STATE
@@ -272,6 +273,7 @@ def resume_cycle_fold(
     limits: DataFrame,
     scope: DataFrame,
     universe: Sequence[str],
+    n_platforms: int,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One incremental step of the fold for a stream.
@@ -279,29 +281,52 @@ def resume_cycle_fold(
     ``ticks`` are released ticks that follow every tick seen before, ``carried``
     holds (book, state) rows from the previous step and ``limits`` (book, _limit)
     the instant below which each book's cycles are final (null: drain fully).
-    The result holds labels, snapshots of final fired cycles and one new state row
-    per book.
+    The released ticks are chunked like the batch fold; a book's first chunk
+    starts from its carried state, and a book with state but no new ticks gets a
+    chunk of its own so its pending cycles still run.  The result holds labels,
+    snapshots of final fired cycles and the state rows of every chunk
+    (:func:`fold_states` keeps each book's last).
     """
     universe = list(universe)
     scoped = with_jump_scope(ticks, scope, settings.jump_filter_name).select(
-        "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump",
-        F.lit(1).alias("_ord"),
+        "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump"
     )
-    books = scoped.select("book").unionByName(carried.select("book")).distinct()
-    seeds = (
-        books.join(carried.select("book", F.col("state").alias("_in")), "book", "left")
-        .join(limits.select("book", "_limit"), "book", "left")
-        .withColumn("_ord", F.lit(0))
+    gap = book_gap_ms(settings, n_platforms)
+    rows, chunks, multi = gap_chunks(scoped, ["book"], "arrival_ms", gap, settings.chunk_rows)
+    state = carried.select("book", F.col("state").alias("_carried"))
+    per_book = Window.partitionBy("book")
+    first = F.struct("segment", "chunk") == F.min(F.struct("segment", "chunk")).over(per_book)
+    last = F.struct("segment", "chunk") == F.max(F.struct("segment", "chunk")).over(per_book)
+    ticked = (
+        chunks.join(limits.select("book", F.col("_limit").alias("_batch_limit")), "book", "left")
+        .join(state, "book", "left")
+        .select(
+            *FOLD_UNIT,
+            F.when(last, F.col("_batch_limit")).otherwise(F.col("_limit")).alias("_limit"),
+            F.when(first, F.col("_carried")).alias("_init"),
+        )
     )
-    rows = scoped.unionByName(seeds, allowMissingColumns=True).select(
-        "*", F.lit(0).cast("bigint").alias("segment"), F.lit(0).cast("bigint").alias("chunk")
+    idle = (
+        state.join(chunks.select("book").distinct(), "book", "left_anti")
+        .join(limits, "book", "left")
+        .select(
+            "book", F.lit(0).cast("bigint").alias("segment"), F.lit(0).cast("bigint").alias("chunk"),
+            "_limit", F.col("_carried").alias("_init"),
+        )
+    )
+    fold = _make_cycle_fold(settings, universe, settings.jump_filter_name)
+    return fold_to_fixpoint(
+        rows, ticked.unionByName(idle), FOLD_UNIT, ["arrival_ms", "seq"], fold, FOLD_SCHEMA, multi, keep_states=True
     )
-    ordered = rows.repartition("book").sortWithinPartitions("book", "_ord", "arrival_ms", "seq")
-    return ordered.mapInPandas(_make_cycle_fold(settings, universe, settings.jump_filter_name), FOLD_SCHEMA)
 
 
 def fold_states(folded: DataFrame) -> DataFrame:
-    return folded.filter(F.col("kind") == STATE).select("book", "state")
+    """Each book's state after its last chunk."""
+    return (
+        folded.filter(F.col("kind") == STATE)
+        .groupBy("book")
+        .agg(F.max_by("state", F.struct("segment", "chunk")).alias("state"))
+    )
 
 
 def fold_labels(folded: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ The fold function sees each chunk as one contiguous sorted run that begins with
 a seed row (``_ord`` 0) holding ``_in`` (incoming state text, null for empty)
 and ``_limit`` (the first time of the next chunk, null for the last one).  It
 emits its result rows plus one ``kind == "state"`` row per chunk with the
-outgoing state text in ``state``.
+outgoing state text in ``state``.  A segment's first chunk starts from the
+chunk table's ``_init`` (a state carried in from earlier input, null for none).
 """
 
 from __future__ import annotations
@@ -62,32 +63,39 @@ def fold_to_fixpoint(
     fold: Callable,
     schema: str,
     multi: bool = True,
+    keep_states: bool = False,
 ) -> DataFrame:
     """Run ``fold`` over ``rows`` chunk by chunk until every chunk's start state is exact.
 
     ``unit`` names the chunk (its last column is ``chunk``, the rest the segment),
     ``order`` the row order inside a chunk, and ``chunks`` holds one row per chunk
-    with ``_limit``.  ``multi`` False says every segment is a single chunk.
-    Returns the fold's non-state rows, each chunk's from the pass that folded it
-    from its exact incoming state.
+    with ``_limit`` and optionally ``_init``.  ``multi`` False says every segment
+    is a single chunk.  Returns the fold's non-state rows (with ``keep_states``
+    the state rows too), each chunk's from the pass that folded it from its exact
+    incoming state.
     """
     unit, order = list(unit), list(order)
     group = unit[:-1]
-    chunks = chunks.select(*unit, "_limit")
-    empty = F.lit(None).cast("string").alias("_in")
-    first = _folded(rows, chunks.select(*unit, "_limit", empty), unit, order, fold, schema)
+    init = F.col("_init") if "_init" in chunks.columns else F.lit(None).cast("string")
+    chunks = chunks.select(*unit, "_limit", init.alias("_init"))
+    kinds = F.lit(True) if keep_states else F.col("kind") != STATE_KIND
+    first = _folded(rows, chunks.select(*unit, "_limit", F.col("_init").alias("_in")), unit, order, fold, schema)
     if not multi:
-        # Every segment is a single chunk, which starts empty: one pass is exact.
-        return first.filter(F.col("kind") != STATE_KIND)
+        # Every segment is a single chunk, which starts from its known state: one pass is exact.
+        return first.filter(kinds)
 
     kept = cut_lineage(first)
     passes = [kept.withColumn("_pass", F.lit(0))]
-    used = cut_lineage(kept.filter(F.col("kind") == STATE_KIND).select(*unit, empty, F.lit(0).alias("_pass")))
+    used = cut_lineage(chunks.select(*unit, F.col("_init").alias("_in"), F.lit(0).alias("_pass")))
     finals = kept.filter(F.col("kind") == STATE_KIND).select(*unit, F.col("state").alias("_out"))
     previous = Window.partitionBy(*group).orderBy("chunk")
+    starts = chunks.select(*unit, "_init")
     n = 0
     while True:
-        wanted = finals.select(*unit, F.lag("_out").over(previous).alias("_want"))
+        before = F.lag("_out").over(previous)
+        wanted = _match(finals, starts, unit).select(
+            *unit, F.when(F.lag("chunk").over(previous).isNull(), F.col("_init")).otherwise(before).alias("_want")
+        )
         changed = cut_lineage(
             _match(wanted, used, unit)
             .filter(~F.col("_want").eqNullSafe(F.col("_in")))
@@ -97,7 +105,7 @@ def fold_to_fixpoint(
             break
         n += 1
         which = broadcast_if_small(changed.select(*unit))
-        seeds = _match(changed, chunks, unit)
+        seeds = _match(changed, chunks.select(*unit, "_limit"), unit)
         out = cut_lineage(_folded(_match(rows, which, unit, "left_semi"), seeds, unit, order, fold, schema))
         passes.append(out.withColumn("_pass", F.lit(n)))
         used = cut_lineage(
@@ -112,4 +120,4 @@ def fold_to_fixpoint(
     for p in passes[1:]:
         every = every.unionByName(p)
     latest = broadcast_if_small(used.select(*unit, "_pass"))
-    return _match(every.filter(F.col("kind") != STATE_KIND), latest, [*unit, "_pass"], "left_semi").drop("_pass")
+    return _match(every.filter(kinds), latest, [*unit, "_pass"], "left_semi").drop("_pass")

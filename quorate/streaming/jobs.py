@@ -134,12 +134,12 @@ def windowed_rates_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exact cycles
 
-def cycles_step(scope: DataFrame, universe: DataFrame, names: list[str]):
+def cycles_step(scope: DataFrame, universe: DataFrame, names: list[str], n_platforms: int):
     """The exact cycle fold resumed per book; only cycles below the watermark are final."""
 
     def step(released: DataFrame, limits: DataFrame, carried: DataFrame):
         # Three outputs read the fold; keep it for the batch (lost blocks are recomputed).
-        folded = cycles.resume_cycle_fold(released, carried, limits, scope, names).cache()
+        folded = cycles.resume_cycle_fold(released, carried, limits, scope, names, n_platforms).cache()
         snaps = cycles.fold_snapshots(folded)
         rates = pricing.cross_rates(pricing.consensus(snaps, CYCLE_UNIT), CYCLE_UNIT, universe).select(
             "book", "cycle_ms", "rate_name", "bid", "ask"
@@ -153,7 +153,8 @@ def rate_cycles_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Exact consolidated rates of the tick stream, each cycle emitted once it is final."""
     root, source, ticks = _land_ticks(spark, folder, "rate-cycles-stream")
     universe = subscribed_universe(spark, folder)
-    step = cycles_step(filter_scope(spark, folder), universe, universe_names(universe))
+    n_platforms = read_table(spark, folder, "subscriptions").count()
+    step = cycles_step(filter_scope(spark, folder), universe, universe_names(universe), n_platforms)
     release = OrderedTickRelease(spark, root, DEFAULTS.lateness_ms, step, "book string, state string")
     _run_in_ranges(release, spark, ticks, source)
     return release.output("rates", RATES_SCHEMA)

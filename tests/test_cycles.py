@@ -180,3 +180,37 @@ def test_chunked_cycles_equal_whole_book_cycles(spark, medium):
     chunked = cycles.cycle_fold(ticks, scope, names, 4, replace(DEFAULTS, chunk_rows=300)).drop("segment", "chunk")
     assert whole.count() == chunked.count()
     assert whole.exceptAll(chunked).count() == 0 and chunked.exceptAll(whole).count() == 0
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_chunked_stream_steps_equal_batch_fold(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(70):
+        book = "HOT" if i % 7 else "QUIET"
+        arr = rnd.randrange(0, 50_000) if book == "HOT" else rnd.randrange(0, 8_000)
+        bid = rnd.choice([1.0, 1.1, 1.3, 2.0])
+        rows.append((book, rnd.choice(["A", "C", "D"]), rnd.choice(["USDTRY", "EURUSD"]), bid, bid + 0.5,
+                     max(arr - rnd.randrange(0, 400), 0), arr, i))
+    ticks = spark.createDataFrame(rows, TICK_SCHEMA)
+    universe = ["USDTRY", "EURUSD"]
+    scope = _scope(spark, [("A", "USDTRY"), ("C", "USDTRY"), ("A", "EURUSD")])
+    small = replace(DEFAULTS, chunk_rows=2)
+    watermark = 25_000
+    books = ticks.select("book").distinct()
+    first = cycles.resume_cycle_fold(
+        ticks.filter(f"arrival_ms <= {watermark}"), spark.createDataFrame([], "book string, state string"),
+        books.selectExpr("book", f"CAST({watermark} AS BIGINT) AS _limit"), scope, universe, 3, small,
+    )
+    second = cycles.resume_cycle_fold(
+        ticks.filter(f"arrival_ms > {watermark}"), cycles.fold_states(first),
+        books.selectExpr("book", "CAST(NULL AS BIGINT) AS _limit"), scope, universe, 3, small,
+    )
+    whole = cycles.cycle_fold(ticks, scope, universe, 3, DEFAULTS)
+    for part in (cycles.fold_labels, cycles.fold_snapshots):
+        got = part(first).unionByName(part(second))
+        want = part(whole)
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
