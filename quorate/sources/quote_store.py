@@ -33,9 +33,9 @@ def decoded_entries(store: DataFrame) -> DataFrame:
     ).withColumn("_obj", is_json_object(F.col("entry"), F.col("_m")))
 
 
-def _status_flags(m: F.Column, nested: F.Column) -> tuple[F.Column, F.Column]:
+def _status_flags(m: F.Column, nested: F.Column, sm: F.Column | None = None) -> tuple[F.Column, F.Column]:
     has_status = F.map_contains_key(m, "status")
-    sm = json_map(m["status"])
+    sm = json_map(m["status"]) if sm is None else sm
     active = F.coalesce(sm["active"], sm["isActive"]).try_cast("boolean")
     updated = F.coalesce(sm["updated"], sm["isUpdated"]).try_cast("boolean")
     is_active = (
@@ -53,10 +53,13 @@ def _status_flags(m: F.Column, nested: F.Column) -> tuple[F.Column, F.Column]:
     return is_active, is_updated
 
 
-def price_fields(m: F.Column) -> tuple[F.Column, F.Column, F.Column, F.Column]:
-    """(nested?, bid text, ask text, timestamp text) of a decoded entry."""
+def price_fields(m: F.Column, fm: F.Column | None = None) -> tuple[F.Column, F.Column, F.Column, F.Column]:
+    """(nested?, bid text, ask text, timestamp text) of a decoded entry.
+
+    ``fm`` is the decoded ``fields`` object when the caller has built it already.
+    """
     nested = F.map_contains_key(m, "fields") & m["fields"].isNotNull()
-    fm = json_map(m["fields"])
+    fm = json_map(m["fields"]) if fm is None else fm
     bid = F.when(nested, fm["bid"]).otherwise(m["bid"])
     ask = F.when(nested, fm["ask"]).otherwise(m["ask"])
     ts = F.when(nested, fm["timestamp"]).otherwise(m["timestamp"])
@@ -72,10 +75,15 @@ def import_quote_store(store: DataFrame) -> DataFrame:
     dec = decoded_entries(store)
     raw_key = (F.col("_prefix") == "raw_rates") & (F.col("_nparts") >= 3)
     calc_key = (F.col("_prefix") == "calculated_rates") & (F.col("_nparts") >= 2)
-    kept = dec.filter(F.col("_obj") & (raw_key | calc_key))
     m = F.col("_m")
-    nested, bid, ask, ts = price_fields(m)
-    is_active, is_updated = _status_flags(m, nested)
+    # The nested objects are each decoded once and read by several columns.
+    kept = (
+        dec.filter(F.col("_obj") & (raw_key | calc_key))
+        .withColumn("_fm", json_map(m["fields"]))
+        .withColumn("_sm", json_map(m["status"]))
+    )
+    nested, bid, ask, ts = price_fields(m, F.col("_fm"))
+    is_active, is_updated = _status_flags(m, nested, F.col("_sm"))
     return kept.select(
         "export_id", "book", "store_key", F.col("position").cast("int").alias("position"),
         F.when(raw_key, F.lit(RAW)).otherwise(F.lit(CALCULATED)).alias("kind"),
