@@ -36,8 +36,9 @@ def parse_json_feed(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
         m.alias("_m"),
     )
     name = F.col("_m")["rateName"]
-    ts_text = F.col("_m")["timestamp"]
-    ts = iso_instant_ms(ts_text)
+    # The parsed time is read by the reason and by the output: it is computed once.
+    parsed = parsed.withColumn("_ts", iso_instant_ms(F.col("_m")["timestamp"]))
+    ts = F.col("_ts")
     reason = (
         F.when(~F.col("_obj"), F.lit(BAD_JSON))
         .when(name.isNull() | (name != F.col("requested")), F.lit(NAME_MISMATCH))
