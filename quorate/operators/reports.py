@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quorate.operators import admission as adm
+from quorate.operators.joins import broadcast_if_small
 from quorate.operators.segments import gap_chunks
 from quorate.schemas import ADMITTED_COLUMNS, SERIES_KEYS
 from quorate.settings import DEFAULTS
@@ -44,29 +45,34 @@ def blocked_series_episodes(
     run, FIRST when an idle gap follows it, or null when the run ends the series.
     """
     ticks = admitted.select("seq", *SERIES_KEYS, "arrival_ms", "status")
-    rows, chunks, _ = gap_chunks(ticks, SERIES_KEYS, "arrival_ms", ttl_ms, chunk_rows)
+    rows, chunks, multi = gap_chunks(ticks, SERIES_KEYS, "arrival_ms", ttl_ms, chunk_rows, with_last_segment=True)
     unit = [*SERIES_KEYS, "segment", "chunk"]
     ok = F.col("status") != adm.REJECTED
     at = F.struct("arrival_ms", "seq")
     after = F.struct("arrival_ms", "seq", "status")
-    per_chunk = rows.groupBy(*unit).agg(
-        F.max(F.when(ok, at)).alias("_last_ok"), F.min(F.when(ok, after)).alias("_first_ok")
-    )
-    in_segment = Window.partitionBy(*SERIES_KEYS, "segment").orderBy("chunk")
-    carries = (
-        chunks.select(*unit)
-        .join(per_chunk, unit, "left")
-        .select(
-            *unit,
-            F.max("_last_ok").over(in_segment.rowsBetween(Window.unboundedPreceding, -1)).alias("_anchor_in"),
-            F.min("_first_ok").over(in_segment.rowsBetween(1, Window.unboundedFollowing)).alias("_next_in"),
-            F.max("segment").over(Window.partitionBy(*SERIES_KEYS)).alias("_last_segment"),
+    if multi:
+        per_chunk = rows.groupBy(*unit).agg(
+            F.max(F.when(ok, at)).alias("_last_ok"), F.min(F.when(ok, after)).alias("_first_ok")
+        )
+        in_segment = Window.partitionBy(*SERIES_KEYS, "segment").orderBy("chunk")
+        carries = (
+            chunks.select(*unit)
+            .join(per_chunk, unit, "left")
+            .select(
+                *unit,
+                F.max("_last_ok").over(in_segment.rowsBetween(Window.unboundedPreceding, -1)).alias("_anchor_in"),
+                F.min("_first_ok").over(in_segment.rowsBetween(1, Window.unboundedFollowing)).alias("_next_in"),
+            )
+        )
+        rows = rows.join(broadcast_if_small(carries), unit)
+    else:
+        # Every segment is one chunk: nothing is carried in from a neighbour.
+        rows = rows.withColumn("_anchor_in", F.lit(None).cast("struct<arrival_ms:bigint,seq:bigint>")).withColumn(
+            "_next_in", F.lit(None).cast("struct<arrival_ms:bigint,seq:bigint,status:string>")
         )
-    )
     in_chunk = Window.partitionBy(*unit).orderBy("arrival_ms", "seq")
     marked = (
-        rows.join(carries, unit)
-        .withColumn(
+        rows.withColumn(
             "_anchor",
             F.coalesce(
                 F.max(F.when(ok, at)).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)), F.col("_anchor_in")
@@ -82,12 +88,12 @@ def blocked_series_episodes(
     )
     runs = marked.groupBy(*SERIES_KEYS, "segment", "_anchor").agg(
         F.min(at).alias("_lo"),
-        F.max(F.struct("arrival_ms", "seq", "_next", "_last_segment")).alias("_hi"),
+        F.max(F.struct("arrival_ms", "seq", "_next", "last_segment")).alias("_hi"),
         F.count("*").alias("n_rejected"),
     ).filter(F.col("n_rejected") >= min_run)
     ended_by = F.coalesce(
         F.col("_hi._next.status"),
-        F.when(F.col("segment") < F.col("_hi._last_segment"), F.lit(adm.FIRST)),
+        F.when(F.col("segment") < F.col("_hi.last_segment"), F.lit(adm.FIRST)),
     )
     return runs.select(
         *SERIES_KEYS,

@@ -67,7 +67,7 @@ def ordered_partitions(df: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def gap_chunks(
-    df: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int, chunk_rows: int
+    df: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int, chunk_rows: int, with_last_segment: bool = False
 ) -> tuple[DataFrame, DataFrame, bool]:
     """Cut each key into ``segment`` (at idle gaps) and ``chunk`` (about ``chunk_rows`` rows).
 
@@ -75,7 +75,8 @@ def gap_chunks(
     ``chunk``; ``chunks`` has one row per (keys, segment, chunk) with ``_first``
     (its first time) and ``_limit`` (the first time of the next chunk of the same
     segment, null for a segment's last chunk); ``multi`` tells whether any
-    segment has more than one chunk.  Chunks are whole time buckets, so a chunk is
+    segment has more than one chunk.  With ``with_last_segment`` the rows also get
+    ``last_segment``, the key's final segment.  Chunks are whole time buckets, so a chunk is
     a contiguous run of its key in time order; a key holding a third of all rows
     still becomes many chunks, each one task's worth.  The cut is found from the
     small per-(key, bucket) count table, never by sorting a key in one task.
@@ -100,13 +101,14 @@ def gap_chunks(
         starts.withColumn("segment", F.max(F.when(F.col("_start"), F.col("_bucket"))).over(running))
         .withColumn("chunk", F.floor(before / F.lit(max(int(chunk_rows), 1))))
         .withColumn("_later", F.col("chunk") != F.max(F.when(F.col("_start"), F.col("chunk"))).over(running))
-        .select(*keys, "_bucket", "segment", "chunk", "_first", "_later")
+        .withColumn("last_segment", F.max("segment").over(Window.partitionBy(*keys)))
+        .select(*keys, "_bucket", "segment", "chunk", "_first", "_later", "last_segment")
     )
     n_buckets, multi = buckets.agg(F.count(F.lit(1)), F.max(F.col("_later").cast("int"))).first()
     per_chunk = buckets.groupBy(*keys, "segment", "chunk").agg(F.min("_first").alias("_first"))
     in_segment = Window.partitionBy(*keys, "segment").orderBy("chunk")
     chunks = per_chunk.withColumn("_limit", F.lead("_first").over(in_segment))
-    mapping = buckets.select(*keys, "_bucket", "segment", "chunk")
+    mapping = buckets.select(*keys, "_bucket", "segment", "chunk", *(["last_segment"] if with_last_segment else []))
     if n_buckets <= BROADCAST_ROW_LIMIT:
         mapping = F.broadcast(mapping)
     rows = bucketed.join(mapping, [*keys, "_bucket"]).drop("_bucket")
