@@ -20,6 +20,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,38 @@ def jump_ok(new: float, last: float, max_jump: float) -> bool:
     return d / last <= max_jump
 
 
+def jump_ok_array(new: np.ndarray, last: np.ndarray, max_jump: np.ndarray) -> np.ndarray:
+    """:func:`jump_ok` over arrays; a NaN ``max_jump`` (out of scope) always passes."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        d = np.abs(new - last)
+        q = np.where(last == 0.0, np.where(d > 0.0, np.inf, np.nan), d / last)
+        return np.isnan(max_jump) | (q <= max_jump)
+
+
+def accepts_previous(pdf: pd.DataFrame, unit: list[str], ttl_ms: int) -> np.ndarray:
+    """Per row: it would be an UPDATE if the row before it was the last accepted tick.
+
+    False at a key change, at and right after a seed row, after an idle gap, or
+    on a jump.  Runs of True rows after an accepted row are all UPDATEs.
+    """
+    n = len(pdf)
+    out = np.zeros(n, dtype=bool)
+    if n < 2:
+        return out
+    keys = pdf[unit].to_numpy(dtype=object)
+    same = (keys[1:] == keys[:-1]).all(axis=1)
+    data = pdf["_ord"].to_numpy() == 1
+    arr = pdf["arrival_ms"].to_numpy(dtype="float64")
+    bid = pdf["bid"].to_numpy(dtype="float64")
+    ask = pdf["ask"].to_numpy(dtype="float64")
+    mj = pdf["max_jump"].to_numpy(dtype="float64")
+    out[1:] = (
+        same & data[1:] & data[:-1] & (arr[1:] - arr[:-1] <= ttl_ms)
+        & jump_ok_array(bid[1:], bid[:-1], mj[1:]) & jump_ok_array(ask[1:], ask[:-1], mj[1:])
+    )
+    return out
+
+
 Quote = dict  # bid, ask, ts_ms, arrival_ms
 
 
@@ -159,7 +192,7 @@ def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str,
                 continue
             plats = pdf["platform"].tolist()
             names = pdf["rate_name"].tolist()
-            units = list(zip(*[pdf[c].tolist() for c in unit]))
+            unit_cols = [pdf[c].tolist() for c in unit]
             ords = pdf["_ord"].tolist()
             seeds = pdf["_in"].tolist()
             bids = pdf["bid"].astype("float64").tolist()
@@ -168,10 +201,15 @@ def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str,
             arrs = pdf["arrival_ms"].tolist()
             jumps = pdf["max_jump"].tolist()
             flags = [pdf[f"_scope_{i}"].tolist() for i in range(len(custom))]
-            status = [None] * n
-            rejected_by = [None] * n
-            for i in range(n):
-                k = units[i]
+            status = np.full(n, None, dtype=object)
+            rejected_by = np.full(n, None, dtype=object)
+            if not custom:
+                # Row indexes where a run of plain UPDATEs stops.
+                stops = np.flatnonzero(~accepts_previous(pdf, unit, ttl_ms))
+            i = -1
+            while i + 1 < n:
+                i += 1
+                k = tuple(c[i] for c in unit_cols)
                 if k != key:
                     close()
                     key = k
@@ -210,12 +248,21 @@ def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str,
                     status[i] = UPDATE
                 have = True
                 last_bid, last_ask, last_ts, refreshed = bid, ask, tss[i], arr
+                if not custom:
+                    # Every row up to the next stop passes against the row before it.
+                    pos = np.searchsorted(stops, i + 1)
+                    j = int(stops[pos]) if pos < len(stops) else n
+                    if j > i + 1:
+                        status[i + 1:j] = UPDATE
+                        last_bid, last_ask, last_ts, refreshed = bids[j - 1], asks[j - 1], tss[j - 1], arrs[j - 1]
+                        i = j - 1
             data = pdf["_ord"] == 1
             out = pdf.loc[data, [*label_cols, *extra, *unit_only]].copy()
             for c in ("seq", "ts_ms", "arrival_ms"):
                 out[c] = out[c].astype("Int64")
-            out["status"] = [s for s, d in zip(status, data.tolist()) if d]
-            out["rejected_by"] = [r for r, d in zip(rejected_by, data.tolist()) if d]
+            mask = data.to_numpy()
+            out["status"] = status[mask]
+            out["rejected_by"] = rejected_by[mask]
             out["kind"] = "label"
             out["state"] = None
             yield out[columns]
