@@ -53,7 +53,7 @@ def jump_ok(new: float, last: float, max_jump: float) -> bool:
 
 def jump_ok_array(new: np.ndarray, last: np.ndarray, max_jump: np.ndarray) -> np.ndarray:
     """:func:`jump_ok` over arrays; a NaN ``max_jump`` (out of scope) always passes."""
-    with np.errstate(divide="ignore", invalid="ignore"):
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
         d = np.abs(new - last)
         q = np.where(last == 0.0, np.where(d > 0.0, np.inf, np.nan), d / last)
         return np.isnan(max_jump) | (q <= max_jump)

@@ -154,3 +154,20 @@ def test_chunked_labels_equal_whole_series_labels(spark, medium):
     chunked = adm.jump_filter(ticks, chunk_rows=50)
     assert whole.count() == chunked.count()
     assert whole.exceptAll(chunked).count() == 0 and chunked.exceptAll(whole).count() == 0
+
+
+edge_floats = st.one_of(
+    st.sampled_from([0.0, -0.0, 1.0, -1.0, 1.36, 100.0, float("nan"), float("inf"), -float("inf")]),
+    st.floats(allow_nan=True, allow_infinity=True, width=64),
+)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(edge_floats, edge_floats, edge_floats), min_size=1, max_size=30))
+def test_vector_jump_test_equals_scalar(triples):
+    import numpy as np
+
+    new, last, mj = (np.array(col, dtype="float64") for col in zip(*triples))
+    got = adm.jump_ok_array(new, last, mj)
+    want = [math.isnan(m) or adm.jump_ok(n, b, m) for n, b, m in triples]
+    assert got.tolist() == want
