@@ -8,6 +8,7 @@ word once and looks it up from then on.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,9 @@ _MARKS = '.,!?#$%&*|;:)"'
 #: Stems without combining marks that end in a letter or digit; only these may be lower-cased beforehand.
 _LETTERS = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _PLAIN_STEM = f"^[!-~{_LETTERS}]*[a-z0-9{_LETTERS}]$"
-#: Stands between words that are encoded together; words that hold it are encoded alone.
+#: Words that the tokenizer never splits before merging.
+_WHOLE = re.compile("[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+#: Stands between other words that are encoded together; words that hold it are encoded alone.
 _BETWEEN = "\x01"
 _TOGETHER = 1000
 #: Bytes of text that are worked on at once; a longer text is taken alone.
@@ -58,6 +61,9 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         (self.between,) = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -66,28 +72,30 @@ class WordTokenizer:
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of ``words``, joined, and the number of ids of each; many words are encoded as one text."""
-        texts = [f" {_BETWEEN} ".join(words[i : i + _TOGETHER]) + f" {_BETWEEN}" for i in range(0, len(words), _TOGETHER)]
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-        ends = np.flatnonzero(ids == self.between)
-        return ids[ids != self.between], np.diff(ends, prepend=-1) - 1
+    def _encode_joined(self, words: list[str], between: str) -> np.ndarray:
+        texts = [between.join(words[i : i + _TOGETHER]) + between for i in range(0, len(words), _TOGETHER)]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.concatenate([np.empty(0, np.uint32), *[np.array(e.ids, np.uint32) for e in encoded]])
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         """The number of each of these distinct words, after encoding those not seen before."""
         new = [w for w in words if w not in self.known]
-        plain = [w for w in new if _BETWEEN not in w]
-        odd = [w for w in new if _BETWEEN in w]
-        encoded = [self._encode_words(plain)] if plain else []
-        for word in odd:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
-            encoded.append((ids, np.array([len(ids)])))
-        if encoded:
-            lengths = np.concatenate([n for _, n in encoded])
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, *[ids for ids, _ in encoded]])
-            self.known.update(zip(plain + odd, range(len(self.known), len(self.known) + len(new)), strict=True))
+        whole, parted, alone = [], [], []
+        for word in new:
+            (whole if _WHOLE.fullmatch(word) else alone if _BETWEEN in word else parted).append(word)
+        if new:
+            ids = [self._encode_joined(whole, " "), self._encode_joined(parted, f" {_BETWEEN} ")]
+            lengths = [np.diff(np.flatnonzero(self.ends_word[ids[0]]), prepend=-1)]
+            lengths.append(np.diff(np.flatnonzero(ids[1] == self.between), prepend=-1) - 1)
+            ids[1] = ids[1][ids[1] != self.between]
+            for word in alone:
+                ids.append(np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32))
+                lengths.append(np.array([len(ids[-1])]))
+            sizes = np.concatenate(lengths)
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+            self.lengths = np.concatenate([self.lengths, sizes])
+            self.ids = np.concatenate([self.ids, *ids])
+            self.known.update(zip([*whole, *parted, *alone], range(len(self.known), len(self.starts)), strict=True))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,5 +129,9 @@ def encoded_slices(
     for batch in batches:
         for start, texts in text_slices(batch.column("text")):
             ids, lengths = tokenizer.encode(texts)
-            ids = np.insert(ids, np.cumsum(lengths), end_id)
-            yield batch.slice(start, len(texts)), ids, np.concatenate([[0], np.cumsum(lengths + 1)])
+            bounds = np.concatenate([[0], np.cumsum(lengths + 1)])
+            ended = np.empty(bounds[-1], np.uint32)
+            own = np.ones(len(ended), bool)
+            own[bounds[1:] - 1] = False
+            ended[own], ended[~own] = ids, end_id
+            yield batch.slice(start, len(texts)), ended, bounds
