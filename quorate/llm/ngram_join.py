@@ -3,8 +3,10 @@
 Two sets that are similar enough share a shingle among the first few of each,
 whatever order shingles are put in.  Both orders used here put shingles that
 many texts hold last and differ among the rare ones.  Candidates must share a
-first shingle under one order at places that leave enough others, and one under
-the second order; what both filters leave is compared in full.
+first shingle under one order at places that leave enough others, and under each
+order as many first shingles as the rest can't make up for.  In between, counts of
+shingles by class of hash part long texts that only share a passage.  What all
+filters leave is compared in full.
 
 Equal sets are one class from the start.  A shingle's classes are first compared
 with the most central of them only; then pairs are formed between classes that
@@ -35,6 +37,8 @@ from quorate.session import cut_lineage
 FREQUENT = 1 << 22
 #: A shingle in fewer texts than this is rare in any corpus.
 _RARE = 20
+#: Classes of hashes that a set's shingles are counted by.
+_SKETCH = 64
 #: Shingles that a task counts at once.
 _COUNTED = 8_000_000
 
@@ -86,7 +90,7 @@ def first_shingles(shingles: np.ndarray, counts: np.ndarray, seed: int, length:
 
 
 def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per row: id, text_key, the key and size of its shingle set, and its first shingles under both orders."""
+    """Per row: node (a number of its own), id, text_key, the key and size of its shingle set, and its first shingles under both orders."""
     spark = docs.sparkSession
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, words))
 
@@ -104,12 +108,13 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
             return counts
 
         for batch in batches:
-            keys, sizes = [], []
+            keys, sizes, sketches = [], [], []
             orders: tuple[list, list] = ([], [])
             for shingles in shingle_sets(batch.column("text"), words):
                 n = len(shingles)
                 keys.append(hashlib.md5(shingles.tobytes(), usedforsecurity=False).digest() if n else None)
                 sizes.append(n)
+                sketches.append(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=_SKETCH).astype(np.int32))
                 counts = counts_of(shingles)
                 for seed, order in enumerate(orders):
                     order.append(first_shingles(shingles, counts, seed, n - -(-percent * n // 100) + 1 if n else 0).view(np.int64))
@@ -120,14 +125,15 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 for order in orders
             ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_key"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), *lists],
-                ["id", "text_key", "set_key", "n", "first", "second"],
+                [batch.column("id"), batch.column("text_key"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int32())), *lists],
+                ["id", "text_key", "set_key", "n", "sketch", "first", "second"],
             )
 
     return cut_lineage(
         docs.mapInArrow(
-            profile, "id long, text_key string, set_key binary, n long, first array<long>, second array<long>"
-        )
+            profile,
+            "id long, text_key string, set_key binary, n long, sketch array<int>, first array<long>, second array<long>",
+        ).withColumn("node", F.monotonically_increasing_id())
     )
 
 
@@ -138,35 +144,48 @@ def _enough_left(percent: int, a: str, b: str) -> Column:
     return left * (100 + percent) >= (n + m) * percent
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (u, v) of classes that pass the second order and then the full comparison."""
-    pairs = cut_lineage(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    nodes = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
-    second = cut_lineage(
-        classes.join(broadcast_if_small(cut_lineage(nodes)), "node", "left_semi").select("node", "stands", "second")
-    )
+def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (u, v) of classes that pass both orders and then the full comparison."""
+
+    def nodes(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct())
 
     def both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
         side = lambda node, name: sets.select(F.col("node").alias(node), F.col(column).alias(name))
-        return pairs.join(side("u", "a"), "u").join(side("v", "b"), "v")
+        return side("u", "a").join(broadcast_if_small(pairs), "u").join(side("v", "b"), "v")
+
+    def may_link(order: str) -> Column:
+        # Whatever lies behind the first shingles can be shared as well, but no more.
+        behind = F.greatest(*[F.col(f"{s}.n") - F.size(f"{s}.{order}") for s in ("a", "b")])
+        most = F.size(F.array_intersect(f"a.{order}", f"b.{order}")) + behind
+        return most * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
 
-    pairs = cut_lineage(both(pairs, second, "second").where(F.arrays_overlap("a", "b")).select("u", "v"))
-    nodes = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
-    wanted = cut_lineage(second.join(nodes, "node", "left_semi").select("node", "stands"))
+    pairs = cut_lineage(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    # Two sets differ by at least as many shingles as their counts by class do.
+    apart = F.aggregate(F.zip_with("a.sketch", "b.sketch", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
+    near = apart * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)
+    sketches = rows.join(broadcast_if_small(nodes(pairs)), "node", "left_semi").select("node", F.struct("n", "sketch").alias("set"))
+    pairs = cut_lineage(both(pairs, sketches, "set").where(near).select("u", "v"))
+    firsts = rows.join(broadcast_if_small(nodes(pairs)), "node", "left_semi").select("node", F.struct("n", "first", "second").alias("set"))
+    pairs = cut_lineage(both(pairs, firsts, "set").where(may_link("first") & may_link("second")).select("u", "v"))
+    wanted = cut_lineage(
+        rows.join(broadcast_if_small(nodes(pairs)), "node", "left_semi").select("node", F.struct("id", "text_key").alias("own"))
+    )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.view(np.int64) for s in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
 
-    one_row = (F.col("text_key") == F.col("stands.text_key")) & F.col("id").eqNullSafe(F.col("stands.id"))
+    one_row = (F.col("text_key") == F.col("own.text_key")) & F.col("id").eqNullSafe(F.col("own.id"))
     texts = docs.join(broadcast_if_small(wanted), one_row).select("node", "text")
-    full = cut_lineage(texts.mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"]))
+    full = texts.mapInArrow(sets, "node long, shingles array<long>")
     shared = F.size(F.array_intersect("a", "b"))
     return cut_lineage(
-        both(pairs, full, "shingles")
+        both(pairs, cut_lineage(full), "shingles")
         .where(shared * 100 >= (F.size("a") + F.size("b") - shared) * percent)
         .select("u", "v")
+        .distinct()
     )
 
 
@@ -184,28 +203,35 @@ def similar_groups(
     # The smallest id stands for its class; one with an id goes before one without.
     stands = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "text_key")).alias("stands")
     classes = cut_lineage(
+        rows.where("n > 0").groupBy("set_key").agg(stands, F.min("node").alias("node"), F.count("*").alias("members"))
+    )
+    copies = rows.join(classes.where("members > 1").select("set_key", F.col("node").alias("first_node")), "set_key").where(
+        "node != first_node"
+    )
+    postings = (
         rows.where("n > 0")
-        .groupBy("set_key")
-        .agg(stands, *[F.first(c).alias(c) for c in ("n", "first", "second")])
-        .select("*", F.monotonically_increasing_id().alias("node"))
+        .join(broadcast_if_small(cut_lineage(copies.select("node"))), "node", "left_anti")
+        .select("node", F.col("n").cast("int").alias("n"), F.posexplode("first").alias("place", "shingle"))
     )
-    postings = classes.select("node", "n", F.posexplode("first").alias("place", "shingle"))
-    central = postings.groupBy("shingle").agg(F.min(F.struct("place", "node", "n")).alias("centre"), F.count("*").alias("members"))
-    shared = cut_lineage(postings.join(central.where("members > 1"), "shingle").drop("members"))
+    again = postings.groupBy("shingle").count().where("count > 1").select("shingle")
+    shared = cut_lineage(postings.join(again, "shingle", "left_semi"))
+    central = shared.groupBy("shingle").agg(F.min(F.struct("place", "node", "n")).alias("centre"))
 
     stars = (
-        shared.select(F.struct("node", "n", "place").alias("own"), "centre")
+        shared.join(central, "shingle")
+        .select(F.struct("node", "n", "place").alias("own"), "centre")
         .where(F.col("own.node") != F.col("centre.node"))
         .where(_enough_left(percent, "own", "centre"))
         .select(F.col("own.node").alias("u"), F.col("centre.node").alias("v"))
     )
-    links = _verified(stars, classes, docs, words, percent)
+    links = _verified(stars, rows, docs, words, percent)
     found = cut_lineage(components(links))
 
-    apart = shared.join(broadcast_if_small(found), "node", "left").select(
-        "shingle", "n", "place", "node", F.coalesce("root", "node").alias("root")
+    apart = cut_lineage(
+        shared.join(broadcast_if_small(found), "node", "left").select(
+            "shingle", "n", "place", "node", F.coalesce("root", "node").alias("root")
+        )
     )
-    apart = cut_lineage(apart)
     several = apart.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     open_ = apart.join(several.select("shingle"), "shingle", "left_semi")
     a, b = open_.alias("a"), open_.alias("b")
@@ -213,7 +239,7 @@ def similar_groups(
         b,
         (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") < F.col("b.root")) & _enough_left(percent, "a", "b"),
     ).select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
-    more = _verified(across, classes, docs, words, percent)
+    more = _verified(across, rows, docs, words, percent)
     if not more.isEmpty():
         found = cut_lineage(components(links.unionByName(more)))
 
