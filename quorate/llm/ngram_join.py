@@ -3,8 +3,8 @@
 Two sets that are similar enough share a shingle among the first few of each,
 whatever order shingles are put in.  Both orders used here put shingles that
 many texts hold last and differ among the rare ones.  Candidates must share a
-first shingle under one order at places that leave enough others, and under each
-order as many first shingles as the rest can't make up for.  In between, counts of
+first shingle under one order at places that leave enough others, and under the
+second order as many first shingles as the rest can't make up for.  In between, counts of
 shingles by class of hash part long texts that only share a passage.  What all
 filters leave is compared in full.
 
@@ -40,7 +40,7 @@ _RARE = 20
 #: Classes of hashes that a set's shingles are counted by.
 _SKETCH = 64
 #: Shingles that a task counts at once.
-_COUNTED = 8_000_000
+_COUNTED = 4_000_000
 
 
 def frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +145,7 @@ def _enough_left(percent: int, a: str, b: str) -> Column:
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (u, v) of classes that pass both orders and then the full comparison."""
+    """The pairs (u, v) of classes that pass the second order and then the full comparison."""
 
     def nodes(pairs: DataFrame) -> DataFrame:
         return cut_lineage(pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct())
@@ -154,39 +154,33 @@ def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, pe
         side = lambda node, name: sets.select(F.col("node").alias(node), F.col(column).alias(name))
         return side("u", "a").join(broadcast_if_small(pairs), "u").join(side("v", "b"), "v")
 
-    def may_link(order: str) -> Column:
-        # Whatever lies behind the first shingles can be shared as well, but no more.
-        behind = F.greatest(*[F.col(f"{s}.n") - F.size(f"{s}.{order}") for s in ("a", "b")])
-        most = F.size(F.array_intersect(f"a.{order}", f"b.{order}")) + behind
-        return most * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
-
     pairs = cut_lineage(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     # Two sets differ by at least as many shingles as their counts by class do.
     apart = F.aggregate(F.zip_with("a.sketch", "b.sketch", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
     near = apart * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)
     sketches = rows.join(broadcast_if_small(nodes(pairs)), "node", "left_semi").select("node", F.struct("n", "sketch").alias("set"))
     pairs = cut_lineage(both(pairs, sketches, "set").where(near).select("u", "v"))
-    firsts = rows.join(broadcast_if_small(nodes(pairs)), "node", "left_semi").select("node", F.struct("n", "first", "second").alias("set"))
-    pairs = cut_lineage(both(pairs, firsts, "set").where(may_link("first") & may_link("second")).select("u", "v"))
+    second = rows.join(broadcast_if_small(nodes(pairs)), "node", "left_semi").select("node", F.struct("n", "second").alias("set"))
+    # Whatever lies behind the first shingles can be shared as well, but no more.
+    behind = F.greatest(*[F.col(f"{s}.n") - F.size(f"{s}.second") for s in ("a", "b")])
+    most = F.size(F.array_intersect("a.second", "b.second")) + behind
+    may_link = most * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
+    pairs = cut_lineage(both(pairs, second, "set").where(may_link).select("u", "v"))
     wanted = cut_lineage(
         rows.join(broadcast_if_small(nodes(pairs)), "node", "left_semi").select("node", F.struct("id", "text_key").alias("own"))
     )
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.view(np.int64) for s in shingle_sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+            linked = []
+            for a, b in zip(*(shingle_sets(batch.column(c), words) for c in ("a", "b")), strict=True):
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                linked.append(shared * 100 >= (len(a) + len(b) - shared) * percent)
+            yield batch.select(["u", "v"]).filter(pa.array(linked, pa.bool_()))
 
     one_row = (F.col("text_key") == F.col("own.text_key")) & F.col("id").eqNullSafe(F.col("own.id"))
-    texts = docs.join(broadcast_if_small(wanted), one_row).select("node", "text")
-    full = texts.mapInArrow(sets, "node long, shingles array<long>")
-    shared = F.size(F.array_intersect("a", "b"))
-    return cut_lineage(
-        both(pairs, cut_lineage(full), "shingles")
-        .where(shared * 100 >= (F.size("a") + F.size("b") - shared) * percent)
-        .select("u", "v")
-        .distinct()
-    )
+    texts = cut_lineage(docs.join(broadcast_if_small(wanted), one_row).select("node", "text"))
+    return cut_lineage(both(pairs, texts, "text").select("u", "v", "a", "b").mapInArrow(compare, "u long, v long").distinct())
 
 
 def similar_groups(

@@ -128,7 +128,7 @@ class QualityModel:
         self.surprise, self.thresholds = surprise, thresholds
 
 
-def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 1.1) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 1.3) -> QualityModel:
     """Fit on the documents that ``labels`` calls good (quality 1).
 
     The threshold is ``margin`` times the ``quantile`` of trusted perplexities.

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words that a task remembers before it starts afresh.
-_REMEMBERED = 2_000_000
+_REMEMBERED = 1_000_000
 #: Marks that the tokenizer separates from a letter or digit before them.
 _MARKS = '.,!?#$%&*|;:)"'
 #: Stems without combining marks that end in a letter or digit; only these may be lower-cased beforehand.
@@ -28,7 +28,7 @@ _WHOLE = re.compile("[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 _BETWEEN = "\x01"
 _TOGETHER = 1000
 #: Bytes of text that are worked on at once; a longer text is taken alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
@@ -41,6 +41,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
         yield start, texts.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

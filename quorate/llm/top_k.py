@@ -102,9 +102,9 @@ def _search_pair(k: int):
         if shard.empty or block.empty:
             return pd.DataFrame(columns=["query_key", "query_id", "vec_id", "score"])
         points = np.stack(shard["vector"].to_numpy()).astype(np.float64)
-        queries = np.stack(block["vector"].to_numpy()).astype(np.float64)
+        queries = np.stack(block["query"].to_numpy()).astype(np.float64)
         ids = shard["vec_id"].fillna(_NO_ID).to_numpy(np.int64)
-        own = block["vec_id"].to_numpy(np.int64)
+        own = block["query_id"].to_numpy(np.int64)
         q, r, s = search(points, ids, queries, own, block["floor"].fillna(-np.inf).to_numpy(np.float64), k)
         found = pd.DataFrame(
             {"query_key": block["key"].to_numpy()[q], "query_id": own[q], "vec_id": ids[r], "score": s.astype(np.int64)}
@@ -143,7 +143,7 @@ def top_inner_products(
     key = F.xxhash64("vec_id", "vector")
     length = F.size("vector").alias("length")
     dealt = vectors.select("vec_id", "vector", length, F.pmod(key, F.lit(shards)).cast("int").alias("shard"))
-    asked = queries.select("vec_id", "vector", length, key.alias("key"), F.pmod(key, F.lit(blocks)).cast("int").alias("block"))
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), length, key.alias("key"), F.pmod(key, F.lit(blocks)).cast("int").alias("block"))
     every_block, every_shard = F.sequence(F.lit(0), F.lit(blocks - 1)), F.sequence(F.lit(0), F.lit(shards - 1))
 
     def ask(home: bool, known: DataFrame) -> DataFrame:
