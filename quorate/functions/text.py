@@ -35,8 +35,14 @@ def is_json_object(text: Column, parsed_map: Column) -> Column:
 
 
 def json_map(text: Column) -> Column:
-    """Top-level keys of a JSON object as text: strings unquoted, other values as JSON."""
-    return F.from_json(text, "map<string,string>")
+    """Top-level keys of a JSON object as text: strings unquoted, other values as JSON.
+
+    Null unless ``text`` is exactly one object: inside brackets, trailing text or a
+    second object breaks the array or makes it longer.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    return F.get(F.filter(F.array(objects), lambda o: F.size(o) == 1), 0)[0]
 
 
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -53,9 +53,6 @@ FOLD_SCHEMA = (
 )
 FOLD_UNIT = ["book", "segment", "chunk"]
 
-# Largest universe a fold accepts; the universe is a configured instrument list.
-MAX_UNIVERSE = 10_000
-
 
 def book_gap_ms(settings: Settings, n_platforms: int) -> int:
     """Silence after which a book's state is certainly empty.
@@ -256,8 +253,6 @@ def cycle_fold(
     ``settings.chunk_rows`` ticks, which run in parallel to an exact fixpoint.
     """
     universe = list(universe)
-    if len(universe) > MAX_UNIVERSE:
-        raise ValueError(f"universe of {len(universe)} instruments exceeds {MAX_UNIVERSE}")
     scoped = with_jump_scope(ticks, scope, settings.jump_filter_name).select(
         "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump"
     )

@@ -109,7 +109,8 @@ def cross_rates(
     with a window over the snapshot, not a self-join.
     """
     unit = list(unit)
-    rows = consensus_rows.join(broadcast_if_small(universe.select("rate_name")), "rate_name", "left_semi")
+    subscribed = universe.select("rate_name", F.lit(True).alias("_subscribed"))
+    rows = consensus_rows.join(broadcast_if_small(subscribed), "rate_name", "left")
     if fired is not None:
         rows = rows.join(fired.select(*unit), unit, "left_semi")
     w = Window.partitionBy(*unit)
@@ -117,10 +118,10 @@ def cross_rates(
     a_bid = F.max(F.when(is_anchor, F.col("bid"))).over(w)
     a_ask = F.max(F.when(is_anchor, F.col("ask"))).over(w)
     priced = rows.select(
-        *unit, "rate_name",
+        *unit, "rate_name", "_subscribed",
         F.when(is_anchor, F.col("bid")).otherwise(a_bid * F.col("bid")).alias("bid"),
         F.when(is_anchor, F.col("ask")).otherwise(a_ask * F.col("ask")).alias("ask"),
-    ).filter(F.col("bid").isNotNull() | F.col("ask").isNotNull())
+    ).filter(F.col("_subscribed") & (F.col("bid").isNotNull() | F.col("ask").isNotNull()))
     return priced.select(*unit, try_suffix_rename(F.col("rate_name")).alias("rate_name"), "bid", "ask")
 
 

@@ -23,13 +23,13 @@ def subscribed_pairs(subscriptions: DataFrame) -> DataFrame:
 def subscription_filter(ticks: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Keep ticks whose (platform, rate_name) is subscribed; exact, case-sensitive match."""
     pairs = broadcast_if_small(subscribed_pairs(subscriptions))
-    return ticks.join(pairs, ["platform", "rate_name"], "left_semi")
+    return ticks.join(pairs, ["platform", "rate_name"], "left_semi").select(*ticks.columns)
 
 
 def unsubscribed(ticks: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The complement of :func:`subscription_filter`."""
     pairs = broadcast_if_small(subscribed_pairs(subscriptions))
-    return ticks.join(pairs, ["platform", "rate_name"], "left_anti")
+    return ticks.join(pairs, ["platform", "rate_name"], "left_anti").select(*ticks.columns)
 
 
 DEFAULT_REMOVED = (("WEB_QUOTES", "GBPUSD"), ("FIX_LINK", "USDJPY"))
@@ -41,7 +41,7 @@ def subscription_removal(
     """Drop ticks of unsubscribed pairs: ``ticks`` minus the listed (platform, rate_name) pairs."""
     spark = spark or ticks.sparkSession
     pairs = spark.createDataFrame(list(removed), "platform string, rate_name string")
-    return ticks.join(F.broadcast(pairs), ["platform", "rate_name"], "left_anti")
+    return ticks.join(F.broadcast(pairs), ["platform", "rate_name"], "left_anti").select(*ticks.columns)
 
 
 def subscribed_universe(subscriptions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from quorate.operators import admission as adm
 from quorate.operators import history as hist
 from quorate.operators import reports
 from quorate.plans.feeds import feed_tick_landing, filter_scope, merge_feeds
-from quorate.session import staged
+from quorate.session import cut_lineage
 from quorate.settings import DEFAULTS
 
 SWEEP_THRESHOLDS = (0.05, 0.1, 0.2, 0.36, 0.5, 1.0)
@@ -19,10 +19,7 @@ SWEEP_THRESHOLDS = (0.05, 0.1, 0.2, 0.36, 0.5, 1.0)
 
 def tick_admission(spark: SparkSession, folder: str) -> DataFrame:
     """Admission labels of every subscribed tick under the configured filters."""
-    return staged(
-        spark, ("tick_admission", folder),
-        lambda: adm.admit_ticks(feed_tick_landing(spark, folder), filter_scope(spark, folder), DEFAULTS.ttl_ms),
-    )
+    return cut_lineage(adm.admit_ticks(feed_tick_landing(spark, folder), filter_scope(spark, folder), DEFAULTS.ttl_ms))
 
 
 def jump_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +41,8 @@ def jump_threshold_sweep(spark: SparkSession, folder: str, thresholds: Sequence[
 
 
 def idle_expiry(spark: SparkSession, folder: str) -> DataFrame:
-    return hist.idle_expiry(adm.accepted(tick_admission(spark, folder)), DEFAULTS.ttl_ms)
+    sessions = hist.idle_expiry(adm.accepted(tick_admission(spark, folder)), DEFAULTS.ttl_ms)
+    return sessions.drop("bid", "ask", "ts_ms")
 
 
 def recent_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,21 +11,19 @@ from quorate.operators.subscriptions import (
     subscription_filter as keep_subscribed,
     subscription_removal as drop_removed,
 )
-from quorate.session import read_table, staged
+from quorate.session import cut_lineage, read_table
 from quorate.sources.json_feed import parse_json_feed
 from quorate.sources.line_feed import parse_line_feed
 
 
 def line_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every kept line-feed delivery, accepted with parsed values or rejected with a reason."""
-    return staged(spark, ("line_feed_ingest", folder), lambda: parse_line_feed(read_table(spark, folder, "feed_lines")))
+    return parse_line_feed(read_table(spark, folder, "feed_lines"))
 
 
 def json_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every kept JSON poll answer, accepted with parsed values or rejected with a reason."""
-    return staged(
-        spark, ("json_feed_ingest", folder), lambda: parse_json_feed(read_table(spark, folder, "feed_responses"))
-    )
+    return parse_json_feed(read_table(spark, folder, "feed_responses"))
 
 
 def merge_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,9 +41,9 @@ def subscription_filter(spark: SparkSession, folder: str) -> DataFrame:
 def feed_tick_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The subscribed tick table the rate jobs read: parsed, merged, subscribed, one row per seq.
 
-    It is landed once per application and read back by every rate job.
+    Each call reads what has landed so far and keeps it for the jobs that read it several times.
     """
-    return staged(spark, ("feed_tick_landing", folder), lambda: subscription_filter(spark, folder))
+    return cut_lineage(subscription_filter(spark, folder))
 
 
 def subscription_removal(spark: SparkSession, folder: str) -> DataFrame:

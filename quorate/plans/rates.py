@@ -10,7 +10,7 @@ from quorate.operators import cycles, pricing, windows
 from quorate.operators.bars import minute_bars
 from quorate.plans.admission import tick_admission
 from quorate.plans.feeds import feed_tick_landing, filter_scope, subscribed_universe
-from quorate.session import read_table, staged
+from quorate.session import cut_lineage, read_table
 from quorate.settings import DEFAULTS, Settings
 from quorate.sinks.rate_topic import topic_records
 
@@ -37,8 +37,7 @@ def cycle_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def universe_names(universe: DataFrame) -> list[str]:
     """The configured universe in calculation order (a short configuration list)."""
-    rows = universe.orderBy("position").limit(cycles.MAX_UNIVERSE + 1).collect()
-    return [r["rate_name"] for r in rows]
+    return [r["rate_name"] for r in universe.orderBy("position").collect()]
 
 
 def rate_cycle_fold(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,7 +51,7 @@ def rate_cycle_fold(spark: SparkSession, folder: str, settings: Settings = DEFAU
             subs.count(), settings,
         )
 
-    return staged(spark, ("rate_cycle_fold", folder, settings), build)
+    return cut_lineage(build())
 
 
 def rates_from_fold(folded: DataFrame, universe: DataFrame, anchor: str = DEFAULTS.anchor) -> DataFrame:

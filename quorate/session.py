@@ -41,9 +41,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-_STAGED: dict[tuple, DataFrame] = {}
-
-
 def has_checkpoint_dir(spark: SparkSession) -> bool:
     try:
         checkpoint_root(spark)
@@ -69,11 +66,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
-
-
-def staged(spark: SparkSession, key: tuple, build) -> DataFrame:
-    """The materialized result of ``build()`` for ``key``, computed once per application."""
-    k = (spark.sparkContext.applicationId, *key)
-    if k not in _STAGED:
-        _STAGED[k] = cut_lineage(build())
-    return _STAGED[k]

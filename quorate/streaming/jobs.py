@@ -204,7 +204,7 @@ def history_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
         else:
             state = spark.createDataFrame([], TICK_SCHEMA)
             as_of_prev = None
-        batch_max = batch.agg(F.max("arrival_ms")).first()[0]
+        batch_max = batch.filter("status != 'REJECTED'").agg(F.max("arrival_ms")).first()[0]
         as_of = max(v for v in (as_of_prev, batch_max) if v is not None) if (as_of_prev or batch_max) else None
         retained = merge_history(state, batch)
         retained.write.mode("overwrite").parquet(f"{root}/state/b={batch_id}/retained")
