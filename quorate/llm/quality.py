@@ -1,9 +1,17 @@
-"""Quality filter: an interpolated modified Kneser-Ney n-gram model of trusted text.
+"""Quality filter: an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each symbol from those before it.  Symbols are classes of
-UTF-8 bytes, 32 in all, so every count table has at most 32**order rows however
-much text there is; that bounds what is sent to the executors.  Counts cover
-all trusted documents and are summed per task before they are shuffled.
+The highest order is the word.  Its count is the number of trusted documents
+that hold it, and what its discounts take goes to a spelling model, a byte
+n-gram model that also covers words never seen.  So common words are cheap, and
+unknown ones cost what their spelling does.  Words of a single trusted document
+are discounted whole: they say nothing about other documents.
+
+The word table grows with the corpus and stays distributed.  Each task spells
+its texts and looks up the words that are frequent anywhere; it has a copy of
+those, at most ``2**22`` of them, since each holds more than that share of all
+occurrences.  The other words are joined with the table, and as none of them is
+frequent, no key of that join is hot.  The spelling model works on 32 classes of
+bytes, so it has at most 32**order entries however much text there is.
 
 A document is rejected when its perplexity exceeds the threshold of its
 language, a high quantile over the trusted documents in that language.  A
@@ -15,47 +23,65 @@ nothing can be judged and every text stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quorate.llm.tokens import text_slices
 from quorate.operators.joins import broadcast_if_small
-from quorate.session import cut_lineage
+from quorate.session import cut_lineage, scratch_path
 
 SYMBOLS = 32
 ORDER = 4
+#: Class of white space.
+_SPACE = 28
+#: A word is frequent when it has more than this share of all (document, word) pairs.
+FREQUENT = 1 / 2**22
 
 
 def _symbol_classes() -> np.ndarray:
     """Class of each byte: a-z apart, then capitals, digits, white space, sentence marks, other marks, the rest."""
     classes = np.full(256, 31, np.uint32)
     classes[:128] = 30
-    for first, characters in ((26, range(65, 91)), (27, range(48, 58)), (28, (32, 9, 10, 11, 12, 13)), (29, b".,;:'\"()?!-")):
+    for first, characters in ((26, range(65, 91)), (27, range(48, 58)), (_SPACE, (32, 9, 10, 11, 12, 13)), (29, b".,;:'\"()?!-")):
         classes[list(characters)] = first
     classes[97:123] = np.arange(26)
     return classes
 
 
-def ngrams(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of ``texts`` (no nulls), joined, and the bytes of each text.
+def ngrams(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of ``texts`` (no nulls) joined, the n-gram that ends at each, and where each text begins.
 
-    A text begins after white space.
+    ``order - 1`` spaces follow each text, and the same number is thought before the first.
     """
-    classes = _symbol_classes()
-    data = np.frombuffer(b" " * (order - 1) + b"".join(t.as_buffer().to_pybytes() + b" " * (order - 1) for t in texts), np.uint8)
-    symbols = classes[data]
+    gap = b" " * (order - 1)
+    data = np.frombuffer(gap + b"".join(t.as_buffer().to_pybytes() + gap for t in texts), np.uint8)
+    symbols = _symbol_classes()[data]
     grams = np.zeros(len(data) - order + 1, np.uint32)
     for i in range(order):
         grams = (grams << 5) | symbols[i : len(grams) + i]
-    lengths = np.fromiter((t.as_buffer().size for t in texts), np.int64, len(texts))
-    own = np.ones(len(grams), bool)
-    for i in range(1, order):  # the n-grams that end in the white space after a text
-        own[np.cumsum(lengths + order - 1) - i] = False
-    return grams[own], lengths
+    sizes = np.fromiter((t.as_buffer().size for t in texts), np.int64, len(texts)) + order - 1
+    return data[order - 1 :], grams, np.cumsum(sizes) - sizes
+
+
+def find_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hash of every word in ``data``, its first byte, and the white space that ends it."""
+    letters = np.append(_symbol_classes()[data] != _SPACE, False)
+    edges = np.flatnonzero(np.diff(letters, prepend=False))
+    first, end = edges[::2], edges[1::2]
+    if not len(first):
+        return np.empty(0, np.int64), first, end
+    place = np.arange(len(data)) - np.repeat(np.append(0, first), np.diff(np.concatenate([[0], first, [len(data)]])))
+    factors = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
+    mixed = (data + np.uint64(1)) * factors[place & 255] * (place // 256 * 2 + 1).astype(np.uint64)
+    mixed[~letters[:-1]] = 0
+    hashed = np.add.reduceat(mixed, first)
+    hashed ^= hashed >> np.uint64(32)
+    return (hashed * np.uint64(0x9E3779B97F4A7C15)).view(np.int64), first, end
 
 
 def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -65,7 +91,11 @@ def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
         counts = np.zeros(SYMBOLS**order, np.int64)
         for batch in batches:
             for _, part in text_slices(batch.column("text")):
-                counts += np.bincount(ngrams(part, order)[0], minlength=len(counts))
+                _, grams, begins = ngrams(part, order)
+                own = np.ones(len(grams), bool)
+                for i in range(1, order - 1):  # one white space ends a text
+                    own[np.append(begins[1:], len(grams)) - i] = False
+                counts += np.bincount(grams[own], minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
 
@@ -95,57 +125,152 @@ def kneser_ney(counts: np.ndarray, order: int = ORDER) -> np.ndarray:
     return np.maximum(lower, 1e-12).ravel()
 
 
-def train(trusted: DataFrame, order: int = ORDER) -> np.ndarray:
+def train_spelling(trusted: DataFrame, order: int = ORDER) -> np.ndarray:
     """Surprise (-ln p) of every n-gram after training on all rows of ``trusted``; at most 32**order values."""
-    table = count_ngrams(trusted, order).toPandas()
+    table = count_ngrams(trusted, order).toArrow()
     counts = np.zeros(SYMBOLS**order, np.int64)
-    counts[table["gram"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
+    counts[table["gram"].to_numpy()] = table["n"].to_numpy()
     return -np.log(kneser_ney(counts, order)).astype(np.float32)
 
 
-def perplexity(docs: DataFrame, surprise: np.ndarray, text: Column, order: int = ORDER) -> Column:
-    """Perplexity per byte of ``text`` under the model; null for a null or empty text."""
-    model = docs.sparkSession.sparkContext.broadcast(surprise)
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, docs, trusted): in how many documents, and trusted ones, each word is; ``docs`` has (text, trusted)."""
 
-    @F.pandas_udf("double")
-    def of(texts: pd.Series) -> pd.Series:
-        found = [np.empty(0)]
-        for _, part in text_slices(pa.Array.from_pandas(texts, type=pa.string())):
-            grams, lengths = ngrams(part, order)
-            ends = np.concatenate([[0.0], np.cumsum(model.value[grams], dtype=np.float64)])
-            bounds = np.concatenate([[0], np.cumsum(lengths)])
-            with np.errstate(invalid="ignore", divide="ignore"):
-                found.append(np.exp(np.diff(ends[bounds]) / lengths))
-        return pd.Series(np.concatenate(found)).where(lambda p: p.notna(), None)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            trusted = batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
+            for row, part in text_slices(batch.column("text")):
+                data, _, begins = ngrams(part, 2)
+                word, first, _ = find_words(data)
+                order = np.argsort(word, kind="stable")
+                word, text = word[order], np.searchsorted(begins, first, side="right")[order] - 1
+                once = np.append(True, (np.diff(word) != 0) | (np.diff(text) != 0))[: len(word)]
+                word, good = word[once], trusted[row + text[once]]
+                new = np.flatnonzero(np.append(True, np.diff(word) != 0)[: len(word)])
+                sums = np.add.reduceat(good.astype(np.int64), new) if len(new) else new
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(word[new]), pa.array(np.diff(np.append(new, len(word)))), pa.array(sums)], ["word", "docs", "trusted"]
+                )
+
+    counted = docs.select("text", "trusted").mapInArrow(count, "word long, docs long, trusted long")
+    return counted.groupBy("word").agg(F.sum("docs").alias("docs"), F.sum("trusted").alias("trusted"))
+
+
+@dataclass
+class QualityModel:
+    """What ``fit`` learnt.
 
-    return of(text)
+    ``spelling`` is the surprise per byte n-gram and ``unknown`` that of leaving the word table.  ``words`` has
+    every word's ``weight``, the log of its discounted share over the share left to spelling; ``frequent`` and ``weights``
+    are its frequent words, sorted, without weight (-inf) where trusted text lacks them.  ``thresholds`` has the perplexity
+    up to which each language is kept.
+    """
 
+    spelling: np.ndarray
+    unknown: float
+    words: DataFrame
+    frequent: np.ndarray
+    weights: np.ndarray
+    thresholds: DataFrame | None = None
+
+
+def train(docs: DataFrame, frequent_share: float = FREQUENT) -> QualityModel:
+    """Both orders of the model from ``docs`` (text, trusted)."""
+    spark = docs.sparkSession
+    spelling = train_spelling(docs.where("trusted"))
+    path = scratch_path(spark, "word-counts")
+    count_words(docs).write.parquet(path)
+    words = spark.read.parquet(path)
+    of = [F.count_if(F.col("trusted") == i) for i in (1, 2, 3, 4)]
+    every, total, more, *n = words.agg(F.sum("docs"), F.sum("trusted"), F.count_if(F.col("trusted") > 2), *of).first()
+    n = [max(1, x) for x in n]
+    y = n[0] / (n[0] + 2 * n[1])
+    two, three = np.clip([2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, [1.9, 2.9]).tolist()
+    taken = max(1.0, n[0] + two * n[1] + three * (more or 0))
+    weight = F.when(F.col("trusted") > 1, F.log(F.col("trusted") - F.when(F.col("trusted") == 2, two).otherwise(three)) - float(np.log(taken)))
+    words = words.withColumn("weight", weight)
+    is_frequent = F.col("docs") > (every or 0) * frequent_share
+    frequent = words.where(is_frequent).select("word", F.coalesce("weight", F.lit(float("-inf"))).cast("float").alias("weight")).toArrow()
+    order = np.argsort(frequent["word"].to_numpy())
+    return QualityModel(
+        spelling,
+        -float(np.log(min(1.0, taken / max(1, total or 0)))),
+        words.where(~is_frequent & F.col("weight").isNotNull()).select("word", "weight"),
+        frequent["word"].to_numpy()[order],
+        frequent["weight"].to_numpy()[order],
+    )
 
-class QualityModel:
-    """Surprise per n-gram, and the perplexity up to which each language is kept."""
 
-    def __init__(self, surprise: np.ndarray, thresholds: DataFrame) -> None:
-        self.surprise, self.thresholds = surprise, thresholds
+def perplexity(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``docs`` with ``perplexity``, per byte, in place of ``text``; null for a null or empty text."""
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((model.spelling, model.unknown, model.frequent, model.weights))
 
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelling, unknown, frequent, weights = shared.value
+        for batch in batches:
+            for row, part in text_slices(batch.column("text")):
+                data, grams, begins = ngrams(part)
+                sums = np.concatenate([[0.0], np.cumsum(spelling[grams], dtype=np.float64)])
+                size = np.diff(np.append(begins, len(data))) - ORDER + 1
+                word, first, end = find_words(data)
+                text = np.searchsorted(begins, first, side="right") - 1
+                spelt = sums[end + 1] - sums[first]
+                at = np.minimum(np.searchsorted(frequent, word), max(0, len(frequent) - 1))
+                known = frequent[at] == word if len(frequent) else np.zeros(len(word), bool)
+                gain = np.logaddexp(0, weights[at[known]] + spelt[known])
+                cost = sums[begins + size + 1] - sums[begins] + unknown * np.bincount(text, minlength=len(part))
+                cost -= np.bincount(text[known], gain, minlength=len(part))
+                rare = np.concatenate([[0], np.cumsum(np.bincount(text[~known], minlength=len(part)))]).astype(np.int32)
+                kept = batch.slice(row, len(part)).drop_columns(["text"])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *kept.columns,
+                        pa.array(cost),
+                        pa.array(size),
+                        pa.ListArray.from_arrays(pa.array(rare), pa.array(word[~known])),
+                        pa.ListArray.from_arrays(pa.array(rare), pa.array(spelt[~known].astype(np.float32))),
+                    ],
+                    [*kept.schema.names, "_cost", "_size", "_words", "_spelt"],
+                )
+
+    own = [c for c in docs.columns if c != "text"]
+    texts = docs.select(F.monotonically_increasing_id().alias("_row"), *own, "text")
+    found = StructType.fromDDL("_cost double, _size long, _words array<long>, _spelt array<float>")
+    path = scratch_path(spark, "spelt-texts")
+    texts.mapInArrow(spell, StructType([*texts.drop("text").schema, *found])).write.parquet(path)
+    spelt = spark.read.parquet(path)
+    x = F.col("weight") + F.col("_word._spelt")
+    gains = (
+        spelt.select("_row", F.explode(F.arrays_zip("_words", "_spelt")).alias("_word"))
+        .join(model.words, F.col("_word._words") == F.col("word"))
+        .groupBy("_row")
+        .agg(F.sum(F.when(x > 30, x).otherwise(F.log1p(F.exp(x)))).alias("_gain"))
+    )
+    mean = (F.col("_cost") - F.coalesce("_gain", F.lit(0.0))) / F.col("_size")
+    return spelt.join(gains, "_row", "left").select(*own, F.when(F.col("_size") > 0, F.exp(mean)).alias("perplexity"))
 
-def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 1.3) -> QualityModel:
+
+def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 1.3, frequent_share: float = FREQUENT) -> QualityModel:
     """Fit on the documents that ``labels`` calls good (quality 1).
 
     The threshold is ``margin`` times the ``quantile`` of trusted perplexities.
+    ``frequent_share`` decides which words every task gets a copy of, at most its inverse; it doesn't change results.
     """
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    trusted = docs.select("doc_id", "lang", "text").join(broadcast_if_small(good), "doc_id", "left_semi")
-    surprise = train(trusted)
-    scored = trusted.select("lang", perplexity(docs, surprise, F.col("text")).alias("perplexity")).where("perplexity is not null")
+    good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
+    marked = docs.select("doc_id", "lang", "text").join(broadcast_if_small(good), F.col("doc_id") == F.col("_good"), "left")
+    marked = marked.select("lang", "text", F.col("_good").isNotNull().alias("trusted"))
+    model = train(marked, frequent_share)
+    scored = perplexity(marked.where("trusted").select("lang", "text"), model).where("perplexity is not null")
     limit = (F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * margin).alias("threshold")
     # The row with every true is over all languages.
-    thresholds = scored.rollup("lang").agg(limit, F.grouping("lang").cast("boolean").alias("every"))
-    return QualityModel(surprise, cut_lineage(thresholds))
+    model.thresholds = cut_lineage(scored.rollup("lang").agg(limit, F.grouping("lang").cast("boolean").alias("every")))
+    return model
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """One row per document: doc_id, lang, perplexity, the threshold of its language, and whether it stays."""
-    kept = _judged(docs.select("doc_id", "lang", perplexity(docs, model.surprise, F.col("text")).alias("perplexity")), model)
+    kept = _judged(perplexity(docs.select("doc_id", "lang", "text"), model), model)
     return kept.select("doc_id", "lang", "perplexity", "threshold", "kept")
 
 
@@ -162,9 +287,7 @@ def _judged(scored: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``docs`` that stay, all columns unchanged."""
-    whole = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-        "lang",
-        perplexity(docs, model.surprise, F.col("text")).alias("perplexity"),
-    )
-    return _judged(whole, model).where("kept").select("doc.*")
+    text_key = F.xxhash64("text", "lang")  # equal texts in one language share their verdict
+    scored = perplexity(docs.select(text_key.alias("_key"), "lang", "text"), model)
+    rejected = cut_lineage(_judged(scored, model).where("not kept").select("_key").distinct())
+    return docs.join(broadcast_if_small(rejected), text_key == F.col("_key"), "left_anti")
