@@ -15,7 +15,7 @@ from quorate.session import read_table, scratch_path
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like the trusted ones of their language."""
-    return quality.keep_good(docs, quality.fit(docs, read_table(spark, sf_dir, "labels")))
+    return quality.keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

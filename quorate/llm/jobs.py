@@ -70,8 +70,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document, and whether its language's threshold keeps it."""
-    docs = read_table(spark, folder, "documents")
-    return quality.score(docs, quality.fit(docs, read_table(spark, folder, "labels")))
+    scored = quality.score(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return scored.drop("text_key")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

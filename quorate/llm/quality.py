@@ -8,7 +8,7 @@ are discounted whole: they say nothing about other documents.
 
 The word table grows with the corpus and stays distributed.  Each task spells
 its texts and looks up the words that are frequent anywhere; it has a copy of
-those, at most ``2**22`` of them, since each holds more than that share of all
+those, at most ``2**20`` of them, since each holds more than that share of all
 occurrences.  The other words are joined with the table, and as none of them is
 frequent, no key of that join is hot.  The spelling model works on 32 classes of
 bytes, so it has at most 32**order entries however much text there is.
@@ -27,7 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,7 +40,11 @@ ORDER = 4
 #: Class of white space.
 _SPACE = 28
 #: A word is frequent when it has more than this share of all (document, word) pairs.
-FREQUENT = 1 / 2**22
+FREQUENT = 1 / 2**20
+
+
+def _text_key() -> Column:
+    return F.xxhash64("text", "lang")
 
 
 def _symbol_classes() -> np.ndarray:
@@ -158,12 +162,11 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class QualityModel:
-    """What ``fit`` learnt.
+    """What ``train`` learnt.
 
     ``spelling`` is the surprise per byte n-gram and ``unknown`` that of leaving the word table.  ``words`` has
     every word's ``weight``, the log of its discounted share over the share left to spelling; ``frequent`` and ``weights``
-    are its frequent words, sorted, without weight (-inf) where trusted text lacks them.  ``thresholds`` has the perplexity
-    up to which each language is kept.
+    are its frequent words, sorted, without weight (-inf) where trusted text lacks them.
     """
 
     spelling: np.ndarray
@@ -171,7 +174,6 @@ class QualityModel:
     words: DataFrame
     frequent: np.ndarray
     weights: np.ndarray
-    thresholds: DataFrame | None = None
 
 
 def train(docs: DataFrame, frequent_share: float = FREQUENT) -> QualityModel:
@@ -251,43 +253,40 @@ def perplexity(docs: DataFrame, model: QualityModel) -> DataFrame:
     return spelt.join(gains, "_row", "left").select(*own, F.when(F.col("_size") > 0, F.exp(mean)).alias("perplexity"))
 
 
-def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 1.3, frequent_share: float = FREQUENT) -> QualityModel:
-    """Fit on the documents that ``labels`` calls good (quality 1).
+def score(
+    docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 1.3, frequent_share: float = FREQUENT
+) -> DataFrame:
+    """One row per document: doc_id, lang, perplexity, the threshold of its language, whether it stays, and text_key.
 
-    The threshold is ``margin`` times the ``quantile`` of trusted perplexities.
+    The model is trained on the documents that ``labels`` calls good (quality 1), and a threshold is ``margin`` times the
+    ``quantile`` of their perplexities.  Documents with equal text and language share text_key and verdict.
     ``frequent_share`` decides which words every task gets a copy of, at most its inverse; it doesn't change results.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
     marked = docs.select("doc_id", "lang", "text").join(broadcast_if_small(good), F.col("doc_id") == F.col("_good"), "left")
-    marked = marked.select("lang", "text", F.col("_good").isNotNull().alias("trusted"))
-    model = train(marked, frequent_share)
-    scored = perplexity(marked.where("trusted").select("lang", "text"), model).where("perplexity is not null")
-    limit = (F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * margin).alias("threshold")
+    marked = marked.select("doc_id", "lang", _text_key().alias("text_key"), "text", F.col("_good").isNotNull().alias("trusted"))
+    scored = cut_lineage(perplexity(marked, train(marked, frequent_share)))
+    limit = (F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * margin).alias("own")
     # The row with every true is over all languages.
-    model.thresholds = cut_lineage(scored.rollup("lang").agg(limit, F.grouping("lang").cast("boolean").alias("every")))
-    return model
-
-
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """One row per document: doc_id, lang, perplexity, the threshold of its language, and whether it stays."""
-    kept = _judged(perplexity(docs.select("doc_id", "lang", "text"), model), model)
-    return kept.select("doc_id", "lang", "perplexity", "threshold", "kept")
-
-
-def _judged(scored: DataFrame, model: QualityModel) -> DataFrame:
-    limits = broadcast_if_small(model.thresholds.where("not every").select(F.col("lang").alias("_lang"), F.col("threshold").alias("own")))
-    overall = model.thresholds.where("every").agg(F.max("threshold")).first()[0]
-    limit = F.coalesce("own", F.lit(float("inf") if overall is None else overall))
-    return (
-        scored.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        .withColumn("threshold", limit)
-        .withColumn("kept", F.coalesce(F.col("perplexity") <= limit, F.lit(False)))
+    limits = cut_lineage(
+        scored.where("trusted and perplexity is not null")
+        .withColumnRenamed("lang", "_lang")
+        .rollup("_lang")
+        .agg(limit, F.grouping("_lang").cast("boolean").alias("every"))
+    )
+    overall = limits.where("every").agg(F.max("own")).first()[0]
+    threshold = F.coalesce("own", F.lit(float("inf") if overall is None else overall))
+    return scored.join(broadcast_if_small(limits.where("not every")), F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
+        "doc_id",
+        "lang",
+        "perplexity",
+        threshold.alias("threshold"),
+        F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept"),
+        "text_key",
     )
 
 
-def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows of ``docs`` that stay, all columns unchanged."""
-    text_key = F.xxhash64("text", "lang")  # equal texts in one language share their verdict
-    scored = perplexity(docs.select(text_key.alias("_key"), "lang", "text"), model)
-    rejected = cut_lineage(_judged(scored, model).where("not kept").select("_key").distinct())
-    return docs.join(broadcast_if_small(rejected), text_key == F.col("_key"), "left_anti")
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay by ``score``, all columns unchanged."""
+    rejected = cut_lineage(score(docs, labels).where("not kept").select(F.col("text_key").alias("_key")).distinct())
+    return docs.join(broadcast_if_small(rejected), _text_key() == F.col("_key"), "left_anti")
