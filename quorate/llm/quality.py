@@ -41,6 +41,8 @@ ORDER = 4
 _SPACE = 28
 #: A word is frequent when it has more than this share of all (document, word) pairs.
 FREQUENT = 1 / 2**20
+#: Bytes of text worked on at once; each takes about a hundred bytes of memory.
+_SLICE = 1 << 19
 
 
 def _text_key() -> Column:
@@ -94,7 +96,7 @@ def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SYMBOLS**order, np.int64)
         for batch in batches:
-            for _, part in text_slices(batch.column("text")):
+            for _, part in text_slices(batch.column("text"), _SLICE):
                 _, grams, begins = ngrams(part, order)
                 own = np.ones(len(grams), bool)
                 for i in range(1, order - 1):  # one white space ends a text
@@ -143,7 +145,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trusted = batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
-            for row, part in text_slices(batch.column("text")):
+            for row, part in text_slices(batch.column("text"), _SLICE):
                 data, _, begins = ngrams(part, 2)
                 word, first, _ = find_words(data)
                 order = np.argsort(word, kind="stable")
@@ -211,7 +213,7 @@ def perplexity(docs: DataFrame, model: QualityModel) -> DataFrame:
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelling, unknown, frequent, weights = shared.value
         for batch in batches:
-            for row, part in text_slices(batch.column("text")):
+            for row, part in text_slices(batch.column("text"), _SLICE):
                 data, grams, begins = ngrams(part)
                 sums = np.concatenate([[0.0], np.cumsum(spelling[grams], dtype=np.float64)])
                 size = np.diff(np.append(begins, len(data))) - ORDER + 1
