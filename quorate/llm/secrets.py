@@ -2,8 +2,8 @@
 
 The patterns find assignments, access keys and long hexadecimal strings.  Other
 candidates stand next to a sensitive word.  Each is compressed with zstandard,
-primed with the text around it and with common identifiers; a candidate that
-still needs almost all of its bytes is novel there and is reported.
+primed with the text around it, less other copies of the candidate, and with
+common identifiers; a candidate that still needs almost all of its bytes is novel there and is reported.
 
 A null or empty text holds no secrets.  Repeated rows are searched each.
 Positions are code points, ends exclusive.
@@ -57,6 +57,17 @@ def novelty(candidate: str, around: str, identifiers: bytes = IDENTIFIERS) -> fl
     return (len(compressor.compress(data)) - len(compressor.compress(b""))) / len(data)
 
 
+def text_around(text: str, start: int, end: int, surroundings: int) -> str:
+    """``surroundings`` characters on both sides of a candidate, without its other copies.
+
+    A secret written twice is no less secret; copies that the cut would halve are blanked too.
+    """
+    candidate, blank = text[start:end], " " * (end - start)
+    before = text[max(0, start - surroundings - len(blank)) : start].replace(candidate, blank)
+    after = text[end : end + surroundings + len(blank)].replace(candidate, blank)
+    return before[max(0, len(before) - surroundings) :] + after[:surroundings]
+
+
 def find_secrets(text: str, least_novelty: float = 0.85, surroundings: int = 1000) -> list[tuple[int, int, str]]:
     """Spans as (start, end, kind), by start and then kind."""
     spans = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
@@ -68,8 +79,7 @@ def find_secrets(text: str, least_novelty: float = 0.85, surroundings: int = 100
         mixed = any(c.isdigit() for c in match[1]) and any(c.isalpha() for c in match[1])
         if not mixed or any(start < e and s < end for s, e, _ in spans):
             continue
-        around = text[max(0, start - surroundings) : start] + text[end : end + surroundings]
-        if novelty(match[1], around) >= least_novelty:
+        if novelty(match[1], text_around(text, start, end, surroundings)) >= least_novelty:
             found.append((start, end, "novel"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
