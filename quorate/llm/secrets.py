@@ -3,7 +3,8 @@
 The patterns find assignments, access keys and long hexadecimal strings.  Other
 candidates stand next to a sensitive word.  Each is compressed with zstandard,
 primed with the text around it, less other copies of the candidate, and with
-common identifiers; a candidate that still needs almost all of its bytes is novel there and is reported.
+common identifiers; a candidate that still needs almost as many bytes as a
+random string of its length and alphabet is novel there and is reported.
 
 A null or empty text holds no secrets.  Repeated rows are searched each.
 Positions are code points, ends exclusive.
@@ -11,7 +12,9 @@ Positions are code points, ends exclusive.
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,12 +52,31 @@ IDENTIFIERS = (
 )
 
 
-def novelty(candidate: str, around: str, identifiers: bytes = IDENTIFIERS) -> float:
-    """Bytes that ``candidate`` adds to what surrounds it, per byte of its own."""
+def added_bytes(candidate: str, around: str, identifiers: bytes = IDENTIFIERS) -> int:
+    """Compressed bytes that ``candidate`` adds to what surrounds it."""
     known = zstandard.ZstdCompressionDict(identifiers + around.encode("utf-8", "surrogatepass"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_dict_id=False)
-    data = candidate.encode("utf-8", "surrogatepass")
-    return (len(compressor.compress(data)) - len(compressor.compress(b""))) / len(data)
+    return len(compressor.compress(candidate.encode("utf-8", "surrogatepass"))) - len(compressor.compress(b""))
+
+
+def alphabet_of(candidate: str) -> str:
+    """The smallest usual alphabet that holds ``candidate``: hexadecimal digits of one case, or whole classes of characters."""
+    used = set(candidate)
+    for letters in ("abcdef", "ABCDEF"):
+        if used <= {*string.digits, *letters}:
+            return string.digits + letters
+    classes = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+    return "".join(c for c in classes if used & {*c}) + "".join(sorted(used - {*"".join(classes)}))
+
+
+def random_bytes(length: int, alphabet: str) -> int:
+    """Compressed bytes of a random string; the same for the same arguments."""
+    return added_bytes("".join(random.Random(length).choices(alphabet, k=length)), "")
+
+
+def novelty(candidate: str, around: str) -> float:
+    """Bytes that ``candidate`` adds to what surrounds it, over those of a random string of its length and alphabet."""
+    return added_bytes(candidate, around) / random_bytes(len(candidate), alphabet_of(candidate))
 
 
 def text_around(text: str, start: int, end: int, surroundings: int) -> str:
