@@ -1,7 +1,7 @@
 """Find secrets: fixed patterns, then strings that a primed compressor can't shorten.
 
 The patterns find assignments, access keys and long hexadecimal strings.  Other
-candidates stand next to a sensitive word.  Each is compressed with zstandard,
+candidates are the long strings shortly after a sensitive word.  Each is compressed with zstandard,
 primed with the text around it, less other copies of the candidate, and with
 common identifiers; a candidate that still needs almost as many bytes as a
 random string of its length and alphabet is novel there and is reported.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,12 +32,22 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: A word that announces a credential, then at most 40 characters of its line, then the candidate.
+_WORD = (
+    r"(?i:(?:auth|authorization|bearer|credential|private|signature|pwd|passphrase|session|cookie|password|passwd|secret|token"
+    r"|(?:api|access|account|shared|master)?key)+s?)"
+)
+#: A word that announces a credential, alone or as a part of a name such as ``privateKey`` or ``access_key``.
 _SENSITIVE = re.compile(
-    r"(?<![A-Za-z])(?i:auth|authorization|bearer|credentials?|private|signature|pwd|passphrase|session|cookie|key)(?![A-Za-z])"
-    r"[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})(?![A-Za-z0-9+/_=-])",
+    rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])){_WORD}(?:(?![A-Za-z])|(?<=[a-z])(?=[A-Z]))", re.ASCII
+)
+#: A long string; one that is wrapped, as keys in PEM files are, counts as a whole, also with line ends written as ``\n``.
+_STRING = re.compile(
+    r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt])|(?<=\\[nrt]))"
+    r"(?:(?:[A-Za-z0-9+/]{60,76}(?:\r?\n|(?:\\r)?\\n)[ \t]*)+[A-Za-z0-9+/]+|[A-Za-z0-9+/_-]{16,})={0,2}(?![A-Za-z0-9+/_-])",
     re.ASCII,
 )
+#: Characters between a sensitive word and the begin of a candidate, at most; line ends count as any other.
+_REACH = 40
 #: Texts without any of these hold no span of any kind.
 _ANY = (
     r"(?i)password|passwd|secret|token|api_?key|AKIA|[0-9a-f]{24}"
@@ -96,12 +107,16 @@ def find_secrets(text: str, least_novelty: float = 0.85, surroundings: int = 100
     spans += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
     found = list(spans)
-    for match in _SENSITIVE.finditer(text):
-        start, end = match.span(1)
-        mixed = any(c.isdigit() for c in match[1]) and any(c.isalpha() for c in match[1])
-        if not mixed or any(start < e and s < end for s, e, _ in spans):
+    words = [m.end() for m in _SENSITIVE.finditer(text)]
+    for match in _STRING.finditer(text) if words else ():
+        start, end = match.span()
+        word = bisect_right(words, start)
+        if not word or start - words[word - 1] > _REACH:
+            continue
+        mixed = any(c.isdigit() for c in match[0]) and any(c.isalpha() for c in match[0])
+        if not mixed or any(s <= start and end <= e for s, e, _ in spans):
             continue
-        if novelty(match[1], text_around(text, start, end, surroundings)) >= least_novelty:
+        if novelty(match[0], text_around(text, start, end, surroundings)) >= least_novelty:
             found.append((start, end, "novel"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
