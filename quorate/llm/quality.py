@@ -1,16 +1,24 @@
 """Quality filter: an interpolated modified Kneser-Ney model of trusted text.
 
-The highest order is the word.  Its count is the number of trusted documents
-that hold it, and what its discounts take goes to a spelling model, a byte
-n-gram model that also covers words never seen.  So common words are cheap, and
-unknown ones cost what their spelling does.  Words of a single trusted document
-are discounted whole: they say nothing about other documents.
+The highest order is the pair of a word and the one before, the next is the
+word.  Their counts are the numbers of trusted documents that hold them, and
+what the discounts of words take goes to a spelling model, a byte n-gram model
+that also covers words never seen.  So common words are cheap, most of all in
+their usual order, and unknown ones cost what their spelling does.  Words and
+pairs of a single trusted document are discounted whole: they say nothing about
+other documents.
+
+A common word stays cheap however often it is repeated, so a document also pays
+for repetition: for the chance that so many of its words equal the one before,
+at the rate of trusted text.
 
 The word table grows with the corpus and stays distributed.  Each task spells
 its texts and looks up the words that are frequent anywhere; it has a copy of
 those, at most ``2**20`` of them, since each holds more than that share of all
 occurrences.  The other words are joined with the table, and as none of them is
-frequent, no key of that join is hot.  The spelling model works on 32 classes of
+frequent, no key of that join is hot.  Pairs are looked up in the same way; a
+bit table of fixed size keeps most pairs that trusted text lacks out of the join,
+and the join drops the rest.  The spelling model works on 32 classes of
 bytes, so it has at most 32**order entries however much text there is.
 
 A document is rejected when its perplexity exceeds the threshold of its
@@ -41,6 +49,8 @@ ORDER = 4
 _SPACE = 28
 #: A word is frequent when it has more than this share of all (document, word) pairs.
 FREQUENT = 1 / 2**20
+#: Binary logarithm of the bits that tell which pairs may be known.
+_PAIR_BITS = 27
 #: Bytes of text worked on at once; each takes about a hundred bytes of memory.
 _SLICE = 1 << 19
 
@@ -90,6 +100,17 @@ def find_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (hashed * np.uint64(0x9E3779B97F4A7C15)).view(np.int64), first, end
 
 
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """64-bit name of each pair of word hashes; ``_pair_key`` is the same for columns."""
+    before = before.view(np.uint64)
+    return word ^ ((before << np.uint64(21)) | (before >> np.uint64(43))).view(np.int64)
+
+
+def _pair_key() -> Column:
+    turned = F.shiftleft("before", 21).bitwiseOR(F.shiftrightunsigned("before", 43))
+    return F.col("word").bitwiseXOR(turned)
+
+
 def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """(gram, n) over the column ``text``; each task sends its sums only."""
 
@@ -162,13 +183,54 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("docs").alias("docs"), F.sum("trusted").alias("trusted"))
 
 
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """(before, word, n): in how many rows of ``texts`` each pair of neighbours is.
+
+    Pairs of a single row are summed up for each word before, with null as ``word``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in text_slices(batch.column("text"), _SLICE):
+                data, _, begins = ngrams(part, 2)
+                word, first, _ = find_words(data)
+                text = np.searchsorted(begins, first, side="right")
+                next_to = np.flatnonzero(text[1:] == text[:-1])
+                key = pair_keys(word[next_to], word[next_to + 1])
+                order = np.argsort(key, kind="stable")
+                key, next_to = key[order], next_to[order]
+                once = np.append(True, (np.diff(key) != 0) | (np.diff(text[next_to]) != 0))[: len(key)]
+                key, next_to = key[once], next_to[once]
+                new = np.flatnonzero(np.append(True, np.diff(key) != 0)[: len(key)])
+                sums = np.diff(np.append(new, len(key)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(word[next_to[new]]), pa.array(word[next_to[new] + 1]), pa.array(sums)], ["before", "word", "n"]
+                )
+
+    counted = texts.select("text").mapInArrow(count, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
+    return counted.groupBy("before", F.when(F.col("n") > 1, F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
+
+
+def _discounts(n: list[int]) -> list[float]:
+    """Discounts of counts of 2 and of more, from how many counts are 1, 2, 3 and 4."""
+    n = [max(1, x or 0) for x in n]
+    y = n[0] / (n[0] + 2 * n[1])
+    return np.clip([2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, [1.9, 2.9]).tolist()
+
+
 @dataclass
 class QualityModel:
     """What ``train`` learnt.
 
     ``spelling`` is the surprise per byte n-gram and ``unknown`` that of leaving the word table.  ``words`` has
-    every word's ``weight``, the log of its discounted share over the share left to spelling; ``frequent`` and ``weights``
-    are its frequent words, sorted, without weight (-inf) where trusted text lacks them.
+    every word's ``weight``, the log of its discounted share over the share left to spelling, and ``free``, the log of the
+    share that pairs after it leave to the word order; ``frequent``, ``weights`` and ``frees`` are its frequent words,
+    sorted, without weight (-inf) where trusted text lacks them.
+
+    ``pairs`` has the ``ratio`` of every pair, the log of its discounted count over what pairs after the same word leave, and
+    the ``weight`` of its second word; ``frequent_pairs``, ``ratios`` and
+    ``pair_weights`` are the frequent ones, sorted.  ``maybe`` has the bit
+    of every other pair.
     """
 
     spelling: np.ndarray
@@ -176,10 +238,16 @@ class QualityModel:
     words: DataFrame
     frequent: np.ndarray
     weights: np.ndarray
+    frees: np.ndarray
+    pairs: DataFrame
+    frequent_pairs: np.ndarray
+    ratios: np.ndarray
+    pair_weights: np.ndarray
+    maybe: np.ndarray
 
 
 def train(docs: DataFrame, frequent_share: float = FREQUENT) -> QualityModel:
-    """Both orders of the model from ``docs`` (text, trusted)."""
+    """All orders of the model from ``docs`` (text, trusted)."""
     spark = docs.sparkSession
     spelling = train_spelling(docs.where("trusted"))
     path = scratch_path(spark, "word-counts")
@@ -187,31 +255,69 @@ def train(docs: DataFrame, frequent_share: float = FREQUENT) -> QualityModel:
     words = spark.read.parquet(path)
     of = [F.count_if(F.col("trusted") == i) for i in (1, 2, 3, 4)]
     every, total, more, *n = words.agg(F.sum("docs"), F.sum("trusted"), F.count_if(F.col("trusted") > 2), *of).first()
-    n = [max(1, x) for x in n]
-    y = n[0] / (n[0] + 2 * n[1])
-    two, three = np.clip([2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, [1.9, 2.9]).tolist()
-    taken = max(1.0, n[0] + two * n[1] + three * (more or 0))
+    two, three = _discounts(n)
+    taken = max(1.0, max(1, n[0]) + two * max(1, n[1]) + three * (more or 0))
     weight = F.when(F.col("trusted") > 1, F.log(F.col("trusted") - F.when(F.col("trusted") == 2, two).otherwise(three)) - float(np.log(taken)))
     words = words.withColumn("weight", weight)
     is_frequent = F.col("docs") > (every or 0) * frequent_share
-    frequent = words.where(is_frequent).select("word", F.coalesce("weight", F.lit(float("-inf"))).cast("float").alias("weight")).toArrow()
+
+    path = scratch_path(spark, "pair-counts")
+    count_pairs(docs.where("trusted")).write.parquet(path)
+    counted = spark.read.parquet(path)
+    shared = F.col("word").isNotNull()
+    of = [F.count_if(shared & (F.col("n") == i)) for i in (2, 3, 4)]
+    all_pairs, *n = counted.agg(F.sum("n"), F.sum(F.when(~shared, F.col("n"))), *of).first()
+    two, three = _discounts(n)
+    discount = F.when(F.col("n") == 2, two).otherwise(three)
+    left = F.sum(F.when(shared, discount).otherwise(F.col("n")))
+    contexts = counted.groupBy("before").agg(F.log(left / F.sum("n")).alias("free"), F.log(left).alias("left"), F.count("word").alias("known"))
+    contexts = cut_lineage(contexts.where("known > 0").drop("known"))
+
+    known = words.where(is_frequent | F.col("weight").isNotNull()).select("word", "weight", is_frequent.alias("is_frequent"))
+    known = known.join(contexts.select(F.col("before").alias("word"), "free"), "word", "left")
+    known = cut_lineage(known.withColumn("free", F.coalesce("free", F.lit(0.0))))
+    frequent = known.where("is_frequent").select("word", F.coalesce("weight", F.lit(float("-inf"))).alias("weight"), "free").toArrow()
     order = np.argsort(frequent["word"].to_numpy())
+
+    pairs = counted.where(shared).join(contexts, "before").join(known.select("word", "weight"), "word")
+    is_common = F.col("n") > (all_pairs or 0) * frequent_share
+    ratio = F.log(F.col("n") - discount) - F.col("left")
+    pairs = cut_lineage(pairs.select(_pair_key().alias("pair"), ratio.alias("ratio"), "weight", is_common.alias("common")))
+    common = pairs.where("common").toArrow()
+    pair_order = np.argsort(common["pair"].to_numpy())
+    pairs = pairs.where("not common").drop("common")
+    place = F.shiftrightunsigned("pair", 64 - _PAIR_BITS)
+    bit = F.call_function("shiftleft", F.lit(1), place.bitwiseAND(7).cast("int"))
+    bits = pairs.groupBy(F.shiftrightunsigned(place, 3).alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    maybe = np.zeros(1 << (_PAIR_BITS - 3), np.uint8)
+    maybe[bits["byte"].to_numpy()] = bits["bits"].to_numpy()
     return QualityModel(
         spelling,
         -float(np.log(min(1.0, taken / max(1, total or 0)))),
-        words.where(~is_frequent & F.col("weight").isNotNull()).select("word", "weight"),
-        frequent["word"].to_numpy()[order],
-        frequent["weight"].to_numpy()[order],
+        known.where("not is_frequent").select("word", "weight", "free"),
+        *(frequent[c].to_numpy()[order] for c in ("word", "weight", "free")),
+        pairs,
+        *(common[c].to_numpy()[pair_order] for c in ("pair", "ratio", "weight")),
+        maybe,
     )
 
 
+def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each key in the sorted ``table``, and whether it is there."""
+    at = np.minimum(np.searchsorted(table, keys), max(0, len(table) - 1))
+    return at, table[at] == keys if len(table) else np.zeros(len(keys), bool)
+
+
 def perplexity(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``perplexity``, per byte, in place of ``text``; null for a null or empty text."""
+    """``docs`` (with ``trusted``) with ``perplexity``, per byte, in place of ``text``; null for a null or empty text."""
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.spelling, model.unknown, model.frequent, model.weights))
+    words = (model.frequent, model.weights, model.frees)
+    pairs = (model.frequent_pairs, model.ratios, model.pair_weights, model.maybe)
+    unknown = model.unknown
+    shared = spark.sparkContext.broadcast((model.spelling, *words, *pairs))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling, unknown, frequent, weights = shared.value
+        spelling, frequent, weights, frees, frequent_pairs, ratios, pair_weights, maybe = shared.value
         for batch in batches:
             for row, part in text_slices(batch.column("text"), _SLICE):
                 data, grams, begins = ngrams(part)
@@ -220,38 +326,70 @@ def perplexity(docs: DataFrame, model: QualityModel) -> DataFrame:
                 word, first, end = find_words(data)
                 text = np.searchsorted(begins, first, side="right") - 1
                 spelt = sums[end + 1] - sums[first]
-                at = np.minimum(np.searchsorted(frequent, word), max(0, len(frequent) - 1))
-                known = frequent[at] == word if len(frequent) else np.zeros(len(word), bool)
-                gain = np.logaddexp(0, weights[at[known]] + spelt[known])
+                at, known = _find(frequent, word)
+                # The end of a text counts as a word that no pair holds.
+                gain = np.logaddexp(0, weights[at[known]] + spelt[known]) + frees[at[known]]
                 cost = sums[begins + size + 1] - sums[begins] + unknown * np.bincount(text, minlength=len(part))
                 cost -= np.bincount(text[known], gain, minlength=len(part))
-                rare = np.concatenate([[0], np.cumsum(np.bincount(text[~known], minlength=len(part)))]).astype(np.int32)
+                second = np.flatnonzero(text[1:] == text[:-1]) + 1
+                again = np.bincount(text[second[word[second] == word[second - 1]]], minlength=len(part))
+                pair = pair_keys(word[second - 1], word[second])
+                at, common = _find(frequent_pairs, pair)
+                at, by = at[common], second[common]
+                alone = unknown + spelt[by] - np.logaddexp(0, pair_weights[at] + spelt[by])
+                cost -= np.bincount(text[by], np.logaddexp(0, ratios[at] + alone), minlength=len(part))
+                bit = pair.view(np.uint64) >> np.uint64(64 - _PAIR_BITS)
+                likely = ~common & ((maybe[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+                ends = lambda of: pa.array(np.append(0, np.cumsum(np.bincount(of, minlength=len(part)))).astype(np.int32))
+                rare, rare_pairs = ends(text[~known]), ends(text[second[likely]])
                 kept = batch.slice(row, len(part)).drop_columns(["text"])
                 yield pa.RecordBatch.from_arrays(
                     [
                         *kept.columns,
                         pa.array(cost),
                         pa.array(size),
-                        pa.ListArray.from_arrays(pa.array(rare), pa.array(word[~known])),
-                        pa.ListArray.from_arrays(pa.array(rare), pa.array(spelt[~known].astype(np.float32))),
+                        pa.array(np.bincount(text[second], minlength=len(part))),
+                        pa.array(again),
+                        pa.ListArray.from_arrays(rare, pa.array(word[~known])),
+                        pa.ListArray.from_arrays(rare, pa.array(spelt[~known].astype(np.float32))),
+                        pa.ListArray.from_arrays(rare_pairs, pa.array(pair[likely])),
+                        pa.ListArray.from_arrays(rare_pairs, pa.array(spelt[second[likely]].astype(np.float32))),
                     ],
-                    [*kept.schema.names, "_cost", "_size", "_words", "_spelt"],
+                    [*kept.schema.names, *found.names],
                 )
 
     own = [c for c in docs.columns if c != "text"]
     texts = docs.select(F.monotonically_increasing_id().alias("_row"), *own, "text")
-    found = StructType.fromDDL("_cost double, _size long, _words array<long>, _spelt array<float>")
+    found = StructType.fromDDL(
+        "_cost double, _size long, _seconds long, _again long, _words array<long>, _spelt array<float>, "
+        "_pairs array<long>, _pair_spelt array<float>"
+    )
     path = scratch_path(spark, "spelt-texts")
     texts.mapInArrow(spell, StructType([*texts.drop("text").schema, *found])).write.parquet(path)
     spelt = spark.read.parquet(path)
-    x = F.col("weight") + F.col("_word._spelt")
-    gains = (
-        spelt.select("_row", F.explode(F.arrays_zip("_words", "_spelt")).alias("_word"))
-        .join(model.words, F.col("_word._words") == F.col("word"))
-        .groupBy("_row")
-        .agg(F.sum(F.when(x > 30, x).otherwise(F.log1p(F.exp(x)))).alias("_gain"))
+    grown = lambda x: F.when(x > 30, x).otherwise(F.log1p(F.exp(x)))
+    by_spelling = F.col("weight") + F.col("_item._spelt")
+    of_words = (
+        spelt.select("_row", F.explode(F.arrays_zip("_words", "_spelt")).alias("_item"))
+        .join(model.words, F.col("_item._words") == F.col("word"))
+        .select("_row", (grown(by_spelling) + F.col("free")).alias("_gain"))
+    )
+    by_spelling = F.col("weight") + F.col("_item._pair_spelt")
+    alone = F.lit(unknown) + F.col("_item._pair_spelt") - grown(by_spelling)
+    of_pairs = (
+        spelt.select("_row", F.explode(F.arrays_zip("_pairs", "_pair_spelt")).alias("_item"))
+        .join(model.pairs, F.col("_item._pairs") == F.col("pair"))
+        .select("_row", grown(F.col("ratio") + alone).alias("_gain"))
     )
-    mean = (F.col("_cost") - F.coalesce("_gain", F.lit(0.0))) / F.col("_size")
+    gains = of_words.unionByName(of_pairs).groupBy("_row").agg(F.sum("_gain").alias("_gain"))
+    again, seconds = spelt.where("trusted").agg(F.sum("_again"), F.sum("_seconds")).first()
+    usual = ((again or 0) + 0.5) / ((seconds or 0) + 1)
+    share = F.col("_again") / F.col("_seconds")
+    other = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    # Chernoff's bound of the chance of so many repetitions.
+    surprise = F.col("_seconds") * (share * F.log(share / usual) + other)
+    repetition = F.when((F.col("_seconds") > 0) & (F.col("_again") > usual * F.col("_seconds")), surprise)
+    mean = (F.col("_cost") - F.coalesce("_gain", F.lit(0.0)) + F.coalesce(repetition, F.lit(0.0))) / F.col("_size")
     return spelt.join(gains, "_row", "left").select(*own, F.when(F.col("_size") > 0, F.exp(mean)).alias("perplexity"))
 
 
