@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quorate.llm import exact_dedup, mixing, ngram_join, packing, quality, repeats, secrets, token_store, top_k, url_filter
+from quorate.llm import exact_dedup, mixing, ngram_join, packing, quality, repeats, secrets, token_store, top_k, url_filter, whitening
 from quorate.session import read_table, scratch_path
 
 #: Rules (action, host/path) that judge web pages; the longest one that fits decides.
@@ -77,3 +77,9 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's verdict by the rules for its url."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), url_filter.rule_table(spark, URL_RULES))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 strongest principal components, each scaled to deviation one."""
+    vectors = whitening.integer_vectors(read_table(spark, folder, "embeddings"), scale=64, shift=1_000_000)
+    return whitening.whitened_vectors(vectors, components=32)
