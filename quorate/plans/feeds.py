@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quorate.operators.feeds import accepted_ticks, merge_feeds as union_feeds
+from quorate.operators.feeds import merge_feeds as union_feeds
 from quorate.operators.filters import filter_scope as resolve_scope
 from quorate.operators.subscriptions import (
     subscribed_universe as universe_of,
     subscription_filter as keep_subscribed,
     subscription_removal as drop_removed,
 )
-from quorate.session import cut_lineage, read_table
+from quorate.operators.subscriptions import unsubscribed
+from quorate.schemas import TICK_COLUMNS
+from quorate.session import checkpoint_root, read_table
 from quorate.sources.json_feed import parse_json_feed
+from quorate.sources.landing import Feed, TickTable
 from quorate.sources.line_feed import parse_line_feed
 
 
@@ -26,11 +33,24 @@ def json_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return parse_json_feed(read_table(spark, folder, "feed_responses"))
 
 
+def land_feeds(spark: SparkSession, folder: str, root: str | None = None) -> TickTable:
+    """Bring the tick table of both feeds in ``folder`` up to date and return it.
+
+    By default the table lives under the session's checkpoint folder, one for each source folder.
+    """
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    table = TickTable(spark, root or f"{checkpoint_root(spark)}/landed-ticks-{name}")
+    table.land([
+        Feed("line", f"{folder.rstrip('/')}/feed_lines.parquet", partial(parse_line_feed, keep_raw=True)),
+        Feed("json", f"{folder.rstrip('/')}/feed_responses.parquet", partial(parse_json_feed, keep_raw=True)),
+    ])
+    return table
+
+
 def merge_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted ticks of both feeds, unioned, with repeats across feeds kept."""
-    return union_feeds(
-        [accepted_ticks(line_feed_ingest(spark, folder)), accepted_ticks(json_feed_ingest(spark, folder))]
-    )
+    ticks = land_feeds(spark, folder).ticks()
+    return union_feeds([ticks.filter(F.col("feed") == feed) for feed in ("line", "json")])
 
 
 def subscription_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +61,20 @@ def subscription_filter(spark: SparkSession, folder: str) -> DataFrame:
 def feed_tick_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The subscribed tick table the rate jobs read: parsed, merged, subscribed, one row per seq.
 
-    Each call reads what has landed so far and keeps it for the jobs that read it several times.
+    Each call parses the files that have landed since the last one; everything else is read from the table.
+    Subscriptions apply when the table is read, so a change in them needs no new landing.
     """
-    return cut_lineage(subscription_filter(spark, folder))
+    ticks = land_feeds(spark, folder).ticks().select(*TICK_COLUMNS)
+    return keep_subscribed(ticks, read_table(spark, folder, "subscriptions"))
+
+
+def feed_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every message that did not become a subscribed tick: parse rejects with their text, and ticks of other pairs."""
+    table = land_feeds(spark, folder, root)
+    columns = ["feed", "seq", "book", "platform", "raw", "reason"]
+    stray = unsubscribed(table.ticks(), read_table(spark, folder, "subscriptions"))
+    stray = stray.withColumn("raw", F.lit(None).cast("string")).withColumn("reason", F.lit("unsubscribed"))
+    return table.rejects().select(*columns).unionByName(stray.select(*columns))
 
 
 def subscription_removal(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,29 +92,6 @@ def filter_scope(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_scope(read_table(spark, folder, "filter_assignments"))
 
 
-def write_landing(spark: SparkSession, folder: str, out_root: str) -> None:
-    """Write the ticks table partitioned by book, and a quarantine of every message not landed.
-
-    The quarantine holds parse rejects with their raw text and reason, and parsed
-    ticks of unsubscribed pairs with reason ``unsubscribed``.
-    """
-    from pyspark.sql import functions as F
-
-    from quorate.operators.subscriptions import unsubscribed
-
-    ticks = feed_tick_landing(spark, folder)
-    ticks.write.mode("overwrite").partitionBy("book").parquet(f"{out_root}/ticks")
-    subs = read_table(spark, folder, "subscriptions")
-    line = parse_line_feed(read_table(spark, folder, "feed_lines"), keep_raw=True)
-    poll = parse_json_feed(read_table(spark, folder, "feed_responses"), keep_raw=True)
-    parsed = line.withColumn("source", F.lit("line")).unionByName(poll.withColumn("source", F.lit("json")))
-    rejects = parsed.filter(~F.col("accepted")).select("source", "seq", "book", "platform", "raw", "reason")
-    stray = unsubscribed(parsed.filter(F.col("accepted")), subs).select(
-        "source", "seq", "book", "platform", "raw", F.lit("unsubscribed").alias("reason")
-    )
-    rejects.unionByName(stray).write.mode("overwrite").parquet(f"{out_root}/quarantine")
-
-
 # DuckDB statements of what these jobs return, over the landed tables as views named after them.
 
 # A plain decimal number, NaN or Infinity, with an optional sign.

@@ -26,11 +26,10 @@ def _price(text):
 def parse_json_feed(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Parse landed answers (``seq, book, platform, requested, body, arrival_ms``) into ingest rows.
 
-    With ``keep_raw`` the body is kept as ``raw`` for the quarantine.
+    With ``keep_raw`` the body of rejected answers is kept as ``raw`` for the quarantine.
     """
-    once = one_per_key(responses.select("seq", "book", "platform", "requested", "body", "arrival_ms"), ["seq"])
     m = json_map(F.col("body"))
-    parsed = once.select(
+    parsed = responses.select(
         "seq", "book", "platform", "requested", "arrival_ms", F.col("body").alias("raw"),
         is_json_object(F.col("body"), m).alias("_obj"),
         m.alias("_m"),
@@ -46,11 +45,13 @@ def parse_json_feed(responses: DataFrame, keep_raw: bool = False) -> DataFrame:
     )
     out = parsed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     ok = F.col("accepted")
-    return out.select(
+    # Repeats are copies, so they are equal after parsing too, and only narrow rows are compared.
+    narrow = out.select(
         "seq", "book", "platform",
         F.when(ok, F.col("requested")).alias("rate_name"),
         F.when(ok, _price(F.col("_m")["bid"])).alias("bid"),
         F.when(ok, _price(F.col("_m")["ask"])).alias("ask"),
         F.when(ok, ts).alias("ts_ms"),
-        "arrival_ms", "accepted", "reason", "raw",
-    ).select(*INGEST_COLUMNS, *(["raw"] if keep_raw else []))
+        "arrival_ms", "accepted", "reason", *([F.when(~ok, F.col("raw")).alias("raw")] if keep_raw else []),
+    )
+    return one_per_key(narrow, ["seq"]).select(*INGEST_COLUMNS, *(["raw"] if keep_raw else []))

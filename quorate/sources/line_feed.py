@@ -26,10 +26,9 @@ def parse_line_feed(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     A value without '|' is a heartbeat or command echo and yields no row.  Fields
     are positional; tags are never checked.  A missing or unreadable time keeps
     the tick with ``ts_ms = arrival_ms``.  Repeated deliveries of one seq count once.
-    With ``keep_raw`` the message text is kept as ``raw`` for the quarantine.
+    With ``keep_raw`` the text of rejected messages is kept as ``raw`` for the quarantine.
     """
-    once = one_per_key(lines.select("seq", "book", "platform", "value", "arrival_ms"), ["seq"])
-    msgs = once.filter(F.col("value").contains("|"))
+    msgs = lines.filter(F.col("value").contains("|"))
     fields = pipe_fields(F.col("value"))
     parsed = msgs.select(
         "seq", "book", "platform", "arrival_ms", F.col("value").alias("raw"),
@@ -47,11 +46,13 @@ def parse_line_feed(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     )
     out = parsed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     ok = F.col("accepted")
-    return out.select(
+    # Repeats are copies, so they are equal after parsing too, and only narrow rows are compared.
+    narrow = out.select(
         "seq", "book", "platform",
         F.when(ok, F.col("_name")).alias("rate_name"),
         F.when(ok, F.col("_bid")).alias("bid"),
         F.when(ok, F.col("_ask")).alias("ask"),
         F.when(ok, F.coalesce(F.col("_ts"), F.col("arrival_ms"))).alias("ts_ms"),
-        "arrival_ms", "accepted", "reason", "raw",
-    ).select(*INGEST_COLUMNS, *(["raw"] if keep_raw else []))
+        "arrival_ms", "accepted", "reason", *([F.when(~ok, F.col("raw")).alias("raw")] if keep_raw else []),
+    )
+    return one_per_key(narrow, ["seq"]).select(*INGEST_COLUMNS, *(["raw"] if keep_raw else []))

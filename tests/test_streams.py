@@ -90,10 +90,7 @@ def test_writers(spark, small):
     from quorate.plans import topic
 
     out = tempfile.mkdtemp(prefix="writers-")
-    feeds.write_landing(spark, small, f"{out}/landing")
-    landed = spark.read.parquet(f"{out}/landing/ticks")
-    assert landed.count() == feeds.feed_tick_landing(spark, small).count()
-    quarantine = spark.read.parquet(f"{out}/landing/quarantine")
+    quarantine = feeds.feed_quarantine(spark, small, f"{out}/landing")
     assert quarantine.filter("reason = 'unsubscribed'").count() > 0
     rates.write_rate_cycles(spark, small, f"{out}/rates")
     assert spark.read.parquet(f"{out}/rates/rates").count() == rates.rate_cycles_batch(spark, small).count()
