@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -93,15 +94,47 @@ class RateFilter:
     ``accept`` gets the platform, the instrument and two dicts with ``bid``,
     ``ask``, ``ts_ms`` and ``arrival_ms``, and returns True to accept.  ``scope``
     limits the series it applies to: a boolean Column over the tick, a frame of
-    (platform, rate_name) pairs, or None for every series.
+    (platform, rate_name) pairs, or None for every series.  With ``sees_history`` it also
+    gets the series' retained accepted ticks, newest arrival first.
     """
 
     name: str
-    accept: Callable[[str, str, Quote, Quote], bool]
+    accept: Callable[..., bool]
     scope: Column | DataFrame | None = field(default=None, compare=False)
+    sees_history: bool = False
 
 
-def _with_scope_flags(ticks: DataFrame, custom: Sequence[RateFilter]) -> DataFrame:
+def fold_filters(custom: Sequence[RateFilter]) -> list[tuple[str, Callable, bool]]:
+    """What a fold needs of each filter: name, predicate, and whether it sees history."""
+    return [(f.name, f.accept, f.sees_history) for f in custom]
+
+
+def _quote(values: Sequence) -> Quote:
+    return dict(zip(("bid", "ask", "ts_ms", "arrival_ms"), values, strict=True))
+
+
+def first_rejection(
+    filters: Sequence[tuple[str, Callable, bool]], flags: Sequence[bool], series: tuple[str, str],
+    last: Sequence, quote: Sequence, history: Sequence[Sequence],
+) -> str | None:
+    """Name of the first filter in scope that rejects ``quote``; an error inside a filter counts as a rejection.
+
+    Quotes are (bid, ask, ts_ms, arrival_ms).
+    """
+    for (name, accept, sees_history), in_scope in zip(filters, flags, strict=True):
+        if not in_scope:
+            continue
+        try:
+            more = ([_quote(h) for h in history],) if sees_history else ()
+            if not accept(*series, _quote(last), _quote(quote), *more):
+                return name
+        except Exception:
+            return name
+    return None
+
+
+def with_scope_flags(ticks: DataFrame, custom: Sequence[RateFilter]) -> DataFrame:
+    """``ticks`` with ``_scope_<i>``: whether the filter at place i applies."""
     out = ticks
     for i, flt in enumerate(custom):
         flag = f"_scope_{i}"
@@ -135,6 +168,7 @@ def admission_fold(
     extra_keys: Sequence[str] = (),
     carry: Sequence[str] = (),
     chunk_rows: int = DEFAULTS.chunk_rows,
+    keep: int = DEFAULTS.history,
 ) -> DataFrame:
     """Label ticks that carry a ``max_jump`` column (null = jump filter out of scope).
 
@@ -142,17 +176,18 @@ def admission_fold(
     scenario or threshold being compared); they are passed through to the output,
     as are the ``carry`` columns, which do not split series.  A series is cut at
     idle gaps and into chunks of about ``chunk_rows`` ticks, folded in parallel
-    to an exact fixpoint (:mod:`quorate.operators.fixpoint`).
+    to an exact fixpoint (:mod:`quorate.operators.fixpoint`).  Filters that see history get the
+    last ``keep`` accepted ticks.
     """
     custom = list(custom)
     keys = SERIES_KEYS + list(extra_keys)
     extra = list(extra_keys) + list(carry)
-    prepared = _with_scope_flags(ticks, custom)
+    prepared = with_scope_flags(ticks, custom)
     cols = ["book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump", *extra]
     cols += [f"_scope_{i}" for i in range(len(custom))]
     rows, chunks, multi = gap_chunks(prepared.select(*cols), keys, "arrival_ms", ttl_ms, chunk_rows)
     unit = [*keys, "segment", "chunk"]
-    fold = _make_fold(ttl_ms, [(f.name, f.accept) for f in custom], jump_filter_name, unit, extra)
+    fold = _make_fold(ttl_ms, fold_filters(custom), jump_filter_name, unit, extra, keep)
     types = dict(ticks.dtypes)
     schema = ADMITTED_SCHEMA + "".join(f", {c} {types[c]}" for c in extra)
     schema += ", segment bigint, chunk bigint, kind string, state string"
@@ -160,11 +195,14 @@ def admission_fold(
     return labels.select(*ADMITTED_COLUMNS, *extra)
 
 
-def _dump(bid: float, ask: float, ts, refreshed) -> str:
-    return json.dumps([bid, ask, ts, refreshed])
+def _dump(bid: float, ask: float, ts, refreshed, history: Sequence[tuple]) -> str:
+    return json.dumps([bid, ask, ts, refreshed, list(history)])
 
 
-def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str, unit: list[str], extra: list[str]):
+def _make_fold(
+    ttl_ms: int, custom: list[tuple[str, Callable, bool]], jump_name: str, unit: list[str], extra: list[str], keep: int
+):
+    remembers = any(sees_history for *_, sees_history in custom)
     label_cols = ["seq", "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms"]
     unit_only = [c for c in unit if c not in label_cols and c not in extra]
     columns = [*label_cols, "status", "rejected_by", *extra, *unit_only, "kind", "state"]
@@ -175,6 +213,7 @@ def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str,
         have = False
         last_bid = last_ask = 0.0
         last_ts = refreshed = 0
+        history: deque[tuple] = deque(maxlen=keep)  # newest first; filled only for filters that see it
         states: list[list] = []
 
         def close() -> None:
@@ -183,7 +222,7 @@ def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str,
                 for c, v in zip(unit, key):
                     row[at[c]] = v
                 row[at["kind"]] = STATE_KIND
-                row[at["state"]] = _dump(last_bid, last_ask, last_ts, refreshed) if have else None
+                row[at["state"]] = _dump(last_bid, last_ask, last_ts, refreshed, history) if have else None
                 states.append(row)
 
         for pdf in batches:
@@ -214,14 +253,17 @@ def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str,
                     close()
                     key = k
                     have = False
+                    history.clear()
                 if ords[i] == 0:
                     if seeds[i] is not None:
                         have = True
-                        last_bid, last_ask, last_ts, refreshed = json.loads(seeds[i])
+                        last_bid, last_ask, last_ts, refreshed, kept = json.loads(seeds[i])
+                        history.extend(map(tuple, kept))
                     continue
                 bid, ask, arr = bids[i], asks[i], arrs[i]
                 if not have or arr - refreshed > ttl_ms:
                     status[i] = FIRST
+                    history.clear()
                 else:
                     failed = None
                     mj = jumps[i]
@@ -229,18 +271,10 @@ def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str,
                         if not (jump_ok(bid, last_bid, mj) and jump_ok(ask, last_ask, mj)):
                             failed = jump_name
                     if failed is None and custom:
-                        last_q = {"bid": last_bid, "ask": last_ask, "ts_ms": last_ts, "arrival_ms": refreshed}
-                        cand = {"bid": bid, "ask": ask, "ts_ms": tss[i], "arrival_ms": arr}
-                        for j, (fname, accept) in enumerate(custom):
-                            if not flags[j][i]:
-                                continue
-                            try:
-                                ok = bool(accept(plats[i], names[i], last_q, cand))
-                            except Exception:
-                                ok = False
-                            if not ok:
-                                failed = fname
-                                break
+                        failed = first_rejection(
+                            custom, [f[i] for f in flags], (plats[i], names[i]), (last_bid, last_ask, last_ts, refreshed),
+                            (bid, ask, tss[i], arr), history,
+                        )
                     if failed is not None:
                         status[i] = REJECTED
                         rejected_by[i] = failed
@@ -248,6 +282,8 @@ def _make_fold(ttl_ms: int, custom: list[tuple[str, Callable]], jump_name: str,
                     status[i] = UPDATE
                 have = True
                 last_bid, last_ask, last_ts, refreshed = bid, ask, tss[i], arr
+                if remembers:
+                    history.appendleft((bid, ask, tss[i], arr))
                 if not custom:
                     # Every row up to the next stop passes against the row before it.
                     pos = np.searchsorted(stops, i + 1)

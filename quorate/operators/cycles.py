@@ -9,10 +9,12 @@ every multiple of ``interval_ms``; a tick at a cycle instant goes first.
 * Each series keeps its last ``history`` accepted ticks.  All of them vanish once
   the cycle or tick time minus the last refresh exceeds ``ttl_ms``.
 * A cycle's snapshot holds, per live series, the active retained tick with the
-  largest (ts_ms, arrival_ms, seq).  It fires when every universe instrument
-  has snapshot ticks from ``min_sources`` platforms.  A fired cycle deactivates
+  largest (ts_ms, arrival_ms, seq).  It fires when the anchor and every universe instrument
+  have snapshot ticks from ``min_sources`` platforms.  A fired cycle deactivates
   every retained tick of each snapshot series with the snapshot tick's ts_ms and
   refreshes those series, so a backlog drains newest first.
+* With ``partial`` gating the anchor alone must have enough platforms.  Other instruments that
+  lack some are left out: their quotes stay active for later cycles.
 
 Only the order-dependent bookkeeping runs in the fold; it emits the admission
 labels and the snapshots of fired cycles, and pricing (consensus and cross rates)
@@ -31,20 +33,23 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quorate.operators.admission import FIRST, REJECTED, UPDATE, jump_ok, with_jump_scope
+from quorate.operators.admission import (
+    FIRST, REJECTED, UPDATE, RateFilter, first_rejection, fold_filters, jump_ok, with_jump_scope, with_scope_flags,
+)
 from quorate.operators.fixpoint import STATE_KIND as STATE
 from quorate.operators.fixpoint import fold_to_fixpoint
+from quorate.operators.joins import broadcast_if_small
 from quorate.operators.segments import gap_chunks
 from quorate.settings import DEFAULTS, Settings
 
-LABEL, SNAPSHOT = "label", "snapshot"
+LABEL, SNAPSHOT, BACKLOG = "label", "snapshot", "backlog"
 
 FOLD_SCHEMA = (
     "kind string, book string, seq bigint, platform string, rate_name string, bid double, ask double, "
@@ -67,16 +72,16 @@ def book_gap_ms(settings: Settings, n_platforms: int) -> int:
 
 
 class _Series:
-    __slots__ = ("has_last", "last_bid", "last_ask", "refreshed", "entries", "best")
+    __slots__ = ("has_last", "last", "refreshed", "entries", "best", "inside")
 
-    def __init__(self) -> None:
+    def __init__(self, inside: bool) -> None:
         self.has_last = False
-        self.last_bid = 0.0
-        self.last_ask = 0.0
+        self.last: tuple = (0.0, 0.0, 0, 0)  # bid, ask, ts_ms, arrival_ms
         self.refreshed = 0
         # Newest first: [ts_ms, arrival_ms, seq, bid, ask, active]
         self.entries: list[list] = []
         self.best = None
+        self.inside = inside  # the universe holds the series' instrument
 
     def newest_active(self):
         if self.best is None:
@@ -88,13 +93,14 @@ class _Series:
         return self.best or None
 
 
-def _dump_state(states: dict, pending) -> str:
-    """Canonical text of a book's state: equal states give equal text."""
+def _dump_state(states: dict, pending, now: int) -> str:
+    """Canonical text of a book's state at ``now``, without expired series: equal states give equal text."""
     return json.dumps({
         "pending": pending,
         "series": [
-            [p, n, st.has_last, st.last_bid, st.last_ask, st.refreshed, st.entries]
+            [p, n, st.has_last, st.last, st.refreshed, st.entries, st.inside]
             for (p, n), st in sorted(states.items(), key=lambda kv: repr(kv[0]))
+            if st.refreshed >= now
         ],
     })
 
@@ -102,15 +108,74 @@ def _dump_state(states: dict, pending) -> str:
 def _load_state(text: str):
     doc = json.loads(text)
     states = {}
-    for p, n, has_last, lb, la, refreshed, entries in doc["series"]:
-        st = _Series()
-        st.has_last, st.last_bid, st.last_ask, st.refreshed = has_last, lb, la, refreshed
+    for p, n, has_last, last, refreshed, entries, inside in doc["series"]:
+        st = _Series(inside)
+        st.has_last, st.last, st.refreshed = has_last, tuple(last), refreshed
         st.entries = [list(e) for e in entries]
         states[(p, n)] = st
     return states, doc["pending"]
 
 
-def _make_cycle_fold(settings: Settings, universe: list[str], jump_name: str):
+class _Book:
+    """The series of one book and its calculation cycles."""
+
+    def __init__(self, settings: Settings, n_universe: int, partial: bool, states: dict, pending) -> None:
+        self.settings, self.n_universe, self.partial = settings, n_universe, partial
+        self.states, self.pending = states, pending
+        # Platforms with an active quote by instrument, expired ones included, and whether it is in the universe.
+        self.platforms: dict[str, int] = {}
+        self.inside: dict[str, bool] = {}
+        for (_, name), st in states.items():
+            self.inside[name] = st.inside
+            self.platforms[name] = self.platforms.get(name, 0) + (st.newest_active() is not None)
+
+    def drop(self, s: tuple[str, str]) -> None:
+        """Forget an expired series."""
+        self.platforms[s[1]] -= self.states.pop(s).newest_active() is not None
+
+    def priced(self) -> set[str] | None:
+        """Instruments that a cycle would price, or None if it can't fire."""
+        least, anchor = self.settings.min_sources, self.settings.anchor
+        ready = {n for n, count in self.platforms.items() if count >= least and (self.inside[n] or n == anchor)}
+        short = anchor not in ready or (not self.partial and sum(self.inside[n] for n in ready) < self.n_universe)
+        return None if short else ready
+
+    def run_cycle(self, c: int) -> list[tuple[str, str, list]] | None:
+        """The snapshot that the cycle at ``c`` uses up, or None if it doesn't fire.
+
+        Counts of platforms rule most cycles out; series are looked at, and expired ones dropped, only if
+        the counts allow the cycle to fire.
+        """
+        if self.priced() is None:
+            return None
+        for s in [s for s, st in self.states.items() if c - st.refreshed > self.settings.ttl_ms]:
+            self.drop(s)
+        priced = self.priced()
+        if priced is None:
+            return None
+        used = []
+        for (platform, name), st in self.states.items():
+            top = st.newest_active()
+            if top is None or (self.partial and name not in priced):
+                continue
+            used.append((platform, name, top))
+            for e in st.entries:
+                if e[0] == top[0]:
+                    e[5] = False
+            st.best = None
+            st.refreshed = c
+            self.platforms[name] -= st.newest_active() is None
+        return used
+
+    def left(self) -> tuple[int, int | None, int | None]:
+        """How many retained quotes are still active, and the largest and smallest quote time among them."""
+        times = [e[0] for st in self.states.values() for e in st.entries if e[5]]
+        return len(times), max(times, default=None), min(times, default=None)
+
+
+def _make_cycle_fold(
+    settings: Settings, n_universe: int, filters: Sequence[tuple[str, Callable, bool]] = (), partial: bool = False, backlog: bool = False
+):
     """The fold over sorted chunks of a book.
 
     Each chunk (``book``, ``segment``, ``chunk``) may begin with a seed row
@@ -119,76 +184,63 @@ def _make_cycle_fold(settings: Settings, universe: list[str], jump_name: str):
     drain fully).  Cycles at or after the limit are left pending in the state row
     the chunk ends with.
     """
-    ttl, interval, keep = settings.ttl_ms, settings.interval_ms, settings.history
-    min_sources, anchor = settings.min_sources, settings.anchor
-    needed = list(dict.fromkeys(universe))
+    ttl, interval, keep, jump_name = settings.ttl_ms, settings.interval_ms, settings.history, settings.jump_filter_name
+
+    def rejecting(st: _Series, s: tuple[str, str], quote: tuple, max_jump, flags: tuple) -> str | None:
+        """Name of the first filter that rejects ``quote`` (bid, ask, ts_ms, arrival_ms)."""
+        if max_jump is not None and not (isinstance(max_jump, float) and math.isnan(max_jump)):
+            if not (jump_ok(quote[0], st.last[0], max_jump) and jump_ok(quote[1], st.last[1], max_jump)):
+                return jump_name
+        if filters:
+            history = [(e[3], e[4], e[0], e[1]) for e in st.entries]
+            return first_rejection(filters, flags, s, st.last, quote, history)
+        return None
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key = None
-        states: dict[tuple[str, str], _Series] = {}
-        pending = None
-        book = None
+        state = _Book(settings, n_universe, partial, {}, None)
         limit = None
+        now = 0
         out: list[tuple] = []
 
-        def run_cycle(c: int) -> bool:
-            snap = {}
-            counts: dict[str, int] = {}
-            for s in list(states):
-                st = states[s]
-                if c - st.refreshed > ttl:
-                    del states[s]
-                    continue
-                top = st.newest_active()
-                if top is not None:
-                    snap[s] = top
-                    counts[s[1]] = counts.get(s[1], 0) + 1
-            if counts.get(anchor, 0) < 1 or any(counts.get(u, 0) < min_sources for u in needed):
-                return False
-            for (plat, name), top in snap.items():
-                out.append((SNAPSHOT, book, top[2], plat, name, top[3], top[4], top[0], top[1], None, None, c, None,
-                            key[1], key[2]))
-                st = states[(plat, name)]
-                ts = top[0]
-                for e in st.entries:
-                    if e[0] == ts:
-                        e[5] = False
-                st.best = None
-                st.refreshed = c
-            return True
-
-        def drain_until(limit):
-            nonlocal pending
-            while pending is not None and (limit is None or pending < limit):
-                if run_cycle(pending):
-                    pending += interval
-                else:
-                    pending = None
+        def drain_until(end):
+            while state.pending is not None and (end is None or state.pending < end):
+                c = state.pending
+                used = state.run_cycle(c)
+                if used is None:
+                    state.pending = None
+                    return
+                for platform, name, top in used:
+                    out.append((SNAPSHOT, key[0], top[2], platform, name, top[3], top[4], top[0], top[1], None, None, c, None,
+                                key[1], key[2]))
+                if backlog:
+                    count, newest, oldest = state.left()
+                    out.append((BACKLOG, key[0], count, None, None, None, None, newest, oldest, None, None, c, None, key[1], key[2]))
+                state.pending = c + interval
 
         def close_chunk():
             if key is None:
                 return
             drain_until(limit)
-            out.append((STATE, book, None, None, None, None, None, None, None, None, None, None,
-                        _dump_state(states, pending), key[1], key[2]))
+            out.append((STATE, key[0], None, None, None, None, None, None, None, None, None, None,
+                        _dump_state(state.states, state.pending, max(now, limit or 0) - ttl), key[1], key[2]))
 
         names_ = ["book", "segment", "chunk", "_ord", "_in", "_limit", "platform", "rate_name", "bid", "ask",
-                  "ts_ms", "arrival_ms", "seq", "max_jump"]
+                  "ts_ms", "arrival_ms", "seq", "max_jump", "inside", *(f"_scope_{i}" for i in range(len(filters)))]
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             cols = [pdf[c].tolist() for c in names_]
-            for bk, seg, chk, ordinal, carried, lim, plat, name, bid, ask, ts, arr, seq, mj in zip(*cols):
+            for bk, seg, chk, ordinal, carried, lim, plat, name, bid, ask, ts, arr, seq, mj, inside, *flags in zip(*cols):
                 k = (bk, seg, chk)
                 if k != key:
                     close_chunk()
-                    key, book = k, bk
-                    states = {}
-                    pending = None
-                    limit = None
+                    key = k
+                    state = _Book(settings, n_universe, partial, {}, None)
+                    limit, now = None, 0
                 if ordinal == 0:
                     if carried is not None:
-                        states, pending = _load_state(carried)
+                        state = _Book(settings, n_universe, partial, *_load_state(carried))
                     if lim is not None and not (isinstance(lim, float) and math.isnan(lim)):
                         limit = int(lim)
                     continue
@@ -196,33 +248,33 @@ def _make_cycle_fold(settings: Settings, universe: list[str], jump_name: str):
                 if ts == ts:
                     ts = int(ts)
                 drain_until(arr)
+                now = arr
                 s = (plat, name)
-                st = states.get(s)
+                st = state.states.get(s)
                 if st is not None and arr - st.refreshed > ttl:
+                    state.drop(s)
                     st = None
-                    del states[s]
-                status, rejected_by = None, None
+                status, rejected_by = UPDATE, None
                 if st is None or not st.has_last:
                     if st is None:
-                        st = _Series()
-                        states[s] = st
+                        st = state.states[s] = _Series(bool(inside))
+                        state.inside[name] = st.inside
+                        state.platforms.setdefault(name, 0)
                     status = FIRST
                 else:
-                    ok = True
-                    if mj is not None and not (isinstance(mj, float) and math.isnan(mj)):
-                        ok = jump_ok(bid, st.last_bid, mj) and jump_ok(ask, st.last_ask, mj)
-                    if ok:
-                        status = UPDATE
-                    else:
-                        status, rejected_by = REJECTED, jump_name
+                    rejected_by = rejecting(st, s, (bid, ask, ts, arr), mj, flags)
+                    if rejected_by is not None:
+                        status = REJECTED
                 if status != REJECTED:
+                    had = st.newest_active() is not None
                     st.has_last = True
-                    st.last_bid, st.last_ask, st.refreshed = bid, ask, arr
+                    st.last, st.refreshed = (bid, ask, ts, arr), arr
                     st.entries.insert(0, [ts, arr, seq, bid, ask, True])
                     del st.entries[keep:]
                     st.best = None
-                    if pending is None:
-                        pending = -(-arr // interval) * interval
+                    state.platforms[name] += not had
+                    if state.pending is None:
+                        state.pending = -(-arr // interval) * interval
                 out.append((LABEL, bk, seq, plat, name, bid, ask, ts, arr, status, rejected_by, None, None, seg, chk))
             if out:
                 yield pd.DataFrame.from_records(out, columns=_FOLD_COLUMNS)
@@ -240,25 +292,38 @@ _FOLD_COLUMNS = [
 ]
 
 
+def _prepared(ticks: DataFrame, scope: DataFrame, universe: DataFrame, settings: Settings, custom: Sequence[RateFilter]) -> DataFrame:
+    """Ticks with what the fold needs to know of each: its filters, and whether the universe holds its instrument."""
+    inside = broadcast_if_small(universe.select("rate_name", F.lit(True).alias("inside")))
+    scoped = with_scope_flags(with_jump_scope(ticks, scope, settings.jump_filter_name), custom).join(inside, "rate_name", "left")
+    return scoped.select(
+        "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump",
+        F.coalesce("inside", F.lit(False)).alias("inside"), *(f"_scope_{i}" for i in range(len(custom))),
+    )
+
+
 def cycle_fold(
     ticks: DataFrame,
     scope: DataFrame,
-    universe: Sequence[str],
+    universe: DataFrame,
     n_platforms: int,
     settings: Settings = DEFAULTS,
+    custom: Sequence[RateFilter] = (),
+    partial: bool = False,
+    backlog: bool = False,
 ) -> DataFrame:
     """Run the exact fold; returns admission labels and fired snapshots in one frame (``kind``).
 
+    ``universe`` has a row for each instrument (``rate_name``).  ``custom`` filters run after the configured
+    ones.  With ``backlog`` each fired cycle adds a row with the quotes that it left active.
+
     Books are cut where all state has expired and then into chunks of about
     ``settings.chunk_rows`` ticks, which run in parallel to an exact fixpoint.
     """
-    universe = list(universe)
-    scoped = with_jump_scope(ticks, scope, settings.jump_filter_name).select(
-        "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump"
-    )
+    scoped = _prepared(ticks, scope, universe, settings, custom)
     gap = book_gap_ms(settings, n_platforms)
     rows, chunks, multi = gap_chunks(scoped, ["book"], "arrival_ms", gap, settings.chunk_rows)
-    fold = _make_cycle_fold(settings, universe, settings.jump_filter_name)
+    fold = _make_cycle_fold(settings, universe.count(), fold_filters(custom), partial, backlog)
     return fold_to_fixpoint(rows, chunks, FOLD_UNIT, ["arrival_ms", "seq"], fold, FOLD_SCHEMA, multi)
 
 
@@ -267,9 +332,10 @@ def resume_cycle_fold(
     carried: DataFrame,
     limits: DataFrame,
     scope: DataFrame,
-    universe: Sequence[str],
+    universe: DataFrame,
     n_platforms: int,
     settings: Settings = DEFAULTS,
+    custom: Sequence[RateFilter] = (),
 ) -> DataFrame:
     """One incremental step of the fold for a stream.
 
@@ -282,10 +348,7 @@ def resume_cycle_fold(
     snapshots of final fired cycles and the state rows of every chunk
     (:func:`fold_states` keeps each book's last).
     """
-    universe = list(universe)
-    scoped = with_jump_scope(ticks, scope, settings.jump_filter_name).select(
-        "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump"
-    )
+    scoped = _prepared(ticks, scope, universe, settings, custom)
     gap = book_gap_ms(settings, n_platforms)
     rows, chunks, multi = gap_chunks(scoped, ["book"], "arrival_ms", gap, settings.chunk_rows)
     state = carried.select("book", F.col("state").alias("_carried"))
@@ -309,18 +372,19 @@ def resume_cycle_fold(
             "_limit", F.col("_carried").alias("_init"),
         )
     )
-    fold = _make_cycle_fold(settings, universe, settings.jump_filter_name)
+    fold = _make_cycle_fold(settings, universe.count(), fold_filters(custom))
     return fold_to_fixpoint(
         rows, ticked.unionByName(idle), FOLD_UNIT, ["arrival_ms", "seq"], fold, FOLD_SCHEMA, multi, keep_states=True
     )
 
 
 def fold_states(folded: DataFrame) -> DataFrame:
-    """Each book's state after its last chunk."""
+    """Each book's state after its last chunk; books whose series have all expired have none."""
     return (
         folded.filter(F.col("kind") == STATE)
         .groupBy("book")
         .agg(F.max_by("state", F.struct("segment", "chunk")).alias("state"))
+        .filter(F.col("state") != _dump_state({}, None, 0))
     )
 
 
@@ -334,3 +398,10 @@ def fold_snapshots(folded: DataFrame) -> DataFrame:
     return folded.filter(F.col("kind") == SNAPSHOT).select(
         "book", "cycle_ms", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq"
     )
+
+
+def fold_backlog(folded: DataFrame) -> DataFrame:
+    """Quotes left active after each fired cycle, with their newest and oldest quote time."""
+    return folded.filter(F.col("kind") == BACKLOG).select(
+        "book", "cycle_ms", F.col("seq").alias("n_active"), F.col("ts_ms").alias("newest_ts_ms"), F.col("arrival_ms").alias("oldest_ts_ms")
+    )

@@ -125,6 +125,25 @@ def cross_rates(
     return priced.select(*unit, try_suffix_rename(F.col("rate_name")).alias("rate_name"), "bid", "ask")
 
 
+def price_sources(snapshot: DataFrame, unit: Sequence[str], universe: DataFrame, anchor: str = DEFAULTS.anchor) -> DataFrame:
+    """The snapshot ticks behind each rate that :func:`cross_rates` makes of a fired snapshot.
+
+    A rate comes from the ticks of its own instrument and, unless that is the anchor, from the
+    anchor's ticks too.  ``snapshot`` rows also carry ``seq`` and ``ts_ms``.
+    """
+    unit = list(unit)
+    names = broadcast_if_small(universe.select("rate_name"))
+    priced = snapshot.join(names, "rate_name", "left_semi")
+    # A snapshot prices few instruments, so their names fit beside each of the anchor's ticks.
+    others = priced.filter(F.col("rate_name") != anchor).groupBy(*unit).agg(F.collect_set("rate_name").alias("_priced"))
+    of_anchor = snapshot.filter(F.col("rate_name") == anchor).join(others, unit).withColumn("_priced", F.explode("_priced"))
+    rows = priced.withColumn("_priced", F.col("rate_name")).unionByName(of_anchor)
+    return rows.select(
+        *unit, try_suffix_rename(F.col("_priced")).alias("rate_name"), "seq", F.col("rate_name").alias("source_name"),
+        "platform", "bid", "ask", "ts_ms",
+    )
+
+
 def price_snapshots(
     snapshot: DataFrame,
     units: DataFrame,

@@ -35,23 +35,15 @@ def cycle_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     return windows.cycle_outcome_summary(snaps, subscribed_universe(spark, folder))
 
 
-def universe_names(universe: DataFrame) -> list[str]:
-    """The configured universe in calculation order (a short configuration list)."""
-    return [r["rate_name"] for r in universe.orderBy("position").collect()]
+def rate_cycle_fold(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, **options) -> DataFrame:
+    """The exact fold over the landed ticks: admission labels and fired snapshots.
 
-
-def rate_cycle_fold(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The exact fold over the landed ticks: admission labels and fired snapshots."""
-    subs = read_table(spark, folder, "subscriptions")
-    universe = subscribed_universe(spark, folder)
-
-    def build() -> DataFrame:
-        return cycles.cycle_fold(
-            feed_tick_landing(spark, folder), filter_scope(spark, folder), universe_names(universe),
-            subs.count(), settings,
-        )
-
-    return cut_lineage(build())
+    ``options`` are those of :func:`quorate.operators.cycles.cycle_fold`.
+    """
+    return cut_lineage(cycles.cycle_fold(
+        feed_tick_landing(spark, folder), filter_scope(spark, folder), subscribed_universe(spark, folder),
+        read_table(spark, folder, "subscriptions").count(), settings, **options,
+    ))
 
 
 def rates_from_fold(folded: DataFrame, universe: DataFrame, anchor: str = DEFAULTS.anchor) -> DataFrame:
@@ -76,6 +68,38 @@ def rate_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     return minute_bars(rate_cycles_batch(spark, folder))
 
 
+def partial_rate_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact cycles that skip instruments short of platforms instead of waiting for them."""
+    return rates_from_fold(rate_cycle_fold(spark, folder, partial=True), subscribed_universe(spark, folder))
+
+
+def consumption_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Active quotes left in each book after each fired cycle: a backlog drains newest first."""
+    return cycles.fold_backlog(rate_cycle_fold(spark, folder, backlog=True))
+
+
+def rate_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The platform quotes behind every rate of the exact cycles."""
+    snapshots = cycles.fold_snapshots(rate_cycle_fold(spark, folder))
+    return pricing.price_sources(snapshots, CYCLE_UNIT, subscribed_universe(spark, folder))
+
+
+def steady_bid(_platform: str, _rate_name: str, _last: dict, candidate: dict, history: list[dict]) -> bool:
+    """Accept a bid within 5 % of the mean bid of the series' history."""
+    mean = sum(h["bid"] for h in history) / len(history)
+    return abs(candidate["bid"] - mean) <= 0.05 * mean
+
+
+def filter_backtest(
+    spark: SparkSession, folder: str, candidate: adm.RateFilter = adm.RateFilter("steadyBid", steady_bid, sees_history=True)
+) -> DataFrame:
+    """Rates of the exact cycles as configured, beside those with one more filter on every series."""
+    universe = subscribed_universe(spark, folder)
+    keys = ["book", "cycle_ms", "rate_name"]
+    as_is = rates_from_fold(rate_cycle_fold(spark, folder), universe)
+    filtered = rates_from_fold(rate_cycle_fold(spark, folder, custom=[candidate]), universe)
+    new = filtered.withColumnsRenamed({"bid": "new_bid", "ask": "new_ask"})
+    return as_is.join(new, keys, "full").select(*keys, "bid", "ask", "new_bid", "new_ask")
 
 
 def rate_cycles_admission(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,8 +111,8 @@ def rate_cycles_admission(spark: SparkSession, folder: str) -> DataFrame:
     return cycles.fold_labels(rate_cycle_fold(spark, folder))
 
 
-def write_rate_cycles(spark: SparkSession, folder: str, out_root: str) -> None:
-    """Write the exact job's rates and, as a side table, its admission labels."""
-    folded = rate_cycle_fold(spark, folder)
+def write_rate_cycles(spark: SparkSession, folder: str, out_root: str, **options) -> None:
+    """Write the exact job's rates and, as a side table, its admission labels; ``options`` as for the fold."""
+    folded = rate_cycle_fold(spark, folder, **options)
     rates_from_fold(folded, subscribed_universe(spark, folder)).write.mode("overwrite").parquet(f"{out_root}/rates")
     cycles.fold_labels(folded).write.mode("overwrite").parquet(f"{out_root}/admitted")

@@ -8,6 +8,8 @@ output.  All state and output folders live under the session's checkpoint folder
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,7 +18,7 @@ from quorate.operators import admission as adm
 from quorate.operators import cycles, pricing, windows
 from quorate.plans.admission import tick_admission
 from quorate.plans.feeds import feed_tick_landing, filter_scope, subscribed_universe
-from quorate.plans.rates import CYCLE_UNIT, universe_names
+from quorate.plans.rates import CYCLE_UNIT
 from quorate.schemas import ADMITTED_COLUMNS, SERIES_KEYS, TICK_COLUMNS
 from quorate.session import read_table, scratch_path
 from quorate.settings import DEFAULTS
@@ -134,12 +136,12 @@ def windowed_rates_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exact cycles
 
-def cycles_step(scope: DataFrame, universe: DataFrame, names: list[str], n_platforms: int):
+def cycles_step(scope: DataFrame, universe: DataFrame, n_platforms: int, custom: Sequence[adm.RateFilter] = ()):
     """The exact cycle fold resumed per book; only cycles below the watermark are final."""
 
     def step(released: DataFrame, limits: DataFrame, carried: DataFrame):
         # Three outputs read the fold; keep it for the batch (lost blocks are recomputed).
-        folded = cycles.resume_cycle_fold(released, carried, limits, scope, names, n_platforms).cache()
+        folded = cycles.resume_cycle_fold(released, carried, limits, scope, universe, n_platforms, custom=custom).cache()
         snaps = cycles.fold_snapshots(folded)
         rates = pricing.cross_rates(pricing.consensus(snaps, CYCLE_UNIT), CYCLE_UNIT, universe).select(
             "book", "cycle_ms", "rate_name", "bid", "ask"
@@ -149,12 +151,12 @@ def cycles_step(scope: DataFrame, universe: DataFrame, names: list[str], n_platf
     return step
 
 
-def rate_cycles_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact consolidated rates of the tick stream, each cycle emitted once it is final."""
+def rate_cycles_stream(spark: SparkSession, folder: str, custom: Sequence[adm.RateFilter] = ()) -> DataFrame:
+    """Exact consolidated rates of the tick stream, each cycle emitted once it is final; ``custom`` filters also apply."""
     root, source, ticks = _land_ticks(spark, folder, "rate-cycles-stream")
     universe = subscribed_universe(spark, folder)
     n_platforms = read_table(spark, folder, "subscriptions").count()
-    step = cycles_step(filter_scope(spark, folder), universe, universe_names(universe), n_platforms)
+    step = cycles_step(filter_scope(spark, folder), universe, n_platforms, custom)
     release = OrderedTickRelease(spark, root, DEFAULTS.lateness_ms, step, "book string, state string")
     _run_in_ranges(release, spark, ticks, source)
     return release.output("rates", RATES_SCHEMA)

@@ -42,8 +42,12 @@ def admission_model(ticks, max_jump_of, ttl=10_000):
     return out
 
 
-def cycles_model(ticks, universe, max_jump_of, ttl=10_000, keep=10, interval=100, anchor="USDTRY", quorum=2):
-    """Exact cycles, evaluating every cycle instant.  Returns {(book, cycle_ms): {platform/name: (bid, ask)}}."""
+def cycles_model(ticks, universe, max_jump_of, ttl=10_000, keep=10, interval=100, anchor="USDTRY", quorum=2,
+                 partial=False, accept=None, left=None):
+    """Exact cycles, evaluating every cycle instant.  Returns {(book, cycle_ms): {platform/name: (bid, ask)}}.
+
+    ``left`` gets, by book and fired cycle, the number of active quotes left and their newest and oldest time.
+    """
     by_book = defaultdict(list)
     for t in ticks:
         by_book[t["book"]].append(t)
@@ -72,14 +76,19 @@ def cycles_model(ticks, universe, max_jump_of, ttl=10_000, keep=10, interval=100
             counts = defaultdict(int)
             for (_, name) in snap:
                 counts[name] += 1
-            if counts[anchor] < 1 or any(counts[u] < quorum for u in universe):
+            if counts[anchor] < quorum or (not partial and any(counts[u] < quorum for u in universe)):
                 return
+            if partial:
+                snap = {s: e for s, e in snap.items() if counts[s[1]] >= quorum and s[1] in {anchor, *universe}}
             fired[(book, c)] = {s: (e["bid"], e["ask"]) for s, e in snap.items()}
             for s, e in snap.items():
                 for h in series[s]["hist"]:
                     if h["ts_ms"] == e["ts_ms"]:
                         h["active"] = False
                 series[s]["refreshed"] = c
+            if left is not None:
+                times = [h["ts_ms"] for st in series.values() for h in st["hist"] if h["active"]]
+                left[(book, c)] = (len(times), max(times, default=None), min(times, default=None))
 
         start = (rows[0]["arrival_ms"] // interval) * interval
         end = rows[-1]["arrival_ms"] + ttl + interval * (keep * 8 + 4)
@@ -97,7 +106,8 @@ def cycles_model(ticks, universe, max_jump_of, ttl=10_000, keep=10, interval=100
                 else:
                     mj = max_jump_of(*s)
                     if mj is not None and not (_ratio_ok(r["bid"], st["last"]["bid"], mj)
-                                               and _ratio_ok(r["ask"], st["last"]["ask"], mj)):
+                                               and _ratio_ok(r["ask"], st["last"]["ask"], mj)) or (
+                            accept and not accept(*s, st["last"], r, st["hist"])):
                         labels[r["seq"]] = "REJECTED"
                         continue
                     labels[r["seq"]] = "UPDATE"

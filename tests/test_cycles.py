@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from quorate.operators import cycles, pricing
+from quorate.operators.admission import RateFilter
 from quorate.plans.rates import rates_from_fold
 from quorate.settings import DEFAULTS
 from tests.models import cross_rates_model, cycles_model
@@ -29,7 +32,7 @@ def _universe(spark, names):
 
 def _run(spark, rows, universe=("USDTRY",), scope_pairs=(("A", "USDTRY"), ("B", "USDTRY"))):
     ticks = spark.createDataFrame(rows, TICK_SCHEMA)
-    folded = cycles.cycle_fold(ticks, _scope(spark, scope_pairs), list(universe), 2)
+    folded = cycles.cycle_fold(ticks, _scope(spark, scope_pairs), _universe(spark, universe), 2)
     rates = rates_from_fold(folded, _universe(spark, universe))
     return folded, rates
 
@@ -122,7 +125,7 @@ def test_cycles_match_every_instant_model(spark, rows):
         [tuple(t[c] for c in ["book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq"])
          for t in ticks], TICK_SCHEMA,
     )
-    folded = cycles.cycle_fold(df, _scope(spark, list(jump_of)), universe, 3, DEFAULTS)
+    folded = cycles.cycle_fold(df, _scope(spark, list(jump_of)), _universe(spark, universe), 3, DEFAULTS)
     got_labels = {r.seq: r.status for r in cycles.fold_labels(folded).collect()}
     rates = rates_from_fold(folded, _universe(spark, universe)).collect()
     fired, labels = cycles_model(ticks, universe, lambda p, n: jump_of.get((p, n)))
@@ -137,6 +140,11 @@ def test_cycles_match_every_instant_model(spark, rows):
         assert got[k] == pytest.approx(want[k], rel=1e-12)
 
 
+def few_equal(_platform, _rate_name, _last, candidate, history):
+    """Accept unless the history holds the candidate's bid twice."""
+    return sum(h["bid"] == candidate["bid"] for h in history) < 2
+
+
 dense_ticks = st.lists(
     st.tuples(
         st.sampled_from(["A", "C", "D"]), st.sampled_from(["USDTRY", "EURUSD"]),
@@ -147,8 +155,9 @@ dense_ticks = st.lists(
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(dense_ticks, st.sampled_from([1, 4]))
-def test_chunked_cycles_match_every_instant_model(spark, rows, chunk_rows):
+@given(dense_ticks, st.sampled_from([1, 4, 100]), st.booleans(), st.booleans())
+def test_chunked_cycles_match_every_instant_model(spark, rows, chunk_rows, partial, filtered):
+    options = {"partial": partial, "backlog": True, "custom": [RateFilter("fewEqual", few_equal, sees_history=True)] if filtered else []}
     ticks = [
         dict(book="HOT", platform=p, rate_name=n, bid=bid, ask=bid + 0.5, ts_ms=max(arr - lag, 0), arrival_ms=arr,
              seq=i)
@@ -161,21 +170,34 @@ def test_chunked_cycles_match_every_instant_model(spark, rows, chunk_rows):
          for t in ticks], TICK_SCHEMA,
     )
     chunked = replace(DEFAULTS, chunk_rows=chunk_rows)
-    folded = cycles.cycle_fold(df, _scope(spark, list(jump_of)), universe, 3, chunked)
+    folded = cycles.cycle_fold(df, _scope(spark, list(jump_of)), _universe(spark, universe), 3, chunked, **options)
     got_labels = {r.seq: r.status for r in cycles.fold_labels(folded).collect()}
     got_snaps = sorted((r.cycle_ms, r.platform, r.rate_name, r.seq) for r in cycles.fold_snapshots(folded).collect())
-    fired, labels = cycles_model(ticks, universe, lambda p, n: jump_of.get((p, n)))
+    left = {}
+    fired, labels = cycles_model(ticks, universe, lambda p, n: jump_of.get((p, n)), partial=partial,
+                                 accept=few_equal if filtered else None, left=left)
     assert got_labels == labels
-    assert sorted({c for (_, c) in fired}) == sorted({c for c, *_ in got_snaps})
+    assert sorted((c, *s) for (_, c), snap in fired.items() for s in snap) == [x[:3] for x in got_snaps]
+    assert {(r.book, r.cycle_ms): tuple(r)[2:] for r in cycles.fold_backlog(folded).collect()} == left
+
+    rates = {(r.cycle_ms, r.rate_name): r for r in rates_from_fold(folded, _universe(spark, universe)).collect()}
+    sources = pricing.price_sources(cycles.fold_snapshots(folded), ["book", "cycle_ms"], _universe(spark, universe)).collect()
+    assert {(r.cycle_ms, r.rate_name) for r in sources} == rates.keys()
+    assert len({(r.seq, r.cycle_ms) for r in sources}) == len({r.seq for r in sources})
+    for (cycle, name), rate in rates.items():
+        parts = defaultdict(list)
+        for r in sources:
+            if (r.cycle_ms, r.rate_name) == (cycle, name):
+                parts[r.source_name].append(r.bid)
+        assert rate.bid == pytest.approx(math.prod(sum(p) / len(p) for p in parts.values()))
 
 
 def test_chunked_cycles_equal_whole_book_cycles(spark, medium):
     from quorate.plans.feeds import feed_tick_landing, filter_scope, subscribed_universe
-    from quorate.plans.rates import universe_names
 
     ticks = feed_tick_landing(spark, medium)
     scope = filter_scope(spark, medium)
-    names = universe_names(subscribed_universe(spark, medium))
+    names = subscribed_universe(spark, medium)
     whole = cycles.cycle_fold(ticks, scope, names, 4, DEFAULTS).drop("segment", "chunk")
     chunked = cycles.cycle_fold(ticks, scope, names, 4, replace(DEFAULTS, chunk_rows=300)).drop("segment", "chunk")
     assert whole.count() == chunked.count()
@@ -195,7 +217,7 @@ def test_chunked_stream_steps_equal_batch_fold(spark, seed):
         rows.append((book, rnd.choice(["A", "C", "D"]), rnd.choice(["USDTRY", "EURUSD"]), bid, bid + 0.5,
                      max(arr - rnd.randrange(0, 400), 0), arr, i))
     ticks = spark.createDataFrame(rows, TICK_SCHEMA)
-    universe = ["USDTRY", "EURUSD"]
+    universe = _universe(spark, ["USDTRY", "EURUSD"])
     scope = _scope(spark, [("A", "USDTRY"), ("C", "USDTRY"), ("A", "EURUSD")])
     small = replace(DEFAULTS, chunk_rows=2)
     watermark = 25_000

@@ -36,8 +36,7 @@ def test_cycle_stream_equals_batch(spark, small):
 
     got = streams.rate_cycles_stream(spark, small)
     universe = feeds.subscribed_universe(spark, small)
-    folded = cycles.cycle_fold(_non_late(spark, small), feeds.filter_scope(spark, small),
-                               rates.universe_names(universe), 5)
+    folded = cycles.cycle_fold(_non_late(spark, small), feeds.filter_scope(spark, small), universe, 5)
     want = rates.rates_from_fold(folded, universe)
     assert _same(got.select(*want.columns), want)
 
