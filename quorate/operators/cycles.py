@@ -49,11 +49,11 @@ from quorate.operators.joins import broadcast_if_small
 from quorate.operators.segments import gap_chunks
 from quorate.settings import DEFAULTS, Settings
 
-LABEL, SNAPSHOT, BACKLOG = "label", "snapshot", "backlog"
+LABEL, SNAPSHOT, BACKLOG, WAIT, LIFE = "label", "snapshot", "backlog", "wait", "life"
 
 FOLD_SCHEMA = (
     "kind string, book string, seq bigint, platform string, rate_name string, bid double, ask double, "
-    "ts_ms bigint, arrival_ms bigint, status string, rejected_by string, cycle_ms bigint, state string, "
+    "ts_ms bigint, arrival_ms bigint, status string, rejected_by string, cycle_ms bigint, until_ms bigint, state string, "
     "segment bigint, chunk bigint"
 )
 FOLD_UNIT = ["book", "segment", "chunk"]
@@ -78,7 +78,7 @@ class _Series:
         self.has_last = False
         self.last: tuple = (0.0, 0.0, 0, 0)  # bid, ask, ts_ms, arrival_ms
         self.refreshed = 0
-        # Newest first: [ts_ms, arrival_ms, seq, bid, ask, active]
+        # Newest first: [ts_ms, arrival_ms, seq, bid, ask, cycle that consumed it or None]
         self.entries: list[list] = []
         self.best = None
         self.inside = inside  # the universe holds the series' instrument
@@ -87,20 +87,20 @@ class _Series:
         if self.best is None:
             top = None
             for e in self.entries:
-                if e[5] and (top is None or (e[0], e[1], e[2]) > (top[0], top[1], top[2])):
+                if e[5] is None and (top is None or (e[0], e[1], e[2]) > (top[0], top[1], top[2])):
                     top = e
             self.best = top if top is not None else False
         return self.best or None
 
 
-def _dump_state(states: dict, pending, now: int) -> str:
-    """Canonical text of a book's state at ``now``, without expired series: equal states give equal text."""
+def _dump_state(states: dict, pending, unseen) -> str:
+    """Canonical text of a book's state: equal states give equal text."""
     return json.dumps({
         "pending": pending,
+        "unseen": unseen,
         "series": [
             [p, n, st.has_last, st.last, st.refreshed, st.entries, st.inside]
             for (p, n), st in sorted(states.items(), key=lambda kv: repr(kv[0]))
-            if st.refreshed >= now
         ],
     })
 
@@ -113,25 +113,35 @@ def _load_state(text: str):
         st.has_last, st.last, st.refreshed = has_last, tuple(last), refreshed
         st.entries = [list(e) for e in entries]
         states[(p, n)] = st
-    return states, doc["pending"]
+    return states, doc["pending"], doc["unseen"]
 
 
 class _Book:
     """The series of one book and its calculation cycles."""
 
-    def __init__(self, settings: Settings, n_universe: int, partial: bool, states: dict, pending) -> None:
+    def __init__(self, settings: Settings, n_universe: int, partial: bool, state: str | None = None) -> None:
         self.settings, self.n_universe, self.partial = settings, n_universe, partial
-        self.states, self.pending = states, pending
+        # The next cycle that may fire, and the first one not known to have fired or not.
+        self.states, self.pending, self.unseen = _load_state(state) if state else ({}, None, None)
         # Platforms with an active quote by instrument, expired ones included, and whether it is in the universe.
         self.platforms: dict[str, int] = {}
         self.inside: dict[str, bool] = {}
-        for (_, name), st in states.items():
+        for (_, name), st in self.states.items():
             self.inside[name] = st.inside
             self.platforms[name] = self.platforms.get(name, 0) + (st.newest_active() is not None)
+        # Quotes that are no longer retained, each with its series and the first instant without it.
+        self.gone: list[tuple[tuple[str, str], list, int]] = []
 
     def drop(self, s: tuple[str, str]) -> None:
         """Forget an expired series."""
-        self.platforms[s[1]] -= self.states.pop(s).newest_active() is not None
+        st = self.states.pop(s)
+        self.platforms[s[1]] -= st.newest_active() is not None
+        self.gone += [(s, e, st.refreshed + self.settings.ttl_ms + 1) for e in st.entries]
+
+    def drop_expired(self, now: float) -> None:
+        """Forget every series that has expired at ``now``."""
+        for s in [s for s, st in self.states.items() if now - st.refreshed > self.settings.ttl_ms]:
+            self.drop(s)
 
     def priced(self) -> set[str] | None:
         """Instruments that a cycle would price, or None if it can't fire."""
@@ -148,8 +158,7 @@ class _Book:
         """
         if self.priced() is None:
             return None
-        for s in [s for s, st in self.states.items() if c - st.refreshed > self.settings.ttl_ms]:
-            self.drop(s)
+        self.drop_expired(c)
         priced = self.priced()
         if priced is None:
             return None
@@ -160,21 +169,36 @@ class _Book:
                 continue
             used.append((platform, name, top))
             for e in st.entries:
-                if e[0] == top[0]:
-                    e[5] = False
+                if e[0] == top[0] and e[5] is None:
+                    e[5] = c
             st.best = None
             st.refreshed = c
             self.platforms[name] -= st.newest_active() is None
         return used
 
+    def waits(self, end: float) -> tuple[int, int] | None:
+        """First and last cycle before ``end`` that had an anchor quote but didn't fire, since the last call."""
+        first, interval = self.unseen, self.settings.interval_ms
+        if first is None or first >= end:
+            return None
+        until = max(
+            (st.refreshed + self.settings.ttl_ms for (_, name), st in self.states.items()
+             if name == self.settings.anchor and st.newest_active() is not None),
+            default=-1,
+        )
+        last = min(until // interval * interval, math.inf if end == math.inf else -(-end // interval) * interval - interval)
+        self.unseen = None if end == math.inf else -(-end // interval) * interval
+        return (first, int(last)) if last >= first else None
+
     def left(self) -> tuple[int, int | None, int | None]:
         """How many retained quotes are still active, and the largest and smallest quote time among them."""
-        times = [e[0] for st in self.states.values() for e in st.entries if e[5]]
+        times = [e[0] for st in self.states.values() for e in st.entries if e[5] is None]
         return len(times), max(times, default=None), min(times, default=None)
 
 
 def _make_cycle_fold(
-    settings: Settings, n_universe: int, filters: Sequence[tuple[str, Callable, bool]] = (), partial: bool = False, backlog: bool = False
+    settings: Settings, n_universe: int, filters: Sequence[tuple[str, Callable, bool]] = (), partial: bool = False, backlog: bool = False,
+    waits: bool = False, lives: bool = False,
 ):
     """The fold over sorted chunks of a book.
 
@@ -198,7 +222,7 @@ def _make_cycle_fold(
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key = None
-        state = _Book(settings, n_universe, partial, {}, None)
+        state = _Book(settings, n_universe, partial)
         limit = None
         now = 0
         out: list[tuple] = []
@@ -211,19 +235,34 @@ def _make_cycle_fold(
                     state.pending = None
                     return
                 for platform, name, top in used:
-                    out.append((SNAPSHOT, key[0], top[2], platform, name, top[3], top[4], top[0], top[1], None, None, c, None,
+                    out.append((SNAPSHOT, key[0], top[2], platform, name, top[3], top[4], top[0], top[1], None, None, c, None, None,
                                 key[1], key[2]))
                 if backlog:
                     count, newest, oldest = state.left()
-                    out.append((BACKLOG, key[0], count, None, None, None, None, newest, oldest, None, None, c, None, key[1], key[2]))
+                    out.append((BACKLOG, key[0], count, None, None, None, None, newest, oldest, None, None, c, None, None, key[1], key[2]))
                 state.pending = c + interval
+                if waits:
+                    state.unseen = c + interval
+
+        def wait_until(end):
+            span = state.waits(end) if waits else None
+            if span is not None:
+                out.append((WAIT, key[0], *[None] * 9, *span, None, key[1], key[2]))
+
+        def bury():
+            if lives:
+                out.extend((LIFE, key[0], e[2], *s, e[3], e[4], e[0], e[1], None, None, e[5], until, None, key[1], key[2])
+                           for s, e, until in state.gone)
+            state.gone.clear()
 
         def close_chunk():
             if key is None:
                 return
             drain_until(limit)
-            out.append((STATE, key[0], None, None, None, None, None, None, None, None, None, None,
-                        _dump_state(state.states, state.pending, max(now, limit or 0) - ttl), key[1], key[2]))
+            wait_until(math.inf if limit is None else limit)
+            state.drop_expired(math.inf if limit is None else max(now, limit))
+            bury()
+            out.append((STATE, key[0], *[None] * 11, _dump_state(state.states, state.pending, state.unseen), key[1], key[2]))
 
         names_ = ["book", "segment", "chunk", "_ord", "_in", "_limit", "platform", "rate_name", "bid", "ask",
                   "ts_ms", "arrival_ms", "seq", "max_jump", "inside", *(f"_scope_{i}" for i in range(len(filters)))]
@@ -236,11 +275,11 @@ def _make_cycle_fold(
                 if k != key:
                     close_chunk()
                     key = k
-                    state = _Book(settings, n_universe, partial, {}, None)
+                    state = _Book(settings, n_universe, partial)
                     limit, now = None, 0
                 if ordinal == 0:
                     if carried is not None:
-                        state = _Book(settings, n_universe, partial, *_load_state(carried))
+                        state = _Book(settings, n_universe, partial, carried)
                     if lim is not None and not (isinstance(lim, float) and math.isnan(lim)):
                         limit = int(lim)
                     continue
@@ -248,6 +287,7 @@ def _make_cycle_fold(
                 if ts == ts:
                     ts = int(ts)
                 drain_until(arr)
+                wait_until(arr)
                 now = arr
                 s = (plat, name)
                 st = state.states.get(s)
@@ -269,13 +309,18 @@ def _make_cycle_fold(
                     had = st.newest_active() is not None
                     st.has_last = True
                     st.last, st.refreshed = (bid, ask, ts, arr), arr
-                    st.entries.insert(0, [ts, arr, seq, bid, ask, True])
+                    st.entries.insert(0, [ts, arr, seq, bid, ask, None])
+                    state.gone += [(s, e, arr) for e in st.entries[keep:]]
                     del st.entries[keep:]
                     st.best = None
                     state.platforms[name] += not had
                     if state.pending is None:
                         state.pending = -(-arr // interval) * interval
-                out.append((LABEL, bk, seq, plat, name, bid, ask, ts, arr, status, rejected_by, None, None, seg, chk))
+                    if waits and state.unseen is None:
+                        state.unseen = -(-arr // interval) * interval
+                out.append((LABEL, bk, seq, plat, name, bid, ask, ts, arr, status, rejected_by, None, None, None, seg, chk))
+            if key is not None:
+                bury()
             if out:
                 yield pd.DataFrame.from_records(out, columns=_FOLD_COLUMNS)
                 out.clear()
@@ -288,7 +333,7 @@ def _make_cycle_fold(
 
 _FOLD_COLUMNS = [
     "kind", "book", "seq", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "status", "rejected_by",
-    "cycle_ms", "state", "segment", "chunk",
+    "cycle_ms", "until_ms", "state", "segment", "chunk",
 ]
 
 
@@ -311,11 +356,15 @@ def cycle_fold(
     custom: Sequence[RateFilter] = (),
     partial: bool = False,
     backlog: bool = False,
+    waits: bool = False,
+    lives: bool = False,
 ) -> DataFrame:
     """Run the exact fold; returns admission labels and fired snapshots in one frame (``kind``).
 
     ``universe`` has a row for each instrument (``rate_name``).  ``custom`` filters run after the configured
-    ones.  With ``backlog`` each fired cycle adds a row with the quotes that it left active.
+    ones.  With ``backlog`` each fired cycle adds a row with the quotes that it left active, and with
+    ``waits`` there are spans of cycles that had an anchor quote but didn't fire.  With ``lives`` each
+    accepted tick adds a row that tells how long it was retained and when it was consumed.
 
     Books are cut where all state has expired and then into chunks of about
     ``settings.chunk_rows`` ticks, which run in parallel to an exact fixpoint.
@@ -323,7 +372,7 @@ def cycle_fold(
     scoped = _prepared(ticks, scope, universe, settings, custom)
     gap = book_gap_ms(settings, n_platforms)
     rows, chunks, multi = gap_chunks(scoped, ["book"], "arrival_ms", gap, settings.chunk_rows)
-    fold = _make_cycle_fold(settings, universe.count(), fold_filters(custom), partial, backlog)
+    fold = _make_cycle_fold(settings, universe.count(), fold_filters(custom), partial, backlog, waits, lives)
     return fold_to_fixpoint(rows, chunks, FOLD_UNIT, ["arrival_ms", "seq"], fold, FOLD_SCHEMA, multi)
 
 
@@ -384,7 +433,7 @@ def fold_states(folded: DataFrame) -> DataFrame:
         folded.filter(F.col("kind") == STATE)
         .groupBy("book")
         .agg(F.max_by("state", F.struct("segment", "chunk")).alias("state"))
-        .filter(F.col("state") != _dump_state({}, None, 0))
+        .filter(F.col("state") != _dump_state({}, None, None))
     )
 
 
@@ -405,3 +454,15 @@ def fold_backlog(folded: DataFrame) -> DataFrame:
     return folded.filter(F.col("kind") == BACKLOG).select(
         "book", "cycle_ms", F.col("seq").alias("n_active"), F.col("ts_ms").alias("newest_ts_ms"), F.col("arrival_ms").alias("oldest_ts_ms")
     )
+
+
+def fold_waits(folded: DataFrame) -> DataFrame:
+    """Spans of cycles, first and last included, that had an anchor quote but didn't fire."""
+    return folded.filter(F.col("kind") == WAIT).select("book", F.col("cycle_ms").alias("from_ms"), F.col("until_ms").alias("to_ms"))
+
+
+def fold_lives(folded: DataFrame) -> DataFrame:
+    """Accepted ticks with the cycle that consumed them (null for none) and the first instant at which they were gone."""
+    return folded.filter(F.col("kind") == LIFE).select(
+        "book", "platform", "rate_name", "seq", "bid", "ask", "ts_ms", "arrival_ms", F.col("cycle_ms").alias("consumed_ms"), F.col("until_ms").alias("gone_ms")
+    )

@@ -10,8 +10,8 @@ from quorate.functions.time import utc_date
 
 
 def index_routing(events: DataFrame) -> DataFrame:
-    """Events and decode errors each daily per-service index receives."""
-    return events.filter(F.col("index").isNotNull()).groupBy("index").agg(
+    """Events and decode errors each daily per-service index receives; events without an index have a row of their own."""
+    return events.groupBy("index").agg(
         F.count("*").alias("n_events"), F.count("error").alias("n_errors")
     )
 

@@ -162,7 +162,8 @@ def quote_context(snapshot: DataFrame, unit: Sequence[str], anchor: str = DEFAUL
     """Per (snapshot, instrument): a map from ``PLATFORM + Name + Bid|Ask`` to the price.
 
     The map holds the instrument's own quotes and, for other instruments, the
-    anchor's quotes as well; Name is the instrument in title case (Eurusd).
+    anchor's quotes as well; Name is the instrument in title case (Eurusd).  Where an instrument's
+    name differs from the anchor's in case only, its own quote wins.
     """
     unit = list(unit)
     title = context_title(F.col("rate_name"))
@@ -176,9 +177,10 @@ def quote_context(snapshot: DataFrame, unit: Sequence[str], anchor: str = DEFAUL
     own = entries.groupBy(*unit, "rate_name").agg(F.flatten(F.collect_list("_kv")).alias("_own"))
     anchor_kv = own.filter(F.col("rate_name") == anchor).select(*unit, F.col("_own").alias("_anchor"))
     joined = own.join(anchor_kv, unit, "left")
+    own_keys = F.transform("_own", lambda e: e["k"])
     merged = F.when(
         (F.col("rate_name") == anchor) | F.col("_anchor").isNull(), F.col("_own")
-    ).otherwise(F.concat(F.col("_own"), F.col("_anchor")))
+    ).otherwise(F.concat(F.col("_own"), F.filter("_anchor", lambda e: ~F.array_contains(own_keys, e["k"]))))
     return joined.select(*unit, "rate_name", F.map_from_entries(merged).alias("context"))
 
 

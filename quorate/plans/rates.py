@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorate.operators import admission as adm
-from quorate.operators import cycles, pricing, windows
+from quorate.operators import cycles, pricing, replay, windows
 from quorate.operators.bars import minute_bars
+from quorate.operators.delivery import deliveries, quarter_of_each_minute
 from quorate.plans.admission import tick_admission
 from quorate.plans.feeds import feed_tick_landing, filter_scope, subscribed_universe
-from quorate.session import cut_lineage, read_table
+from quorate.session import cut_lineage, read_table, scratch_path
 from quorate.settings import DEFAULTS, Settings
-from quorate.sinks.rate_topic import topic_records
+from quorate.sinks.rate_topic import deliver, topic_records
+from quorate.sources.quote_store import import_quote_store
 
 CYCLE_UNIT = ["book", "cycle_ms"]
 
@@ -59,9 +63,42 @@ def rate_cycles_batch(spark: SparkSession, folder: str) -> DataFrame:
     return rates_from_fold(rate_cycle_fold(spark, folder), subscribed_universe(spark, folder))
 
 
-def rate_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Topic records of the exact cycle output, sent at cycle time."""
-    return topic_records(rate_cycles_batch(spark, folder), ["book", "cycle_ms"], "cycle_ms")
+def rate_topic_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Deliver the exact cycles' rates, sent at cycle time, and return the topic's records.
+
+    The topic and its acknowledgements live under ``root``; a run with the same root sends only what is new.
+    """
+    root = root or scratch_path(spark, "rate-topic")
+    deliver(topic_records(rate_cycles_batch(spark, folder), ["book", "cycle_ms"], "cycle_ms"), f"{root}/topic", f"{root}/acks")
+    return spark.read.parquet(f"{root}/topic").select("book", "cycle_ms", "key", "value")
+
+
+def rate_delivery(
+    spark: SparkSession, folder: str, outage: Callable[[int], bool] = quarter_of_each_minute, root: str | None = None
+) -> DataFrame:
+    """When each rate of the exact cycles reaches the topic while the broker has outages, or that it is lost.
+
+    ``outage`` tells by its time whether a cycle's sends fail.  Delivered rates are written to the topic under ``root``.
+    """
+    root = root or scratch_path(spark, "rate-delivery")
+    folded = rate_cycle_fold(spark, folder, waits=True)
+    rates = cut_lineage(rates_from_fold(folded, subscribed_universe(spark, folder)))
+    sent = cut_lineage(deliveries(rates, cycles.fold_waits(folded), outage))
+    delivered = rates.join(sent.filter(F.col("delivered_ms").isNotNull()), ["book", "cycle_ms", "rate_name"])
+    deliver(topic_records(delivered, ["book", "cycle_ms"], "delivered_ms"), f"{root}/topic", f"{root}/acks")
+    return sent
+
+
+def quote_store_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Every exported store list compared with the list that the exact cycles would have held at that instant."""
+    export = ["source", "export_id", "book", "exported_ms"]
+    tables = [read_table(spark, folder, t).withColumn("source", F.lit(t)) for t in ("quote_store", "live_exports")]
+    entries = import_quote_store(tables[0].unionByName(tables[1]), also=["source", "exported_ms"])
+    exported = cut_lineage(entries.withColumn("export", F.struct(*export)))
+    folded = rate_cycle_fold(spark, folder, lives=True)
+    rates = rates_from_fold(folded, subscribed_universe(spark, folder))
+    lists = replay.store_lists(exported.select("export", "book", "exported_ms").distinct(), cycles.fold_lives(folded), rates)
+    return replay.compare_lists(exported, cut_lineage(lists)).select("export.*", "*").drop("export")
 
 
 def rate_minute_bars(spark: SparkSession, folder: str) -> DataFrame:

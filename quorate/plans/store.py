@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quorate.operators import outbox, pricing, quotes
 from quorate.plans.feeds import subscribed_universe
-from quorate.session import read_table
+from quorate.session import cut_lineage, read_table, scratch_path
 from quorate.sinks.quote_store import export_quote_store
-from quorate.sinks.rate_topic import topic_records
+from quorate.sinks.rate_topic import deliver, topic_records
 from quorate.sources.quote_store import import_quote_store, store_integrity
 from quorate.plans.feeds import SUBSCRIBED_UNIVERSE_SQL
 
@@ -98,9 +98,21 @@ def latest_pending_rates(spark: SparkSession, folder: str) -> DataFrame:
     return outbox.latest_pending_rates(pending_rates(spark, folder))
 
 
-def publish_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Records to resend after a stop: the rebuilt outbox, stamped with each rate's own time."""
-    return topic_records(latest_pending_rates(spark, folder), ["export_id", "book"], "ts_ms")
+def publish_recovery(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Resend what a stop left unsent: the rebuilt outbox, stamped with each rate's own time.
+
+    A rate pending in several exports of its book is one record in the topic.  The topic, its acknowledgements and the
+    outbox afterwards, with the resent rates marked as published, are written under ``root``.
+    """
+    root = root or scratch_path(spark, "publish-recovery")
+    pending = cut_lineage(latest_pending_rates(spark, folder))
+    records = topic_records(pending, ["export_id", "book", "ts_ms"], "ts_ms")
+    once = records.select("book", F.col("ts_ms").alias("cycle_ms"), "key", "value").dropDuplicates(["book", "cycle_ms", "key"])
+    deliver(once, f"{root}/topic", f"{root}/acks")
+    new = spark.read.parquet(f"{root}/acks").select("book", F.col("key").alias("rate_name"), "cycle_ms")
+    acks = read_table(spark, folder, "publish_acks").select("book", "rate_name", "cycle_ms").unionByName(new)
+    outbox.mark_published(quote_store_import(spark, folder), acks).write.mode("overwrite").parquet(f"{root}/outbox")
+    return records.select("export_id", "book", "key", "value")
 
 
 # DuckDB statements of what these jobs return, over the landed tables as views named after them.

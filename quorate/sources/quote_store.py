@@ -8,6 +8,8 @@ accepted: nested ``fields`` with ``status{active,updated}``, nested with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,12 @@ IMPORT_COLUMNS = [
 ]
 
 
-def decoded_entries(store: DataFrame) -> DataFrame:
+def decoded_entries(store: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Every exported row with its key parts and the decoded entry, before any row is skipped."""
     m = json_map(F.col("entry"))
     parts = F.split(F.col("store_key"), ":", -1)
     return store.select(
-        "export_id", "book", "store_key", "position", "entry",
+        "export_id", "book", "store_key", "position", "entry", *also,
         F.get(parts, 0).alias("_prefix"), F.size(parts).alias("_nparts"),
         F.get(parts, 1).alias("_part1"),
         m.alias("_m"),
@@ -66,13 +68,13 @@ def price_fields(m: F.Column, fm: F.Column | None = None) -> tuple[F.Column, F.C
     return nested, bid, ask, ts
 
 
-def import_quote_store(store: DataFrame) -> DataFrame:
-    """Flat quote rows of the well-keyed, decodable entries; others are skipped.
+def import_quote_store(store: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Flat quote rows of the well-keyed, decodable entries, with the columns ``also``; others are skipped.
 
     A null or missing price reads as 0.0; a null status is (false, false) and a
     flat entry without status (true, true).  Unknown keys are ignored.
     """
-    dec = decoded_entries(store)
+    dec = decoded_entries(store, also)
     raw_key = (F.col("_prefix") == "raw_rates") & (F.col("_nparts") >= 3)
     calc_key = (F.col("_prefix") == "calculated_rates") & (F.col("_nparts") >= 2)
     m = F.col("_m")
@@ -92,7 +94,7 @@ def import_quote_store(store: DataFrame) -> DataFrame:
         F.coalesce(decimal_or_null(F.trim(bid)), F.lit(0.0)).alias("bid"),
         F.coalesce(decimal_or_null(F.trim(ask)), F.lit(0.0)).alias("ask"),
         ts.try_cast("bigint").alias("ts_ms"),
-        is_active.alias("is_active"), is_updated.alias("is_updated"),
+        is_active.alias("is_active"), is_updated.alias("is_updated"), *also,
     )
 
 

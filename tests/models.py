@@ -43,10 +43,12 @@ def admission_model(ticks, max_jump_of, ttl=10_000):
 
 
 def cycles_model(ticks, universe, max_jump_of, ttl=10_000, keep=10, interval=100, anchor="USDTRY", quorum=2,
-                 partial=False, accept=None, left=None):
+                 partial=False, accept=None, left=None, waiting=None, until=None, kept=None):
     """Exact cycles, evaluating every cycle instant.  Returns {(book, cycle_ms): {platform/name: (bid, ask)}}.
 
-    ``left`` gets, by book and fired cycle, the number of active quotes left and their newest and oldest time.
+    ``left`` gets, by book and fired cycle, the number of active quotes left and their newest and oldest time;
+    with ``until``, ticks and cycles end there and ``kept`` gets each live series' retained ticks.
+    ``waiting`` gets each book's cycles that had an anchor quote but didn't fire.
     """
     by_book = defaultdict(list)
     for t in ticks:
@@ -54,7 +56,9 @@ def cycles_model(ticks, universe, max_jump_of, ttl=10_000, keep=10, interval=100
     fired = {}
     labels = {}
     for book, rows in by_book.items():
-        rows.sort(key=lambda r: (r["arrival_ms"], r["seq"]))
+        rows = sorted((r for r in rows if until is None or r["arrival_ms"] <= until), key=lambda r: (r["arrival_ms"], r["seq"]))
+        if not rows:
+            continue
         series = {}
 
         def live(s, now):
@@ -77,6 +81,8 @@ def cycles_model(ticks, universe, max_jump_of, ttl=10_000, keep=10, interval=100
             for (_, name) in snap:
                 counts[name] += 1
             if counts[anchor] < quorum or (not partial and any(counts[u] < quorum for u in universe)):
+                if waiting is not None and counts[anchor]:
+                    waiting.add((book, c))
                 return
             if partial:
                 snap = {s: e for s, e in snap.items() if counts[s[1]] >= quorum and s[1] in {anchor, *universe}}
@@ -91,7 +97,7 @@ def cycles_model(ticks, universe, max_jump_of, ttl=10_000, keep=10, interval=100
                 left[(book, c)] = (len(times), max(times, default=None), min(times, default=None))
 
         start = (rows[0]["arrival_ms"] // interval) * interval
-        end = rows[-1]["arrival_ms"] + ttl + interval * (keep * 8 + 4)
+        end = rows[-1]["arrival_ms"] + ttl + interval * (keep * 8 + 4) if until is None else until
         i = 0
         c = start
         while c <= end or i < len(rows):
@@ -116,8 +122,11 @@ def cycles_model(ticks, universe, max_jump_of, ttl=10_000, keep=10, interval=100
                 st = series[s]
                 st["hist"].insert(0, dict(r, active=True))
                 del st["hist"][keep:]
-            cycle(c)
+            if until is None or c <= until:
+                cycle(c)
             c += interval
+        if kept is not None:
+            kept.update({(book, *s): live(s, until)["hist"] for s in list(series) if live(s, until)})
     return fired, labels
 
 
@@ -136,3 +145,25 @@ def cross_rates_model(snapshot, universe, anchor="USDTRY"):
         name = u[:-3] + "TRY" if u.endswith("USD") else u
         out[name] = (b, a) if u == anchor else (ab * b, aa * a)
     return out
+
+
+def outbox_model(rates, waiting, outage, ttl=10_000, keep=10, interval=100):
+    """Sends and delivery of each rate, cycle by cycle.  ``rates`` holds (book, cycle_ms, name)."""
+    result = {}
+    for book, name in {(b, n) for b, _, n in rates}:
+        made = {c for b, c, n in rates if (b, n) == (book, name)}
+        box, touched, c = [], 0, min(made)
+        while c <= max(made) or any(r["delivered"] is None for r in box):
+            if c - touched > ttl:
+                box = []
+            if c in made:
+                box.append({"sends": 0, "delivered": None})
+                result[(book, c, name)] = box[-1]
+                box, touched = box[-keep:], c
+            open_ = [r for r in box if r["delivered"] is None]
+            if open_ and (book, c) not in waiting:
+                open_[-1]["sends"] += 1
+                if not outage(c):
+                    open_[-1]["delivered"] = touched = c
+            c += interval
+    return {k: (r["sends"], r["delivered"]) for k, r in result.items()}
