@@ -12,13 +12,13 @@ A common word stays cheap however often it is repeated, so a document also pays
 for repetition: for the chance that so many of its words equal the one before,
 at the rate of trusted text.
 
-The word table grows with the corpus and stays distributed.  Each task spells
-its texts and looks up the words that are frequent anywhere; it has a copy of
-those, at most ``2**20`` of them, since each holds more than that share of all
-occurrences.  The other words are joined with the table, and as none of them is
-frequent, no key of that join is hot.  Pairs are looked up in the same way; a
-bit table of fixed size keeps most pairs that trusted text lacks out of the join,
-and the join drops the rest.  The spelling model works on 32 classes of
+The tables of words and pairs grow with the corpus and stay distributed.  Each task spells
+its texts and looks up the words and pairs that are frequent in trusted text; it has a copy of
+those, at most ``2**24`` of each, since each holds more than that share of all
+occurrences.  The others are joined with the tables; Spark splits keys of that join that only other
+text repeats.  Bit tables of fixed size keep most words and pairs that trusted text lacks
+out of the join, and the join drops the rest.  Another bit table, made in a pass of its own, keeps
+most pairs of a single document out of the count.  The spelling model works on 32 classes of
 bytes, so it has at most 32**order entries however much text there is.
 
 A document is rejected when its perplexity exceeds the threshold of its
@@ -47,10 +47,12 @@ SYMBOLS = 32
 ORDER = 4
 #: Class of white space.
 _SPACE = 28
-#: A word is frequent when it has more than this share of all (document, word) pairs.
-FREQUENT = 1 / 2**20
+#: A word or pair is frequent when it has more than this share of all its kind in trusted documents.
+FREQUENT = 1 / 2**24
 #: Binary logarithm of the bits that tell which pairs may be known.
 _PAIR_BITS = 27
+#: Binary logarithm of the blocks that the table of those bits is made in.
+_BLOCK_BITS = 6
 #: Bytes of text worked on at once; each takes about a hundred bytes of memory.
 _SLICE = 1 << 19
 
@@ -160,55 +162,116 @@ def train_spelling(trusted: DataFrame, order: int = ORDER) -> np.ndarray:
     return -np.log(kneser_ney(counts, order)).astype(np.float32)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, docs, trusted): in how many documents, and trusted ones, each word is; ``docs`` has (text, trusted)."""
+def _once_per_text(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place for each key of each text, ordered by key, and where a new key begins among them."""
+    order = np.argsort(keys, kind="stable")
+    keys, text = keys[order], text[order]
+    once = np.append(True, (np.diff(keys) != 0) | (np.diff(text) != 0))[: len(keys)]
+    order, keys = order[once], keys[once]
+    return order, np.flatnonzero(np.append(True, np.diff(keys) != 0)[: len(keys)])
+
+
+def _trusted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For parts of the column ``text``: hash of every word, the text it is in, and places of words with one before them."""
+    for batch in batches:
+        for _, part in text_slices(batch.column("text"), _SLICE):
+            data, _, begins = ngrams(part, 2)
+            word, first, _ = find_words(data)
+            text = np.searchsorted(begins, first, side="right") - 1
+            yield word, text, np.flatnonzero(text[1:] == text[:-1]) + 1
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, trusted, follows): in how many rows of ``texts`` each word is, and how many pairs they have that begin with it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            trusted = batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
-            for row, part in text_slices(batch.column("text"), _SLICE):
-                data, _, begins = ngrams(part, 2)
-                word, first, _ = find_words(data)
-                order = np.argsort(word, kind="stable")
-                word, text = word[order], np.searchsorted(begins, first, side="right")[order] - 1
-                once = np.append(True, (np.diff(word) != 0) | (np.diff(text) != 0))[: len(word)]
-                word, good = word[once], trusted[row + text[once]]
-                new = np.flatnonzero(np.append(True, np.diff(word) != 0)[: len(word)])
-                sums = np.add.reduceat(good.astype(np.int64), new) if len(new) else new
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(word[new]), pa.array(np.diff(np.append(new, len(word)))), pa.array(sums)], ["word", "docs", "trusted"]
-                )
+        for word, text, second in _trusted_words(batches):
+            order, new = _once_per_text(word, text)
+            keys = word[order[new]]
+            pairs, _ = _once_per_text(pair_keys(word[second - 1], word[second]), text[second])
+            follows = np.bincount(np.searchsorted(keys, word[second[pairs] - 1]), minlength=len(keys))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array(np.diff(np.append(new, len(order)))), pa.array(follows)], ["word", "trusted", "follows"]
+            )
 
-    counted = docs.select("text", "trusted").mapInArrow(count, "word long, docs long, trusted long")
-    return counted.groupBy("word").agg(F.sum("docs").alias("docs"), F.sum("trusted").alias("trusted"))
+    counted = texts.select("text").mapInArrow(count, "word long, trusted long, follows long")
+    return counted.groupBy("word").agg(F.sum("trusted").alias("trusted"), F.sum("follows").alias("follows"))
 
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """(before, word, n): in how many rows of ``texts`` each pair of neighbours is.
+def shared_pairs(texts: DataFrame) -> np.ndarray:
+    """A table of bits, one for each class of pairs; the bit is set if two rows of ``texts`` may share a pair of the class.
 
-    Pairs of a single row are summed up for each word before, with null as ``word``.
+    Tasks send the classes that they have seen as small differences, in blocks.
     """
+    size = 1 << (_PAIR_BITS - _BLOCK_BITS)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << _PAIR_BITS, np.uint8)
+        for word, text, second in _trusted_words(batches):
+            keys = pair_keys(word[second - 1], word[second]).view(np.uint64) >> np.uint64(64 - _PAIR_BITS)
+            order, new = _once_per_text(keys.astype(np.int64), text[second])
+            places = keys[order[new]].astype(np.int64)
+            seen[places] = np.minimum(seen[places] + np.diff(np.append(new, len(order))), 2)
+        for block in range(1 << _BLOCK_BITS):
+            part = seen[block * size : (block + 1) * size]
+            if part.any():
+                places = np.flatnonzero(part)
+                steps = np.diff(places, prepend=0)
+                wide = np.flatnonzero(steps > 255)
+                row = [steps.astype(np.uint8), np.packbits(part[places] > 1), wide.astype(np.uint32), steps[wide].astype(np.uint32)]
+                yield pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([x.tobytes()]) for x in row)], ["block", "steps", "twice", "wide", "far"])
+
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        seen = np.zeros(size, np.uint8)
+        for row in table.to_pylist():
+            steps = np.frombuffer(row["steps"], np.uint8).astype(np.int64)
+            steps[np.frombuffer(row["wide"], np.uint32)] = np.frombuffer(row["far"], np.uint32)
+            places = np.cumsum(steps)
+            twice = np.unpackbits(np.frombuffer(row["twice"], np.uint8), count=len(places))
+            seen[places] = np.minimum(seen[places] + 1 + twice, 2)
+        return pa.table({"block": [key[0].as_py()], "bits": [np.packbits(seen > 1, bitorder="little").tobytes()]})
+
+    sent = texts.select("text").mapInArrow(mark, "block long, steps binary, twice binary, wide binary, far binary")
+    blocks = sent.groupBy("block").applyInArrow(merge, "block long, bits binary").toArrow()
+    bits = np.zeros((1 << _BLOCK_BITS, size // 8), np.uint8)
+    for block, part in zip(blocks["block"].to_pylist(), blocks["bits"].to_pylist(), strict=True):
+        bits[block] = np.frombuffer(part, np.uint8)
+    return bits.ravel()
+
+
+def _has_bit(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bit of each 64-bit key is set in ``table``."""
+    bit = keys.view(np.uint64) >> np.uint64(64 - _PAIR_BITS)
+    return ((table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
+def _bit_table(keys: DataFrame) -> np.ndarray:
+    """The bits of all values of the column ``key``."""
+    place = F.shiftrightunsigned("key", 64 - _PAIR_BITS)
+    bit = F.call_function("shiftleft", F.lit(1), place.bitwiseAND(7).cast("int"))
+    found = keys.groupBy(F.shiftrightunsigned(place, 3).alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << (_PAIR_BITS - 3), np.uint8)
+    bits[found["byte"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """(before, word, n) of every pair of neighbours that is in more than one row of ``texts``."""
+    shared = texts.sparkSession.sparkContext.broadcast(shared_pairs(texts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in text_slices(batch.column("text"), _SLICE):
-                data, _, begins = ngrams(part, 2)
-                word, first, _ = find_words(data)
-                text = np.searchsorted(begins, first, side="right")
-                next_to = np.flatnonzero(text[1:] == text[:-1])
-                key = pair_keys(word[next_to], word[next_to + 1])
-                order = np.argsort(key, kind="stable")
-                key, next_to = key[order], next_to[order]
-                once = np.append(True, (np.diff(key) != 0) | (np.diff(text[next_to]) != 0))[: len(key)]
-                key, next_to = key[once], next_to[once]
-                new = np.flatnonzero(np.append(True, np.diff(key) != 0)[: len(key)])
-                sums = np.diff(np.append(new, len(key)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(word[next_to[new]]), pa.array(word[next_to[new] + 1]), pa.array(sums)], ["before", "word", "n"]
-                )
+        for word, text, second in _trusted_words(batches):
+            key = pair_keys(word[second - 1], word[second])
+            likely = _has_bit(shared.value, key)
+            second, key = second[likely], key[likely]
+            order, new = _once_per_text(key, text[second])
+            at = second[order[new]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(word[at - 1]), pa.array(word[at]), pa.array(np.diff(np.append(new, len(order))))], ["before", "word", "n"]
+            )
 
-    counted = texts.select("text").mapInArrow(count, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
-    return counted.groupBy("before", F.when(F.col("n") > 1, F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
+    counted = texts.select("text").mapInArrow(count, "before long, word long, n long")
+    return counted.groupBy("before", "word").agg(F.sum("n").alias("n")).where("n > 1")
 
 
 def _discounts(n: list[int]) -> list[float]:
@@ -223,14 +286,13 @@ class QualityModel:
     """What ``train`` learnt.
 
     ``spelling`` is the surprise per byte n-gram and ``unknown`` that of leaving the word table.  ``words`` has
-    every word's ``weight``, the log of its discounted share over the share left to spelling, and ``free``, the log of the
-    share that pairs after it leave to the word order; ``frequent``, ``weights`` and ``frees`` are its frequent words,
-    sorted, without weight (-inf) where trusted text lacks them.
-
-    ``pairs`` has the ``ratio`` of every pair, the log of its discounted count over what pairs after the same word leave, and
-    the ``weight`` of its second word; ``frequent_pairs``, ``ratios`` and
-    ``pair_weights`` are the frequent ones, sorted.  ``maybe`` has the bit
-    of every other pair.
+    the ``weight`` of each word of two trusted documents or more, the log of its discounted share over the share left to
+    spelling, and ``free``, the log of the share that pairs after it leave to the word order; ``frequent``, ``weights``
+    and ``frees`` are its frequent words, sorted.  ``maybe_words`` has the bit of every other one.
+
+    ``pairs`` has the ``ratio`` of each pair of two trusted documents or more, the log of its discounted count over what
+    pairs after the same word leave, and the ``weight`` of its second word; ``frequent_pairs``, ``ratios`` and
+    ``pair_weights`` are the frequent ones, sorted.  ``maybe`` has the bit of every other one.
     """
 
     spelling: np.ndarray
@@ -239,6 +301,7 @@ class QualityModel:
     frequent: np.ndarray
     weights: np.ndarray
     frees: np.ndarray
+    maybe_words: np.ndarray
     pairs: DataFrame
     frequent_pairs: np.ndarray
     ratios: np.ndarray
@@ -249,56 +312,54 @@ class QualityModel:
 def train(docs: DataFrame, frequent_share: float = FREQUENT) -> QualityModel:
     """All orders of the model from ``docs`` (text, trusted)."""
     spark = docs.sparkSession
-    spelling = train_spelling(docs.where("trusted"))
+    trusted = docs.where("trusted")
+    spelling = train_spelling(trusted)
     path = scratch_path(spark, "word-counts")
-    count_words(docs).write.parquet(path)
+    count_words(trusted).write.parquet(path)
     words = spark.read.parquet(path)
     of = [F.count_if(F.col("trusted") == i) for i in (1, 2, 3, 4)]
-    every, total, more, *n = words.agg(F.sum("docs"), F.sum("trusted"), F.count_if(F.col("trusted") > 2), *of).first()
+    total, every_pair, more, *n = words.agg(F.sum("trusted"), F.sum("follows"), F.count_if(F.col("trusted") > 2), *of).first()
     two, three = _discounts(n)
     taken = max(1.0, max(1, n[0]) + two * max(1, n[1]) + three * (more or 0))
-    weight = F.when(F.col("trusted") > 1, F.log(F.col("trusted") - F.when(F.col("trusted") == 2, two).otherwise(three)) - float(np.log(taken)))
-    words = words.withColumn("weight", weight)
-    is_frequent = F.col("docs") > (every or 0) * frequent_share
+    weight = F.log(F.col("trusted") - F.when(F.col("trusted") == 2, two).otherwise(three)) - float(np.log(taken))
+    is_frequent = F.col("trusted") > (total or 0) * frequent_share
+    words = words.where("trusted > 1").select("word", "follows", weight.alias("weight"), is_frequent.alias("is_frequent"))
 
     path = scratch_path(spark, "pair-counts")
-    count_pairs(docs.where("trusted")).write.parquet(path)
+    count_pairs(trusted).write.parquet(path)
     counted = spark.read.parquet(path)
-    shared = F.col("word").isNotNull()
-    of = [F.count_if(shared & (F.col("n") == i)) for i in (2, 3, 4)]
-    all_pairs, *n = counted.agg(F.sum("n"), F.sum(F.when(~shared, F.col("n"))), *of).first()
-    two, three = _discounts(n)
+    in_shared, *n = counted.agg(F.sum("n"), *[F.count_if(F.col("n") == i) for i in (2, 3, 4)]).first()
+    two, three = _discounts([(every_pair or 0) - (in_shared or 0), *n])
     discount = F.when(F.col("n") == 2, two).otherwise(three)
-    left = F.sum(F.when(shared, discount).otherwise(F.col("n")))
-    contexts = counted.groupBy("before").agg(F.log(left / F.sum("n")).alias("free"), F.log(left).alias("left"), F.count("word").alias("known"))
-    contexts = cut_lineage(contexts.where("known > 0").drop("known"))
-
-    known = words.where(is_frequent | F.col("weight").isNotNull()).select("word", "weight", is_frequent.alias("is_frequent"))
-    known = known.join(contexts.select(F.col("before").alias("word"), "free"), "word", "left")
-    known = cut_lineage(known.withColumn("free", F.coalesce("free", F.lit(0.0))))
-    frequent = known.where("is_frequent").select("word", F.coalesce("weight", F.lit(float("-inf"))).alias("weight"), "free").toArrow()
+    # Pairs of a single document are discounted whole.
+    after = counted.groupBy("before").agg(F.sum("n").alias("n"), F.sum(discount).alias("taken"))
+    left = F.col("follows") - F.col("n") + F.col("taken")
+    known = words.join(after.withColumnRenamed("before", "word"), "word", "left").select(
+        "word", "weight", "is_frequent", F.coalesce(F.log(left / F.col("follows")), F.lit(0.0)).alias("free"), F.log(left).alias("left")
+    )
+    known = cut_lineage(known)
+    frequent = known.where("is_frequent").select("word", "weight", "free").toArrow()
     order = np.argsort(frequent["word"].to_numpy())
 
-    pairs = counted.where(shared).join(contexts, "before").join(known.select("word", "weight"), "word")
-    is_common = F.col("n") > (all_pairs or 0) * frequent_share
+    contexts = known.where("left is not null").select(F.col("word").alias("before"), "left")
+    pairs = counted.join(contexts, "before").join(known.select("word", "weight"), "word")
+    is_common = F.col("n") > (every_pair or 0) * frequent_share
     ratio = F.log(F.col("n") - discount) - F.col("left")
     pairs = cut_lineage(pairs.select(_pair_key().alias("pair"), ratio.alias("ratio"), "weight", is_common.alias("common")))
     common = pairs.where("common").toArrow()
     pair_order = np.argsort(common["pair"].to_numpy())
-    pairs = pairs.where("not common").drop("common")
-    place = F.shiftrightunsigned("pair", 64 - _PAIR_BITS)
-    bit = F.call_function("shiftleft", F.lit(1), place.bitwiseAND(7).cast("int"))
-    bits = pairs.groupBy(F.shiftrightunsigned(place, 3).alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    maybe = np.zeros(1 << (_PAIR_BITS - 3), np.uint8)
-    maybe[bits["byte"].to_numpy()] = bits["bits"].to_numpy()
+    pairs, rare = pairs.where("not common").drop("common"), known.where("not is_frequent").select("word", "weight", "free")
     return QualityModel(
         spelling,
         -float(np.log(min(1.0, taken / max(1, total or 0)))),
-        known.where("not is_frequent").select("word", "weight", "free"),
-        *(frequent[c].to_numpy()[order] for c in ("word", "weight", "free")),
+        rare,
+        frequent["word"].to_numpy()[order],
+        *(frequent[c].to_numpy()[order].astype(np.float32) for c in ("weight", "free")),
+        _bit_table(rare.select(F.col("word").alias("key"))),
         pairs,
-        *(common[c].to_numpy()[pair_order] for c in ("pair", "ratio", "weight")),
-        maybe,
+        common["pair"].to_numpy()[pair_order],
+        *(common[c].to_numpy()[pair_order].astype(np.float32) for c in ("ratio", "weight")),
+        _bit_table(pairs.select(F.col("pair").alias("key"))),
     )
 
 
@@ -311,13 +372,13 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def perplexity(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` (with ``trusted``) with ``perplexity``, per byte, in place of ``text``; null for a null or empty text."""
     spark = docs.sparkSession
-    words = (model.frequent, model.weights, model.frees)
+    words = (model.frequent, model.weights, model.frees, model.maybe_words)
     pairs = (model.frequent_pairs, model.ratios, model.pair_weights, model.maybe)
     unknown = model.unknown
     shared = spark.sparkContext.broadcast((model.spelling, *words, *pairs))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling, frequent, weights, frees, frequent_pairs, ratios, pair_weights, maybe = shared.value
+        spelling, frequent, weights, frees, maybe_words, frequent_pairs, ratios, pair_weights, maybe = shared.value
         for batch in batches:
             for row, part in text_slices(batch.column("text"), _SLICE):
                 data, grams, begins = ngrams(part)
@@ -338,10 +399,10 @@ def perplexity(docs: DataFrame, model: QualityModel) -> DataFrame:
                 at, by = at[common], second[common]
                 alone = unknown + spelt[by] - np.logaddexp(0, pair_weights[at] + spelt[by])
                 cost -= np.bincount(text[by], np.logaddexp(0, ratios[at] + alone), minlength=len(part))
-                bit = pair.view(np.uint64) >> np.uint64(64 - _PAIR_BITS)
-                likely = ~common & ((maybe[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+                likely = ~common & _has_bit(maybe, pair)
+                listed = ~known & _has_bit(maybe_words, word)
                 ends = lambda of: pa.array(np.append(0, np.cumsum(np.bincount(of, minlength=len(part)))).astype(np.int32))
-                rare, rare_pairs = ends(text[~known]), ends(text[second[likely]])
+                rare, rare_pairs = ends(text[listed]), ends(text[second[likely]])
                 kept = batch.slice(row, len(part)).drop_columns(["text"])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -350,8 +411,8 @@ def perplexity(docs: DataFrame, model: QualityModel) -> DataFrame:
                         pa.array(size),
                         pa.array(np.bincount(text[second], minlength=len(part))),
                         pa.array(again),
-                        pa.ListArray.from_arrays(rare, pa.array(word[~known])),
-                        pa.ListArray.from_arrays(rare, pa.array(spelt[~known].astype(np.float32))),
+                        pa.ListArray.from_arrays(rare, pa.array(word[listed])),
+                        pa.ListArray.from_arrays(rare, pa.array(spelt[listed].astype(np.float32))),
                         pa.ListArray.from_arrays(rare_pairs, pa.array(pair[likely])),
                         pa.ListArray.from_arrays(rare_pairs, pa.array(spelt[second[likely]].astype(np.float32))),
                     ],
