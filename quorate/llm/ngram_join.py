@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from quorate.llm.components import components
 from quorate.llm.shingles import mix, shingle_sets
 from quorate.operators.joins import broadcast_if_small
-from quorate.session import cut_lineage
+from quorate.session import cut_lineage, written
 
 #: At most so many frequent shingles are sent to the executors; a corpus of n shingles has
 #: no more than this many that occur n / FREQUENT times.
@@ -129,12 +129,11 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 ["id", "text_key", "set_key", "n", "sketch", "first", "second"],
             )
 
-    return cut_lineage(
-        docs.mapInArrow(
-            profile,
-            "id long, text_key string, set_key binary, n long, sketch array<int>, first array<long>, second array<long>",
-        ).withColumn("node", F.monotonically_increasing_id())
+    profiles = docs.mapInArrow(
+        profile,
+        "id long, text_key string, set_key binary, n long, sketch array<int>, first array<long>, second array<long>",
     )
+    return written(profiles.withColumn("node", F.monotonically_increasing_id()), "shingle-profiles")
 
 
 def _enough_left(percent: int, a: str, b: str) -> Column:
@@ -179,7 +178,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, pe
             yield batch.select(["u", "v"]).filter(pa.array(linked, pa.bool_()))
 
     one_row = (F.col("text_key") == F.col("own.text_key")) & F.col("id").eqNullSafe(F.col("own.id"))
-    texts = cut_lineage(docs.join(broadcast_if_small(wanted), one_row).select("node", "text"))
+    texts = written(docs.join(broadcast_if_small(wanted), one_row).select("node", "text"), "compared-texts")
     return cut_lineage(both(pairs, texts, "text").select("u", "v", "a", "b").mapInArrow(compare, "u long, v long").distinct())
 
 
@@ -257,10 +256,7 @@ def keep_one_of_similar(
 ) -> DataFrame:
     """``docs`` with one document of each component of similar texts; all columns stay."""
     groups = similar_groups(docs, words, percent, id_column, text_column)
-    leaving = cut_lineage(
-        groups.where("not chosen").select(F.col(id_column).alias("_id"), F.col("text_key").alias("_key")).distinct()
-    )
-    text_key = F.md5(F.coalesce(F.col(text_column), F.lit("")))
-    return docs.join(
-        broadcast_if_small(leaving), F.col(id_column).eqNullSafe(F.col("_id")) & (text_key == F.col("_key")), "left_anti"
-    )
+    leaving = cut_lineage(groups.where("not chosen").select(F.col(id_column).alias("id"), "text_key").distinct())
+    text_key = F.md5(F.coalesce(F.col(f"doc.{text_column}"), F.lit("")))
+    same = F.col(f"doc.{id_column}").eqNullSafe(F.col("leaving.id")) & (text_key == F.col("leaving.text_key"))
+    return docs.alias("doc").join(broadcast_if_small(leaving).alias("leaving"), same, "left_anti")

@@ -57,8 +57,8 @@ _BLOCK_BITS = 6
 _SLICE = 1 << 19
 
 
-def _text_key() -> Column:
-    return F.xxhash64("text", "lang")
+def _text_key(of: str = "") -> Column:
+    return F.xxhash64(f"{of}text", f"{of}lang")
 
 
 def _symbol_classes() -> np.ndarray:
@@ -489,5 +489,5 @@ def score(
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay by ``score``, all columns unchanged."""
-    rejected = cut_lineage(score(docs, labels).where("not kept").select(F.col("text_key").alias("_key")).distinct())
-    return docs.join(broadcast_if_small(rejected), _text_key() == F.col("_key"), "left_anti")
+    rejected = broadcast_if_small(cut_lineage(score(docs, labels).where("not kept").select("text_key").distinct()))
+    return docs.alias("doc").join(rejected.alias("rejected"), _text_key("doc.") == F.col("rejected.text_key"), "left_anti")
