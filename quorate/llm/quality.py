@@ -50,7 +50,7 @@ _SPACE = 28
 #: A word or pair is frequent when it has more than this share of all its kind in trusted documents.
 FREQUENT = 1 / 2**24
 #: Binary logarithm of the bits that tell which pairs may be known.
-_PAIR_BITS = 27
+_PAIR_BITS = 26
 #: Binary logarithm of the blocks that the table of those bits is made in.
 _BLOCK_BITS = 6
 #: Bytes of text worked on at once; each takes about a hundred bytes of memory.
