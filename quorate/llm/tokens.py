@@ -7,6 +7,7 @@ word once and looks it up from then on.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Iterator
@@ -31,6 +32,14 @@ _TOGETHER = 1000
 SLICE_BYTES = 2 << 20
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: worker processes go on to other tasks, next to the executor's own memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of ``texts`` of about ``limit`` bytes, each with the row it begins at; null becomes empty."""
     texts = pc.fill_null(texts, "")
@@ -41,7 +50,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
         yield start, texts.slice(start, stop - start)
         start = stop
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -136,3 +145,5 @@ def encoded_slices(
             own[bounds[1:] - 1] = False
             ended[own], ended[~own] = ids, end_id
             yield batch.slice(start, len(texts)), ended, bounds
+    del tokenizer
+    release_memory()
