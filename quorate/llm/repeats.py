@@ -1,10 +1,10 @@
 """Remove long passages that repeat anywhere in the corpus, found with suffix order.
 
 A text position repeats when its longest previous factor, or the longest one
-that follows, has at least ``length`` bytes.  Among suffixes sorted by their
-first ``length`` bytes, those that agree on all of them are neighbours in
-ascending position: the previous and next smaller positions stand beside each
-other, and a suffix alone in its run repeats nothing.
+that follows, has at least ``length`` bytes.  Suffixes are sorted alphabetically by their
+first ``length`` bytes, and by position where those are equal.  So the nearest suffix with a smaller
+position that shares them all stands just before, and one with a larger position just after.
+Either all copies of a passage go, or all but the first, by id and position.
 
 To sort only what can repeat, every string of ``length`` bytes is assigned to one
 anchor inside it, the 64-byte string with the smallest hash.  Equal strings have
@@ -13,12 +13,13 @@ Neighbouring strings with one anchor form a region; regions that occur again
 as a whole repeat, and only what is left is sorted, anchor by anchor.
 
 Texts are UTF-8 bytes; null counts as empty.  Passages never cross documents.
-Overlapping and repeated rows count like any other copy.
+Overlapping and repeated rows count like any other copy; where the first copy stays, rows that are
+equal in id and text keep the same bytes.  A null id comes last.  An empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ _SORTED = 2_000_000
 GROUP_LIMIT = 100_000
 #: Spans that may be broadcast.
 _SMALL = 1_000_000
-_SPANS = "text_key string, start int, stop int"
+_SPANS = "id long, text_key string, start int, stop int"
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -61,6 +62,20 @@ def names(data: np.ndarray, length: int) -> np.ndarray:
     return named[: len(data)]
 
 
+def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Alphabetical rank of the ``length`` bytes from each position on, by doubling; zeros follow the data."""
+    padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
+    keys = np.ndarray((len(data) + length,), ">u8", padded.data, 0, (1,)).astype(np.uint64)
+    have = 8
+    while True:
+        values, rank = np.unique(keys, return_inverse=True)
+        if have == length:
+            return rank[: len(data)]
+        step = min(have, length - have)
+        keys = rank[:-step].astype(np.uint64) * np.uint64(len(values)) + rank[step:].astype(np.uint64)
+        have += step
+
+
 def regions(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of string starts that share an anchor: first and last start, the anchor's place and its name."""
     size, width = len(data), length - _ANCHOR + 1
@@ -126,43 +141,45 @@ def _cut_regions(length: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, anchors, firsts, data = [], [], [], []
-            for key, text, wanted in zip(*(batch.column(c) for c in ("text_key", "text", "wanted")), strict=True):
+            ids, keys, anchors, firsts, data = [], [], [], [], []
+            for id_, key, text, wanted in zip(*(batch.column(c) for c in ("id", "text_key", "text", "wanted")), strict=True):
                 whole = text.as_buffer().to_pybytes()
                 for region in wanted.as_py():
+                    ids.append(id_.as_py())
                     keys.append(key.as_py())
                     anchors.append(region["anchor"])
                     firsts.append(region["first"])
                     data.append(whole[region["first"] : region["last"] + length])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.string()), pa.array(anchors, pa.int64()), pa.array(firsts, pa.int32()), pa.array(data, pa.binary())],
-                ["text_key", "anchor", "first", "bytes"],
+                [pa.array(ids, pa.int64()), pa.array(keys, pa.string()), pa.array(anchors, pa.int64()), pa.array(firsts, pa.int32()), pa.array(data, pa.binary())],
+                ["id", "text_key", "anchor", "first", "bytes"],
             )
 
     return cut
 
 
-def _suffixes(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start in the row's region, and name of every string of ``length`` bytes in the regions of ``batch``."""
+def _suffixes(batch: pa.RecordBatch, length: int, name: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start in the row's region, and ``name`` of every string of ``length`` bytes in the regions of ``batch``."""
     sizes = np.array([len(b) for b in batch.column("bytes").to_pylist()], np.int64)
-    named = names(np.frombuffer(b"".join(batch.column("bytes").to_pylist()), np.uint8), length)
+    named = name(np.frombuffer(b"".join(batch.column("bytes").to_pylist()), np.uint8), length)
     row = np.repeat(np.arange(len(sizes)), sizes)
     start = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     whole = start <= sizes[row] - length
     return row[whole], start[whole], named[whole]
 
 
-def _sort_suffixes(length: int):
-    """Spans of strings that occur again, from regions sorted by anchor."""
+def _sort_suffixes(length: int, keep_first: bool):
+    """Spans of strings that go, from regions sorted by anchor, then by id and position."""
 
     def repeated(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         batch = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        row, start, named = _suffixes(batch, length)
-        order = np.argsort(named, kind="stable")
-        same = named[order][1:] == named[order][:-1]
+        row, start, rank = _suffixes(batch, length, prefix_ranks)
+        order = np.argsort(rank, kind="stable")
+        same = rank[order][1:] == rank[order][:-1]
         again = np.zeros(len(order), bool)
         again[order[1:]] = same  # a previous factor of full length
-        again[order[:-1]] |= same  # a following one
+        if not keep_first:
+            again[order[:-1]] |= same  # a following one
         row, start = row[again], start[again]
         new = np.append(True, (np.diff(row) != 0) | (np.diff(start) != 1))[: len(row)]
         first = np.flatnonzero(new)
@@ -170,11 +187,12 @@ def _sort_suffixes(length: int):
         begin = batch.column("first").to_numpy()[row[first]]
         return pa.RecordBatch.from_arrays(
             [
+                batch.column("id").take(pa.array(row[first])),
                 batch.column("text_key").take(pa.array(row[first])),
                 pa.array((begin + start[first]).astype(np.int32)),
                 pa.array((begin + start[last] + length).astype(np.int32)),
             ],
-            ["text_key", "start", "stop"],
+            ["id", "text_key", "start", "stop"],
         )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,11 +221,11 @@ def _name_strings(length: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                row, start, named = _suffixes(part, length)
+                row, start, named = _suffixes(part, length, names)
                 begin = part.column("first").to_numpy()[row] + start
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("text_key").take(pa.array(row)), pa.array(begin.astype(np.int32)), pa.array(named.view(np.int64))],
-                    ["text_key", "start", "name"],
+                    [*(part.column(c).take(pa.array(row)) for c in ("id", "text_key")), pa.array(begin.astype(np.int32)), pa.array(named.view(np.int64))],
+                    ["id", "text_key", "start", "name"],
                 )
 
     return name
@@ -226,13 +244,14 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     own.append(dict(span))
             merged.append(own)
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-        yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(merged, kind)], ["text_key", "spans"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), pa.array(merged, kind)], ["id", "text_key", "spans"])
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, group_limit: int = GROUP_LIMIT) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, group_limit: int = GROUP_LIMIT, keep_first: bool = False) -> DataFrame:
     """Per text_key, the byte spans covered by strings of ``length`` bytes that occur elsewhere too.
 
-    ``docs`` has (id, text, text_key).  ``length`` is at least 128.
+    ``docs`` has (id, text, text_key).  ``length`` is at least 128.  With ``keep_first`` there is a row for each (id, text_key),
+    and only strings that occurred before count; else id is null.
     """
     if length < 2 * _ANCHOR:
         raise ValueError(f"passages are at least {2 * _ANCHOR} bytes long")
@@ -241,14 +260,18 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_limit: int = GROUP_
             _find_regions(length), "id long, text_key string, anchor long, region long, first int, last int"
         )
     )
-    one = F.min(F.struct("text_key", "id", "first", "last")).alias("one")
+    # The first of equal regions stands for them.
+    place = F.struct(F.col("id").isNull().alias("none"), "id", "text_key", "first", "last")
+    one = F.min(place).alias("one")
     kinds = found.groupBy("anchor", "region").agg(F.count("*").alias("n"), one)
     anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
-    whole = found.join(kinds.where("n > 1").select("anchor", "region"), ["anchor", "region"], "left_semi").select(
-        "text_key", F.col("first").alias("start"), (F.col("last") + length).alias("stop")
-    )
+    copies = found.join(kinds.where("n > 1").select("anchor", "region", "one"), ["anchor", "region"])
+    if keep_first:
+        copies = copies.where(place != F.col("one"))
+    owner = (F.col("id") if keep_first else F.lit(None).cast("long")).alias("id")
+    whole = copies.select(owner, "text_key", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
     mixed = cut_lineage(
-        kinds.join(anchors.where("kinds > 1 and least = 1"), "anchor").select(
+        kinds.join(anchors.where("kinds > 1" if keep_first else "kinds > 1 and least = 1"), "anchor").select(
             "anchor", "kinds", "one.text_key", "one.id", "one.first", "one.last"
         )
     )
@@ -257,26 +280,27 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_limit: int = GROUP_
         wanted = regions_.groupBy("text_key", "id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("wanted"))
         a, b = docs.alias("a"), wanted.hint("shuffle_hash").alias("b")
         own = (F.col("a.text_key") == F.col("b.text_key")) & F.col("a.id").eqNullSafe(F.col("b.id"))
-        return a.join(b, own).select("a.text_key", "a.text", "b.wanted").mapInArrow(
-            _cut_regions(length), "text_key string, anchor long, first int, bytes binary"
+        return a.join(b, own).select("a.id", "a.text_key", "a.text", "b.wanted").mapInArrow(
+            _cut_regions(length), "id long, text_key string, anchor long, first int, bytes binary"
         )
 
     spans = whole.unionByName(
         texts_of(mixed.where(F.col("kinds") <= group_limit))
         .repartition("anchor")
-        .sortWithinPartitions("anchor", "text_key", "first")
-        .mapInArrow(_sort_suffixes(length), _SPANS)
+        .sortWithinPartitions("anchor", F.col("id").asc_nulls_last(), "text_key", "first")
+        .mapInArrow(_sort_suffixes(length, keep_first), _SPANS)
+        .select(owner, "text_key", "start", "stop")
     )
     large = mixed.where(F.col("kinds") > group_limit)
     if not large.isEmpty():
-        strings = cut_lineage(texts_of(large).mapInArrow(_name_strings(length), "text_key string, start int, name long"))
-        again = strings.groupBy("name").count().where("count > 1").select("name")
-        spans = spans.unionByName(
-            strings.join(again, "name", "left_semi").select("text_key", "start", (F.col("start") + length).alias("stop"))
-        )
+        strings = cut_lineage(texts_of(large).mapInArrow(_name_strings(length), "id long, text_key string, start int, name long"))
+        at = F.struct(F.col("id").isNull().alias("none"), "id", "text_key", "start")
+        again = strings.groupBy("name").agg(F.count("*").alias("n"), F.min(at).alias("one")).where("n > 1").select("name", "one")
+        later = strings.join(again, "name").where(at != F.col("one") if keep_first else F.lit(True))
+        spans = spans.unionByName(later.select(owner, "text_key", "start", (F.col("start") + length).alias("stop")))
     return cut_lineage(
-        spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")).mapInArrow(
-            _merge, "text_key string, spans array<struct<start: int, stop: int>>"
+        spans.groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")).mapInArrow(
+            _merge, "id long, text_key string, spans array<struct<start: int, stop: int>>"
         )
     )
 
@@ -299,17 +323,24 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", group_limit: int = GROUP_LIMIT
+    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", group_limit: int = GROUP_LIMIT,
+    keep_first: bool = False,
 ) -> DataFrame:
-    """One row per document: id, the bytes that stay, and how many bytes and runs were removed."""
+    """One row per document: id, the bytes that stay, and how many bytes and runs were removed.
+
+    All copies of a passage go, or with ``keep_first`` all but the first one, by id and position.
+    """
     text = F.coalesce(F.col(text_column), F.lit(""))
     docs = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"), F.md5(text).alias("text_key"))
-    spans = repeated_spans(docs, length, group_limit)
+    spans = repeated_spans(docs, length, group_limit, keep_first)
     total = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
     spans = F.broadcast(spans) if total <= _SMALL else spans.hint("shuffle_hash")
+    own = F.col("doc.text_key") == F.col("repeat.text_key")
+    if keep_first:
+        own &= F.col("doc.id").eqNullSafe(F.col("repeat.id"))
     return (
-        docs.join(spans, "text_key", "left")
-        .select("id", "text", "spans")
+        docs.alias("doc").join(spans.alias("repeat"), own, "left")
+        .select("doc.id", "doc.text", "repeat.spans")
         .mapInArrow(_remove, "id long, kept binary, n_removed long, n_spans long")
         .withColumnRenamed("id", id_column)
     )

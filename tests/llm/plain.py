@@ -82,6 +82,19 @@ def repeated_bytes(texts: list[str | None], length: int) -> list[tuple[int, int,
     return result
 
 
+def later_copies(texts: list[str | None], length: int) -> list[bytes]:
+    """What stays of each text without strings that occurred before, in an earlier text or earlier in the same one."""
+    seen, result = set(), []
+    for data in ((t or "").encode() for t in texts):
+        gone = bytearray(len(data))
+        for i in range(len(data) - length + 1):
+            if data[i : i + length] in seen:
+                gone[i : i + length] = b"\1" * length
+            seen.add(data[i : i + length])
+        result.append(bytes(b for b, g in zip(data, gone, strict=True) if not g))
+    return result
+
+
 def ids_crc(ids: list[int]) -> int:
     return zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
 
