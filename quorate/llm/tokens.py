@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words that a task remembers before it starts afresh.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 #: Marks that the tokenizer separates from a letter or digit before them.
 _MARKS = '.,!?#$%&*|;:)"'
 #: Stems without combining marks that end in a letter or digit; only these may be lower-cased beforehand.
@@ -29,7 +29,7 @@ _WHOLE = re.compile("[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 _BETWEEN = "\x01"
 _TOGETHER = 1000
 #: Bytes of text that are worked on at once; a longer text is taken alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def release_memory() -> None:
