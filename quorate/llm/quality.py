@@ -54,7 +54,7 @@ _PAIR_BITS = 26
 #: Binary logarithm of the blocks that the table of those bits is made in.
 _BLOCK_BITS = 6
 #: Bytes of text worked on at once; each takes about a hundred bytes of memory.
-_SLICE = 1 << 19
+_SLICE = 1 << 18
 
 
 def _text_key(of: str = "") -> Column:

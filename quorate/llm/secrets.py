@@ -46,8 +46,6 @@ _STRING = re.compile(
     r"(?:(?:[A-Za-z0-9+/]{60,76}(?:\r?\n|(?:\\r)?\\n)[ \t]*)+[A-Za-z0-9+/]+|[A-Za-z0-9+/_-]{16,})={0,2}(?![A-Za-z0-9+/_-])",
     re.ASCII,
 )
-#: Characters between a sensitive word and the begin of a candidate, at most; line ends count as any other.
-_REACH = 40
 #: Texts without any of these hold no span of any kind.
 _ANY = (
     r"(?i)password|passwd|secret|token|api_?key|AKIA|[0-9a-f]{24}"
@@ -101,8 +99,11 @@ def text_around(text: str, start: int, end: int, surroundings: int) -> str:
     return before[max(0, len(before) - surroundings) :] + after[:surroundings]
 
 
-def find_secrets(text: str, least_novelty: float = 0.85, surroundings: int = 1000) -> list[tuple[int, int, str]]:
-    """Spans as (start, end, kind), by start and then kind."""
+def find_secrets(text: str, least_novelty: float = 0.85, surroundings: int = 1000, reach: int = 40) -> list[tuple[int, int, str]]:
+    """Spans as (start, end, kind), by start and then kind.
+
+    A candidate for novelty begins at most ``reach`` characters after a sensitive word; line ends count as any other.
+    """
     spans = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     spans += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
@@ -111,7 +112,7 @@ def find_secrets(text: str, least_novelty: float = 0.85, surroundings: int = 100
     for match in _STRING.finditer(text) if words else ():
         start, end = match.span()
         word = bisect_right(words, start)
-        if not word or start - words[word - 1] > _REACH:
+        if not word or start - words[word - 1] > reach:
             continue
         mixed = any(c.isdigit() for c in match[0]) and any(c.isalpha() for c in match[0])
         if not mixed or any(s <= start and end <= e for s, e, _ in spans):
@@ -121,8 +122,8 @@ def find_secrets(text: str, least_novelty: float = 0.85, surroundings: int = 100
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
-def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: id and its spans as an array of (start, end, kind)."""
+def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", reach: int = 40) -> DataFrame:
+    """One row per document: id and its spans as an array of (start, end, kind); ``reach`` as in :func:`find_secrets`."""
     kind = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +132,7 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             likely = pc.fill_null(pc.match_substring_regex(batch.column("text"), _ANY), False)
             rows = pc.indices_nonzero(likely)
             for row, text in zip(rows.to_pylist(), batch.column("text").take(rows).to_pylist(), strict=True):
-                spans[row] = [{"start": s, "end": e, "kind": k} for s, e, k in find_secrets(text)]
+                spans[row] = [{"start": s, "end": e, "kind": k} for s, e, k in find_secrets(text, reach=reach)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(spans, pa.list_(kind))], ["id", "spans"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))

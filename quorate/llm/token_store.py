@@ -131,6 +131,14 @@ class TokenFile:
         return b"".join([head, own.to_bytes(), bounds.to_bytes(), ids.astype(f"<u{width}").tobytes()])
 
 
+def _with_scheme(spark: SparkSession, folder: str) -> str:
+    """``folder`` in the file system that Spark itself would take it from."""
+    if "://" in folder or folder.startswith("file:"):
+        return folder
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    return folder if default.startswith("file:") else default.rstrip("/") + folder
+
+
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
 
@@ -143,6 +151,7 @@ def write_token_files(
     Each task writes files of its own names and reports them, so the manifest
     lists every document once even if tasks are repeated after a loss.
     """
+    folder = _with_scheme(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _file_system(folder)
@@ -184,6 +193,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, manifest: DataFrame, folder: str) -> DataFrame:
     """One row per document from the files: doc_id, start among all ids, n_tokens and crc32 of its ids."""
+    folder = _with_scheme(spark, folder)
     before = Window.orderBy("partition", "number").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.withColumn("base", F.coalesce(F.sum("ids").over(before), F.lit(0)))
 
