@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorate.llm.tokens import encoded_slices
-from quorate.session import cut_lineage
+from quorate.session import arrow_batches, cut_lineage
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PACKED = f"{_PIECES}, sequence_id long, offset long, fill long"
 #: Pieces that one task packs at once.
 TASK_PIECES = 500_000
+#: Texts that are handed to a task's Python process at once.
+_TEXTS = 1000
 #: Partitions whose underfull sequences meet in one partition of the next round.
 FAN_IN = 8
 
@@ -154,6 +156,8 @@ def pack_documents(
 ) -> DataFrame:
     """Sequences of at most ``capacity`` ids over all ``docs``: one row per piece with its place."""
     pieces = token_pieces(docs, tokenizer_path, capacity, end_id, id_column, text_column)
-    return pack_pieces(pieces, capacity).select(
+    with arrow_batches(docs.sparkSession, _TEXTS):
+        packed = pack_pieces(pieces, capacity)
+    return packed.select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )

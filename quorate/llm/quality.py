@@ -41,7 +41,7 @@ from pyspark.sql.types import StructType
 
 from quorate.llm.tokens import text_slices
 from quorate.operators.joins import broadcast_if_small
-from quorate.session import cut_lineage, scratch_path
+from quorate.session import arrow_batches, cut_lineage, scratch_path
 
 SYMBOLS = 32
 ORDER = 4
@@ -55,6 +55,8 @@ _PAIR_BITS = 26
 _BLOCK_BITS = 6
 #: Bytes of text worked on at once; each takes about a hundred bytes of memory.
 _SLICE = 1 << 18
+#: Texts that are handed to a task's Python process at once.
+_TEXTS = 1000
 
 
 def _text_key(of: str = "") -> Column:
@@ -466,7 +468,8 @@ def score(
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
     marked = docs.select("doc_id", "lang", "text").join(broadcast_if_small(good), F.col("doc_id") == F.col("_good"), "left")
     marked = marked.select("doc_id", "lang", _text_key().alias("text_key"), "text", F.col("_good").isNotNull().alias("trusted"))
-    scored = cut_lineage(perplexity(marked, train(marked, frequent_share)))
+    with arrow_batches(docs.sparkSession, _TEXTS):
+        scored = cut_lineage(perplexity(marked, train(marked, frequent_share)))
     limit = (F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * margin).alias("own")
     # The row with every true is over all languages.
     limits = cut_lineage(
