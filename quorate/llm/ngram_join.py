@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from quorate.llm.components import components
 from quorate.llm.shingles import mix, shingle_sets
 from quorate.operators.joins import broadcast_if_small
-from quorate.session import cut_lineage, written
+from quorate.session import arrow_batches, cut_lineage, written
 
 #: At most so many frequent shingles are sent to the executors; a corpus of n shingles has
 #: no more than this many that occur n / FREQUENT times.
@@ -40,7 +40,9 @@ _RARE = 20
 #: Classes of hashes that a set's shingles are counted by.
 _SKETCH = 64
 #: Shingles that a task counts at once.
-_COUNTED = 4_000_000
+_COUNTED = 2_000_000
+#: Texts that are handed to a task's Python process at once.
+_TEXTS = 1000
 
 
 def frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +194,8 @@ def similar_groups(
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     docs = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"), F.md5(text).alias("text_key"))
-    rows = _profiles(docs, words, percent)
+    with arrow_batches(docs.sparkSession, _TEXTS):
+        rows = _profiles(docs, words, percent)
     # The smallest id stands for its class; one with an id goes before one without.
     stands = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "text_key")).alias("stands")
     classes = cut_lineage(
