@@ -21,6 +21,8 @@ class Settings:
     chunk_rows    rows per chunk of a sequential fold; a key larger than this
                   is folded as several parallel chunks, exactly (see
                   quorate.operators.fixpoint)
+    buckets       parts of a keyed table or stream state; a batch rewrites
+                  those it touches, so large tables want more of them
     """
 
     anchor: str = "USDTRY"
@@ -33,6 +35,7 @@ class Settings:
     lateness_ms: int = 60_000
     zone: str = "Europe/Istanbul"
     chunk_rows: int = 1_000_000
+    buckets: int = 32
     jump_filter_name: str = "jumpThresholdFilter"
     # Instruments the default jump filter covers when no assignment table is given.
     default_jump_scope: tuple[str, ...] = field(default=("USDTRY", "EURUSD"))

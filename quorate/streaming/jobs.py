@@ -22,6 +22,7 @@ from quorate.plans.rates import CYCLE_UNIT
 from quorate.schemas import ADMITTED_COLUMNS, SERIES_KEYS, TICK_COLUMNS
 from quorate.session import read_table, scratch_path
 from quorate.settings import DEFAULTS
+from quorate.sinks.bucketed_table import BucketedTable
 from quorate.sources import service_logs
 from quorate.sources.rate_topic import TOPIC_COLUMNS, from_offsets
 from quorate.streaming.landing import land_in_chunks
@@ -36,7 +37,10 @@ CHUNKS = 4
 # ---------------------------------------------------------------- admission steps
 
 def admission_step(scope: DataFrame, ttl_ms: int = DEFAULTS.ttl_ms):
-    """Consumer step: resume admission from each series' last accepted tick."""
+    """Consumer step: resume admission from each series' last accepted tick.
+
+    Later ticks arrive at or after the book's watermark, so a series that has expired there leaves the state.
+    """
 
     def step(released: DataFrame, limits: DataFrame, carried: DataFrame):
         seeds = carried.withColumn("_seed", F.lit(True))
@@ -50,8 +54,8 @@ def admission_step(scope: DataFrame, ttl_ms: int = DEFAULTS.ttl_ms):
         state = last.select(
             *SERIES_KEYS, F.col("_l.bid").alias("bid"), F.col("_l.ask").alias("ask"),
             F.col("_l.ts_ms").alias("ts_ms"), F.col("_l.arrival_ms").alias("arrival_ms"), F.col("_l.seq").alias("seq"),
-        ).select(*TICK_COLUMNS)
-        return {"admitted": out}, state, [labelled]
+        ).join(limits, "book", "left").filter(F.col("_limit").isNull() | (F.col("_limit") - F.col("arrival_ms") <= ttl_ms))
+        return {"admitted": out}, state.select(*TICK_COLUMNS), [labelled]
 
     return step
 
@@ -193,29 +197,18 @@ def history_view(retained: DataFrame, as_of: int | None, ttl_ms: int = DEFAULTS.
 
 
 def history_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The bounded history table maintained batch by batch from a stream of admission labels."""
+    """The bounded history table maintained batch by batch from a stream of admission labels.
+
+    A batch rewrites only the buckets of the series that it holds.
+    """
     root = scratch_path(spark, "history-table")
     source = f"{root}/admitted"
     labels = tick_admission(spark, folder).select(*ADMITTED_COLUMNS)
 
+    table = BucketedTable(spark, f"{root}/table", TICK_SCHEMA, SERIES_KEYS)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = batch_id - 1
-        if prev >= 0:
-            state = spark.read.schema(TICK_SCHEMA).parquet(f"{root}/state/b={prev}/retained")
-            as_of_prev = spark.read.schema("as_of bigint").parquet(f"{root}/state/b={prev}/as_of").first()[0]
-        else:
-            state = spark.createDataFrame([], TICK_SCHEMA)
-            as_of_prev = None
-        batch_max = batch.filter("status != 'REJECTED'").agg(F.max("arrival_ms")).first()[0]
-        as_of = max(v for v in (as_of_prev, batch_max) if v is not None) if (as_of_prev or batch_max) else None
-        retained = merge_history(state, batch)
-        retained.write.mode("overwrite").parquet(f"{root}/state/b={batch_id}/retained")
-        spark.createDataFrame([(as_of,)], "as_of bigint").write.mode("overwrite").parquet(
-            f"{root}/state/b={batch_id}/as_of"
-        )
-        kept = spark.read.schema(TICK_SCHEMA).parquet(f"{root}/state/b={batch_id}/retained")
-        history_view(kept, as_of).write.mode("overwrite").parquet(f"{root}/table/b={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{root}/progress")
+        table.upsert(batch_id, batch, merge_history)
 
     def run() -> None:
         q = (
@@ -225,11 +218,9 @@ def history_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
         q.awaitTermination()
 
     land_and_run(labels, source, run)
-    last = spark.read.schema("batch_id bigint").parquet(f"{root}/progress").agg(F.max("batch_id")).first()[0]
-    return spark.read.schema(
-        "book string, platform string, rate_name string, position int, seq bigint, bid double, ask double, "
-        "ts_ms bigint, arrival_ms bigint"
-    ).parquet(f"{root}/table/b={last}").select(*HISTORY_COLUMNS)
+    retained = table.read()
+    # A series' newest accepted tick is always retained, so the newest of all is too.
+    return history_view(retained, retained.agg(F.max("arrival_ms")).first()[0]).select(*HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- topic and logs

@@ -8,10 +8,11 @@ them: every later non-late tick arrives at or after the watermark, so released
 ticks already come in their final (arrival_ms, seq) order, and a fold over the
 released ticks, resumed batch after batch, equals the batch fold over all of them.
 
-Each micro-batch runs through ``foreachBatch``.  Its state (book maxima, the
-buffer and the consumer's own state) is written under ``state/b=<id>`` and its
-outputs under ``out/<name>/b=<id>``; a replayed batch rewrites exactly those
-folders, so restarts never lose or repeat rows.  ``finish`` releases what is still
+Each micro-batch runs through ``foreachBatch``.  The state (book maxima, the
+buffer and the consumer's own state) is kept in tables bucketed by book: a book's
+watermark only moves when it gets ticks, so a batch reads and rewrites the buckets
+of its own books and leaves the rest alone.  Outputs go to ``out/<name>/b=<id>``.  A
+replayed batch rewrites exactly its own folders, so restarts never lose or repeat rows.  ``finish`` releases what is still
 buffered once the input is known to be complete.
 """
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from quorate.operators.lateness import with_prior_max
 from quorate.schemas import TICK_COLUMNS
+from quorate.sinks.bucketed_table import BucketedTable
 
 TICK_SCHEMA = (
     "book string, platform string, rate_name string, bid double, ask double, ts_ms bigint, "
@@ -45,22 +47,18 @@ class OrderedTickRelease:
         self.root = root.rstrip("/")
         self.lateness_ms = lateness_ms
         self.step = step
-        self.state_schema = state_schema
-
-    def _state(self, batch_id: int, part: str, schema: str) -> DataFrame:
-        if batch_id < 0:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/state/b={batch_id}/{part}")
+        self.books, self.buffer, self.consumer = (
+            BucketedTable(spark, f"{self.root}/state/{part}", schema, ["book"])
+            for part, schema in (("books", BOOKS_SCHEMA), ("buffer", TICK_SCHEMA), ("consumer", state_schema))
+        )
 
     def _write(self, df: DataFrame, path: str) -> None:
         df.write.mode("overwrite").parquet(path)
 
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        prev = batch_id - 1
-        books = self._state(prev, "books", BOOKS_SCHEMA)
-        buffer = self._state(prev, "buffer", TICK_SCHEMA)
-        carried = self._state(prev, "consumer", self.state_schema)
         ticks = batch.select(*TICK_COLUMNS)
+        touched = set(range(self.books.buckets)) if final else self.books.touched(ticks)
+        books, buffer, carried = (t.read(batch_id - 1, touched) for t in (self.books, self.buffer, self.consumer))
 
         scanned = with_prior_max(ticks, "book").join(books, "book", "left")
         prior = F.greatest(F.col("prior_max"), F.col("max_arrival"))
@@ -90,14 +88,11 @@ class OrderedTickRelease:
         self._write(late, f"{self.root}/out/late/b={batch_id}")
         for name, df in outputs.items():
             self._write(df, f"{self.root}/out/{name}/b={batch_id}")
-        self._write(new_books, f"{self.root}/state/b={batch_id}/books")
-        self._write(kept, f"{self.root}/state/b={batch_id}/buffer")
-        self._write(consumer_state, f"{self.root}/state/b={batch_id}/consumer")
+        self.books.replace(batch_id, touched, new_books)
+        self.buffer.replace(batch_id, touched, kept)
+        self.consumer.replace(batch_id, touched, consumer_state)
         for kept_frame in (flagged, new_books, pool, *held):
             kept_frame.unpersist()
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
-            f"{self.root}/progress"
-        )
 
     def run(self, source: DataFrame, max_files: int | None = None) -> None:
         """Process everything now available in ``source`` (a streaming frame), then stop."""
@@ -109,20 +104,10 @@ class OrderedTickRelease:
         )
         query.awaitTermination()
 
-    def last_batch_id(self) -> int:
-        try:
-            top = self.spark.read.schema("batch_id bigint").parquet(f"{self.root}/progress").agg(F.max("batch_id"))
-            value = top.first()[0]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            value = None
-        return -1 if value is None else int(value)
-
     def finish(self) -> None:
         """Release all buffered ticks: the input is complete."""
         empty = self.spark.createDataFrame([], TICK_SCHEMA)
-        self.process(empty, self.last_batch_id() + 1, final=True)
+        self.process(empty, self.consumer.last_batch_id() + 1, final=True)
 
     def output(self, name: str, schema: str) -> DataFrame:
         """Every row a job emitted under ``name``, over all micro-batches."""
