@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quorate.operators import admission as adm
 from quorate.operators import history as hist
-from quorate.operators import reports
+from quorate.operators import reports, side_by_side
 from quorate.plans.feeds import feed_tick_landing, filter_scope, merge_feeds
 from quorate.session import cut_lineage
 from quorate.settings import DEFAULTS
@@ -74,3 +74,13 @@ def custom_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def _sane_quote(platform: str, rate_name: str, last: dict, cand: dict) -> bool:
     return cand["bid"] > 0 and cand["ask"] > 0 and cand["ask"] >= cand["bid"]
+
+
+def best_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which platforms offer the best bid and ask of each instrument, and when the two cross."""
+    return side_by_side.best_quotes(adm.accepted(tick_admission(spark, folder)))
+
+
+def misjudged_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Good prices that the filters rejected and spikes that they let through, judged by the other platforms."""
+    return side_by_side.misjudged_ticks(tick_admission(spark, folder))
