@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorate.operators import admission as adm
-from quorate.operators import cycles, pricing, replay, windows
+from quorate.operators import cycles, outages, pricing, replay, windows
 from quorate.operators.bars import minute_bars
 from quorate.operators.delivery import deliveries, quarter_of_each_minute
 from quorate.plans.admission import tick_admission
 from quorate.plans.feeds import feed_tick_landing, filter_scope, subscribed_universe
+from quorate.plans.logs import service_log_shipping
 from quorate.session import cut_lineage, read_table, scratch_path
 from quorate.settings import DEFAULTS, Settings
 from quorate.sinks.rate_topic import deliver, topic_records
@@ -139,6 +140,16 @@ def filter_backtest(
     return as_is.join(new, keys, "full").select(*keys, "bid", "ask", "new_bid", "new_ask")
 
 
+def rate_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Why a book stopped publishing: stretches of over ten seconds without new rates, with what held them up."""
+    folded = rate_cycle_fold(spark, folder, lives=True)
+    events = service_log_shipping(spark, folder).filter(F.col("level").isin("ERROR", "FATAL"))
+    errors = events.select(F.get_json_object(F.col("extra")["contextMap"], "$.book").alias("book"), "time_ms")
+    return outages.rate_outages(
+        feed_tick_landing(spark, folder), cycles.fold_snapshots(folded), cycles.fold_lives(folded), subscribed_universe(spark, folder), errors
+    )
+
+
 def rate_cycles_admission(spark: SparkSession, folder: str) -> DataFrame:
     """Admission labels written by the exact cycle job as its side table.
 

@@ -43,12 +43,13 @@ def admission_model(ticks, max_jump_of, ttl=10_000):
 
 
 def cycles_model(ticks, universe, max_jump_of, ttl=10_000, keep=10, interval=100, anchor="USDTRY", quorum=2,
-                 partial=False, accept=None, left=None, waiting=None, until=None, kept=None):
+                 partial=False, accept=None, left=None, waiting=None, until=None, kept=None, lacking=None):
     """Exact cycles, evaluating every cycle instant.  Returns {(book, cycle_ms): {platform/name: (bid, ask)}}.
 
     ``left`` gets, by book and fired cycle, the number of active quotes left and their newest and oldest time;
     with ``until``, ticks and cycles end there and ``kept`` gets each live series' retained ticks.
-    ``waiting`` gets each book's cycles that had an anchor quote but didn't fire.
+    ``waiting`` gets each book's cycles that had an anchor quote but didn't fire, and ``lacking`` the
+    instruments that each cycle had too few platforms of.
     """
     by_book = defaultdict(list)
     for t in ticks:
@@ -80,6 +81,8 @@ def cycles_model(ticks, universe, max_jump_of, ttl=10_000, keep=10, interval=100
             counts = defaultdict(int)
             for (_, name) in snap:
                 counts[name] += 1
+            if lacking is not None:
+                lacking[(book, c)] = [n for n in {anchor, *universe} if counts[n] < quorum]
             if counts[anchor] < quorum or (not partial and any(counts[u] < quorum for u in universe)):
                 if waiting is not None and counts[anchor]:
                     waiting.add((book, c))
