@@ -16,9 +16,10 @@ from pyspark.sql.window import Window
 
 from quorate.operators import admission as adm
 from quorate.operators import cycles, pricing, windows
+from quorate.operators.restatement import RATE_KEYS, restate
 from quorate.plans.admission import tick_admission
 from quorate.plans.feeds import feed_tick_landing, filter_scope, subscribed_universe
-from quorate.plans.rates import CYCLE_UNIT
+from quorate.plans.rates import CYCLE_UNIT, rate_cycles_batch
 from quorate.schemas import ADMITTED_COLUMNS, SERIES_KEYS, TICK_COLUMNS
 from quorate.session import read_table, scratch_path
 from quorate.settings import DEFAULTS
@@ -166,6 +167,17 @@ def rate_cycles_stream(spark: SparkSession, folder: str, custom: Sequence[adm.Ra
     return release.output("rates", RATES_SCHEMA)
 
 
+def rate_restatement(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Correct the rates that the stream published without late deliveries, and return the changes.
+
+    The table of published rates lives under ``root``; a run that finds one there corrects it again.
+    """
+    table = BucketedTable(spark, root or scratch_path(spark, "published-rates"), RATES_SCHEMA, RATE_KEYS)
+    if table.last_batch_id() < 0:
+        table.replace(0, range(table.buckets), rate_cycles_stream(spark, folder))
+    return restate(table, rate_cycles_batch(spark, folder))
+
+
 # ---------------------------------------------------------------- history table
 
 HISTORY_COLUMNS = ["book", "platform", "rate_name", "position", "seq", "bid", "ask", "ts_ms", "arrival_ms"]
