@@ -250,11 +250,12 @@ def _has_bit(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _bit_table(keys: DataFrame) -> np.ndarray:
     """The bits of all values of the column ``key``."""
     place = F.shiftrightunsigned("key", 64 - _PAIR_BITS)
-    bit = F.call_function("shiftleft", F.lit(1), place.bitwiseAND(7).cast("int"))
-    found = keys.groupBy(F.shiftrightunsigned(place, 3).alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(1 << (_PAIR_BITS - 3), np.uint8)
-    bits[found["byte"].to_numpy()] = found["bits"].to_numpy()
-    return bits
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    # 64 bits a row, so that the largest table comes as 2**20 rows.
+    found = keys.groupBy(F.shiftrightunsigned(place, 6).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << (_PAIR_BITS - 6), "<i8")
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint8)
 
 
 def count_pairs(texts: DataFrame) -> DataFrame:
