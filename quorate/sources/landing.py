@@ -2,11 +2,11 @@
 
 Under its root the table has
 
-* ``ticks/run=<id>``: accepted ticks of one run, in folders of books that hash alike;
-* ``rejects/run=<id>``: messages that run could not parse, with their text and a reason;
-* ``commits``: one row per finished run, with the source files that it read.
+* ``messages/run=<id>``: what one run parsed, written in one pass: its accepted ticks in the folder
+  ``part=ticks`` and, with their text and a reason, the messages that it could not parse in ``part=rejects``;
+* ``landings``: one row per finished run, with the source files that it read.
 
-A run counts once its commit is written, in one file.  After a stop before that, the
+A run counts once its row is written, in one file.  After a stop before that, the
 next run reads the same files again and nobody reads the folders left behind, so ticks
 are neither lost nor repeated.  Of two runs at the same time only one commits;
 the files of the other are read again.  A source file that was changed or
@@ -36,8 +36,7 @@ _COMMITS = (
     "number bigint, run string, anew boolean, last_seq bigint, "
     "files array<struct<feed: string, path: string, modified: bigint, length: bigint>>"
 )
-#: Folders that the ticks of a run are dealt to by book.
-BOOK_FOLDERS = 8
+_MESSAGES = f"{TICKS}, raw string, reason string"
 
 File = tuple[str, str, int, int]
 
@@ -69,7 +68,7 @@ class TickTable:
 
     def commits(self) -> list:
         """Finished runs since the table last began anew, in order."""
-        commits = f"{self.root}/commits"
+        commits = f"{self.root}/landings"
         self.spark.createDataFrame([], _COMMITS).write.mode("ignore").parquet(commits)
         first: dict[int, object] = {}
         for row in sorted(self.spark.read.schema(_COMMITS).parquet(commits).collect(), key=lambda r: (r.number, r.run)):
@@ -78,21 +77,22 @@ class TickTable:
         begin = max((i for i, r in enumerate(runs) if r.anew), default=0)
         return runs[begin:]
 
-    def _read(self, part: str, schema: str, runs: list) -> DataFrame:
+    def _read(self, schema: str, runs: list) -> DataFrame:
+        """The columns of ``schema`` of all that ``runs`` parsed, with the ``part`` it belongs to."""
         if not runs:
-            return self.spark.createDataFrame([], schema)
-        base = f"{self.root}/{part}"
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/run={r.run}" for r in runs]).select(
-            *[f.split()[0] for f in schema.split(", ")]
-        )
+            return self.spark.createDataFrame([], f"{schema}, part string")
+        base = f"{self.root}/messages"
+        paths = [f"{base}/run={r.run}" for r in runs]
+        rows = self.spark.read.schema(f"{schema}, part string").option("basePath", base).parquet(*paths)
+        return rows.select(*[f.split()[0] for f in schema.split(", ")], "part")
 
     def ticks(self) -> DataFrame:
         """Every landed tick, whatever its instrument, with the feed it came from."""
-        return self._read("ticks", TICKS, self.commits())
+        return self._read(TICKS, self.commits()).filter(F.col("part") == "ticks").drop("part")
 
     def rejects(self) -> DataFrame:
         """Every message that could not be parsed."""
-        return self._read("rejects", REJECTS, self.commits())
+        return self._read(REJECTS, self.commits()).filter(F.col("part") == "rejects").drop("part")
 
     def land(self, feeds: list[Feed]) -> int:
         """Parse and add what has landed since the last run; returns the number of files read."""
@@ -114,20 +114,14 @@ class TickTable:
                 parsed = rows if parsed is None else parsed.unionByName(rows)
         last_seq = max((r.last_seq for r in runs if r.last_seq is not None), default=None) if not anew else None
         if parsed is None:
-            ticks, rejects = (self.spark.createDataFrame([], s) for s in (TICKS, REJECTS))
+            messages = self.spark.createDataFrame([], f"{_MESSAGES}, part string")
         else:
-            ticks = parsed.filter("accepted").select("feed", "seq", *[c for c in TICK_COLUMNS if c != "seq"])
-            rejects = parsed.filter("NOT accepted").select("feed", "seq", "book", "platform", "arrival_ms", "raw", "reason")
+            part = F.when(F.col("accepted"), F.lit("ticks")).otherwise(F.lit("rejects")).alias("part")
+            messages = parsed.select("feed", "seq", *[c for c in TICK_COLUMNS if c != "seq"], "raw", "reason", part)
         if last_seq is not None:
-            ticks = self._unseen(ticks, self._read("ticks", TICKS, runs), last_seq)
-            rejects = self._unseen(rejects, self._read("rejects", REJECTS, runs), last_seq)
-        folder = F.pmod(F.xxhash64("book"), F.lit(BOOK_FOLDERS)).alias("books")
-        dealt = ticks.select("*", folder).hint("rebalance", "books")
-        dealt.write.partitionBy("books").parquet(f"{self.root}/ticks/run={run}")
-        rejects.write.parquet(f"{self.root}/rejects/run={run}")
-        written = self.spark.read.schema(TICKS).parquet(f"{self.root}/ticks/run={run}").select("seq")
-        refused = self.spark.read.schema(REJECTS).parquet(f"{self.root}/rejects/run={run}").select("seq")
-        newest = written.unionByName(refused).agg(F.max("seq")).first()[0]
+            messages = self._unseen(messages, self._read(TICKS, runs), last_seq)
+        messages.write.partitionBy("part").parquet(f"{self.root}/messages/run={run}")
+        newest = self.spark.read.schema("seq bigint").parquet(f"{self.root}/messages/run={run}").agg(F.max("seq")).first()[0]
         self._commit((runs[-1].number + 1 if runs else 0, run, anew, newest, sorted(files)))
         return len(files)
 
@@ -139,4 +133,4 @@ class TickTable:
         return rows.join(repeats, key, "left_anti")
 
     def _commit(self, row: tuple) -> None:
-        self.spark.createDataFrame([row], _COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        self.spark.createDataFrame([row], _COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/landings")

@@ -28,16 +28,17 @@ def parse_line_feed(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     the tick with ``ts_ms = arrival_ms``.  Repeated deliveries of one seq count once.
     With ``keep_raw`` the text of rejected messages is kept as ``raw`` for the quarantine.
     """
-    msgs = lines.filter(F.col("value").contains("|"))
-    fields = pipe_fields(F.col("value"))
-    parsed = msgs.select(
+    # Each split and each parsed value is a column of its own, so that what reads it twice computes it once.
+    msgs = lines.filter(F.col("value").contains("|")).withColumn("_fields", pipe_fields(F.col("value")))
+    texts = msgs.select(
         "seq", "book", "platform", "arrival_ms", F.col("value").alias("raw"),
-        F.size(fields).alias("_n"),
-        F.get(fields, 0).alias("_name"),
-        decimal_or_null(third_colon_part(F.get(fields, 1))).alias("_bid"),
-        decimal_or_null(third_colon_part(F.get(fields, 2))).alias("_ask"),
-        iso_instant_ms(third_colon_part(F.get(fields, 3))).alias("_ts"),
+        F.size("_fields").alias("_n"),
+        F.get("_fields", 0).alias("_name"),
+        *[third_colon_part(F.get("_fields", i)).alias(c) for i, c in enumerate(("_bid", "_ask", "_ts"), 1)],
     )
+    parsed = texts.withColumns({
+        "_bid": decimal_or_null(F.col("_bid")), "_ask": decimal_or_null(F.col("_ask")), "_ts": iso_instant_ms(F.col("_ts")),
+    })
     reason = (
         F.when(F.col("_n") < 4, F.lit(TOO_FEW_FIELDS))
         .when(F.col("_bid").isNull(), F.lit(BAD_BID))

@@ -97,3 +97,21 @@ def test_subscriptions_apply_when_the_table_is_read(spark, folder):
         assert sorted(r.seq for r in feeds.feed_tick_landing(spark, where).collect()) == kept
         refused = feeds.feed_quarantine(spark, where).groupBy("reason").agg(F.count("*")).collect()
         assert dict(map(tuple, refused)) == {"bad_bid": 1} | ({"unsubscribed": 1} if len(kept) == 1 else {})
+
+
+def test_each_message_is_parsed_once(spark, folder, monkeypatch):
+    where, add = folder
+    add(_line(1), _line(2), _line(3, "x"))
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        parsed.add(1)
+        return text
+
+    parse = feeds.parse_line_feed
+    seen = counted.asNondeterministic()  # so that it runs once whenever a row is read
+    monkeypatch.setattr(feeds, "parse_line_feed", lambda lines, keep_raw: parse(lines.withColumn("value", seen("value")), keep_raw))
+    table = feeds.land_feeds(spark, where, f"{where}/table")
+    assert _seqs(table) == [1, 2] and table.rejects().count() == 1
+    assert parsed.value == 3
