@@ -312,6 +312,103 @@ def _make_fold(
     return fold
 
 
+def sweep_counts(
+    ticks: DataFrame, thresholds: Sequence[float], ttl_ms: int = DEFAULTS.ttl_ms, chunk_rows: int = DEFAULTS.chunk_rows
+) -> DataFrame:
+    """How many ticks of each chunk of a series would be FIRST, UPDATE and REJECTED per jump threshold.
+
+    ``ticks`` carry ``max_jump``, which each threshold replaces unless it is null.  A series is sorted and
+    read once for all thresholds, and only the counts leave the fold.
+    """
+    rows, chunks, multi = gap_chunks(
+        ticks.select(*SERIES_KEYS, "bid", "ask", "arrival_ms", "seq", "max_jump"), SERIES_KEYS, "arrival_ms", ttl_ms, chunk_rows
+    )
+    unit = [*SERIES_KEYS, "segment", "chunk"]
+    fold = _make_sweep_fold([float(t) for t in thresholds], ttl_ms, unit)
+    schema = (
+        "book string, platform string, rate_name string, segment bigint, chunk bigint, kind string, state string, "
+        "threshold double, n_first bigint, n_update bigint, n_rejected bigint"
+    )
+    return fold_to_fixpoint(rows, chunks, unit, ["arrival_ms", "seq"], fold, schema, multi)
+
+
+def _make_sweep_fold(thresholds: list[float], ttl_ms: int, unit: list[str]):
+    columns = [*unit, "kind", "state", "threshold", "n_first", "n_update", "n_rejected"]
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = None
+        lasts: list = []  # per threshold: bid, ask and arrival of the last accepted tick, or None
+        counts: list[list[int]] = []  # per threshold: FIRST, UPDATE, REJECTED
+        out: list[tuple] = []
+
+        def close() -> None:
+            if key is not None:
+                out.extend((*key, "count", None, t, *c) for t, c in zip(thresholds, counts))
+                out.append((*key, STATE_KIND, json.dumps(lasts), None, None, None, None))
+
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            changed = np.zeros(n, dtype=bool)
+            changed[0] = True
+            for c in unit:
+                values = pdf[c].to_numpy()
+                changed[1:] |= values[1:] != values[:-1]
+            begins = np.flatnonzero(changed).tolist()
+            keys = list(zip(*(pdf[c].iloc[begins].tolist() for c in unit)))
+            seeded = pdf["_ord"].to_numpy() == 0
+            seeds = pdf["_in"].tolist()
+            bid, ask, jump = (pdf[c].to_numpy(dtype="float64") for c in ("bid", "ask", "max_jump"))
+            arrival = pdf["arrival_ms"].to_numpy(dtype="float64")
+            bids, asks, arrivals = bid.tolist(), ask.tolist(), arrival.tolist()
+            follows = ~changed[1:] & ~seeded[1:] & ~seeded[:-1] & (arrival[1:] - arrival[:-1] <= ttl_ms)
+            # Per threshold, the rows that would not be an UPDATE if the row before them was the last accepted one.
+            stops = []
+            for t in thresholds:
+                limit = np.where(np.isnan(jump[1:]), np.nan, t)
+                passes = follows & jump_ok_array(bid[1:], bid[:-1], limit) & jump_ok_array(ask[1:], ask[:-1], limit)
+                stops.append([*(np.flatnonzero(~passes) + 1).tolist(), n])
+            places = [0] * len(thresholds)
+            for k, begin, end in zip(keys, begins, [*begins[1:], n]):
+                if k != key:
+                    close()
+                    key, lasts, counts = k, [None] * len(thresholds), [[0, 0, 0] for _ in thresholds]
+                if seeded[begin]:
+                    if seeds[begin] is not None:
+                        lasts = json.loads(seeds[begin])
+                    begin += 1
+                if begin == end:
+                    continue
+                free = math.isnan(jump[begin])
+                for which, t in enumerate(thresholds):
+                    stop, place, last, count, i = stops[which], places[which], lasts[which], counts[which], begin
+                    while i < end:
+                        if last is None or arrivals[i] - last[2] > ttl_ms:
+                            count[0] += 1
+                        elif free or (jump_ok(bids[i], last[0], t) and jump_ok(asks[i], last[1], t)):
+                            count[1] += 1
+                        else:
+                            count[2] += 1
+                            i += 1
+                            continue
+                        while stop[place] <= i:
+                            place += 1
+                        following = min(stop[place], end)
+                        count[1] += following - i - 1
+                        i = following
+                        last = [bids[i - 1], asks[i - 1], arrivals[i - 1]]
+                    places[which], lasts[which] = place, last
+            if out:
+                yield pd.DataFrame.from_records(out, columns=columns)
+                out.clear()
+        close()
+        if out:
+            yield pd.DataFrame.from_records(out, columns=columns)
+
+    return fold
+
+
 def admit_ticks(
     ticks: DataFrame,
     scope: DataFrame,

@@ -105,23 +105,17 @@ def blocked_series_episodes(
 
 
 def jump_threshold_sweep(
-    ticks: DataFrame, scope: DataFrame, thresholds: Sequence[float], ttl_ms: int = DEFAULTS.ttl_ms
+    ticks: DataFrame, scope: DataFrame, thresholds: Sequence[float], ttl_ms: int = DEFAULTS.ttl_ms,
+    chunk_rows: int = DEFAULTS.chunk_rows,
 ) -> DataFrame:
-    """Admission rerun once per threshold, in one fold keyed by threshold as well as series.
+    """Admission rerun for every threshold, in one fold that reads each series once.
 
     Every in-scope jump threshold is replaced by the candidate value; series out of
     scope stay out of scope.  Counts are summed over books.
     """
-    scoped = adm.with_jump_scope(ticks, scope)
-    grid = F.array(*[F.lit(float(t)) for t in thresholds])
-    swept = scoped.withColumn("_threshold", F.explode(grid)).withColumn(
-        "max_jump", F.when(F.col("max_jump").isNotNull(), F.col("_threshold"))
-    )
-    labels = adm.admission_fold(swept, ttl_ms, extra_keys=["_threshold"])
-    return labels.groupBy(F.col("_threshold").alias("max_jump"), "platform", "rate_name").agg(
-        _count_status(adm.FIRST).alias("n_first"),
-        _count_status(adm.UPDATE).alias("n_update"),
-        _count_status(adm.REJECTED).alias("n_rejected"),
+    counts = adm.sweep_counts(adm.with_jump_scope(ticks, scope), thresholds, ttl_ms, chunk_rows)
+    return counts.groupBy(F.col("threshold").alias("max_jump"), "platform", "rate_name").agg(
+        *[F.sum(c).alias(c) for c in ("n_first", "n_update", "n_rejected")]
     )
 
 
