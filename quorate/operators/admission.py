@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quorate.operators.joins import broadcast_if_small
 from quorate.operators.fixpoint import STATE_KIND, fold_to_fixpoint
-from quorate.operators.segments import gap_chunks
+from quorate.operators.segments import fold_chunks
 from quorate.schemas import ADMITTED_COLUMNS, SERIES_KEYS
 from quorate.settings import DEFAULTS
 
@@ -185,7 +185,7 @@ def admission_fold(
     prepared = with_scope_flags(ticks, custom)
     cols = ["book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms", "seq", "max_jump", *extra]
     cols += [f"_scope_{i}" for i in range(len(custom))]
-    rows, chunks, multi = gap_chunks(prepared.select(*cols), keys, "arrival_ms", ttl_ms, chunk_rows)
+    rows, chunks, multi = fold_chunks(prepared.select(*cols), keys, "arrival_ms", ttl_ms, chunk_rows)
     unit = [*keys, "segment", "chunk"]
     fold = _make_fold(ttl_ms, fold_filters(custom), jump_filter_name, unit, extra, keep)
     types = dict(ticks.dtypes)
@@ -320,7 +320,7 @@ def sweep_counts(
     ``ticks`` carry ``max_jump``, which each threshold replaces unless it is null.  A series is sorted and
     read once for all thresholds, and only the counts leave the fold.
     """
-    rows, chunks, multi = gap_chunks(
+    rows, chunks, multi = fold_chunks(
         ticks.select(*SERIES_KEYS, "bid", "ask", "arrival_ms", "seq", "max_jump"), SERIES_KEYS, "arrival_ms", ttl_ms, chunk_rows
     )
     unit = [*SERIES_KEYS, "segment", "chunk"]

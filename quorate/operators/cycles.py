@@ -21,7 +21,7 @@ labels and the snapshots of fired cycles, and pricing (consensus and cross rates
 stays in Spark aggregations.  A failing cycle cannot be followed by a firing one
 until a tick is accepted, so cycles are only evaluated after acceptances.
 
-Books are independent.  A book is further split wherever it is silent long
+Books are independent.  A large book is further split wherever it is silent long
 enough that all of its state has provably expired: the expiry plus the longest
 possible drain of retained quotes after its last tick.  What remains is cut into
 chunks of bounded size that fold in parallel and are refolded from the previous
@@ -46,7 +46,7 @@ from quorate.operators.admission import (
 from quorate.operators.fixpoint import STATE_KIND as STATE
 from quorate.operators.fixpoint import fold_to_fixpoint
 from quorate.operators.joins import broadcast_if_small
-from quorate.operators.segments import gap_chunks
+from quorate.operators.segments import fold_chunks
 from quorate.settings import DEFAULTS, Settings
 
 LABEL, SNAPSHOT, BACKLOG, WAIT, LIFE = "label", "snapshot", "backlog", "wait", "life"
@@ -198,7 +198,7 @@ class _Book:
 
 def _make_cycle_fold(
     settings: Settings, n_universe: int, filters: Sequence[tuple[str, Callable, bool]] = (), partial: bool = False, backlog: bool = False,
-    waits: bool = False, lives: bool = False,
+    waits: bool = False, lives: bool = False, labels: bool = True,
 ):
     """The fold over sorted chunks of a book.
 
@@ -286,8 +286,10 @@ def _make_cycle_fold(
                 seq, arr = int(seq), int(arr)
                 if ts == ts:
                     ts = int(ts)
-                drain_until(arr)
-                wait_until(arr)
+                if state.pending is not None and state.pending < arr:
+                    drain_until(arr)
+                if waits:
+                    wait_until(arr)
                 now = arr
                 s = (plat, name)
                 st = state.states.get(s)
@@ -318,7 +320,8 @@ def _make_cycle_fold(
                         state.pending = -(-arr // interval) * interval
                     if waits and state.unseen is None:
                         state.unseen = -(-arr // interval) * interval
-                out.append((LABEL, bk, seq, plat, name, bid, ask, ts, arr, status, rejected_by, None, None, None, seg, chk))
+                if labels:
+                    out.append((LABEL, bk, seq, plat, name, bid, ask, ts, arr, status, rejected_by, None, None, None, seg, chk))
             if key is not None:
                 bury()
             if out:
@@ -358,22 +361,24 @@ def cycle_fold(
     backlog: bool = False,
     waits: bool = False,
     lives: bool = False,
+    labels: bool = True,
 ) -> DataFrame:
     """Run the exact fold; returns admission labels and fired snapshots in one frame (``kind``).
 
     ``universe`` has a row for each instrument (``rate_name``).  ``custom`` filters run after the configured
     ones.  With ``backlog`` each fired cycle adds a row with the quotes that it left active, and with
     ``waits`` there are spans of cycles that had an anchor quote but didn't fire.  With ``lives`` each
-    accepted tick adds a row that tells how long it was retained and when it was consumed.
+    accepted tick adds a row that tells how long it was retained and when it was consumed.  Without ``labels``
+    ticks are admitted all the same, but their labels aren't returned.
 
-    Books are cut where all state has expired and then into chunks of about
+    Large books are cut where all state has expired and then into chunks of about
     ``settings.chunk_rows`` ticks, which run in parallel to an exact fixpoint.
     """
     scoped = _prepared(ticks, scope, universe, settings, custom)
     gap = book_gap_ms(settings, n_platforms)
-    rows, chunks, multi = gap_chunks(scoped, ["book"], "arrival_ms", gap, settings.chunk_rows)
-    fold = _make_cycle_fold(settings, universe.count(), fold_filters(custom), partial, backlog, waits, lives)
-    return fold_to_fixpoint(rows, chunks, FOLD_UNIT, ["arrival_ms", "seq"], fold, FOLD_SCHEMA, multi)
+    rows, chunks, multi = fold_chunks(scoped, ["book"], "arrival_ms", gap, settings.chunk_rows)
+    fold = _make_cycle_fold(settings, universe.count(), fold_filters(custom), partial, backlog, waits, lives, labels)
+    return fold_to_fixpoint(rows, chunks, FOLD_UNIT, ["arrival_ms", "seq"], fold, FOLD_SCHEMA, multi, read_again=True)
 
 
 def resume_cycle_fold(
@@ -399,7 +404,7 @@ def resume_cycle_fold(
     """
     scoped = _prepared(ticks, scope, universe, settings, custom)
     gap = book_gap_ms(settings, n_platforms)
-    rows, chunks, multi = gap_chunks(scoped, ["book"], "arrival_ms", gap, settings.chunk_rows)
+    rows, chunks, multi = fold_chunks(scoped, ["book"], "arrival_ms", gap, settings.chunk_rows)
     state = carried.select("book", F.col("state").alias("_carried"))
     per_book = Window.partitionBy("book")
     first = F.struct("segment", "chunk") == F.min(F.struct("segment", "chunk")).over(per_book)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorate.operators.fixpoint import STATE_KIND, fold_to_fixpoint
-from quorate.operators.segments import gap_chunks
+from quorate.operators.segments import fold_chunks
 from quorate.settings import DEFAULTS, Settings
 
 _COLUMNS = ["kind", "book", "rate_name", "cycle_ms", "n_sends", "delivered_ms", "state", "segment", "chunk"]
@@ -146,6 +146,6 @@ def deliveries(
     )
     events = rates.select("book", "rate_name", F.col("cycle_ms").alias("at"), F.lit(None).cast("bigint").alias("until")).unionByName(spans)
     silent = (settings.history + 1) * (settings.ttl_ms + settings.interval_ms)
-    rows, chunks, multi = gap_chunks(events, ["book", "rate_name"], "at", silent, settings.chunk_rows)
+    rows, chunks, multi = fold_chunks(events, ["book", "rate_name"], "at", silent, settings.chunk_rows)
     done = fold_to_fixpoint(rows, chunks, _UNIT, ["at"], _make_fold(settings, outage), _SCHEMA, multi)
     return done.select("book", "cycle_ms", "rate_name", "n_sends", "delivered_ms")

@@ -2,7 +2,7 @@
 
 A fold whose state is carried from row to row (admission, exact cycles) cannot
 be split by key alone when one key holds a large share of the rows.  Here each
-key is cut into chunks (see :func:`quorate.operators.segments.gap_chunks`) and
+key is cut into chunks (see :func:`quorate.operators.segments.fold_chunks`) and
 every chunk is folded in its own task:
 
 1. Pass 0 folds every chunk from an empty state.  The first chunk of a segment
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quorate.operators.joins import broadcast_if_small
-from quorate.session import cut_lineage
+from quorate.session import cut_lineage, written_once
 
 STATE_KIND = "state"
 
@@ -64,6 +64,7 @@ def fold_to_fixpoint(
     schema: str,
     multi: bool = True,
     keep_states: bool = False,
+    read_again: bool = False,
 ) -> DataFrame:
     """Run ``fold`` over ``rows`` chunk by chunk until every chunk's start state is exact.
 
@@ -72,7 +73,8 @@ def fold_to_fixpoint(
     with ``_limit`` and optionally ``_init``.  ``multi`` False says every segment
     is a single chunk.  Returns the fold's non-state rows (with ``keep_states``
     the state rows too), each chunk's from the pass that folded it from its exact
-    incoming state.
+    incoming state.  ``read_again`` says that the result is read more than once, so
+    that it is written even if one pass is exact.
     """
     unit, order = list(unit), list(order)
     group = unit[:-1]
@@ -82,15 +84,20 @@ def fold_to_fixpoint(
     first = _folded(rows, chunks.select(*unit, "_limit", F.col("_init").alias("_in")), unit, order, fold, schema)
     if not multi:
         # Every segment is a single chunk, which starts from its known state: one pass is exact.
-        return first.filter(kinds)
-
-    kept = cut_lineage(first)
-    passes = [kept.withColumn("_pass", F.lit(0))]
-    used = cut_lineage(chunks.select(*unit, F.col("_init").alias("_in"), F.lit(0).alias("_pass")))
-    finals = kept.filter(F.col("kind") == STATE_KIND).select(*unit, F.col("state").alias("_out"))
+        return (written_once(first, "fold") if read_again else first).filter(kinds)
+
+    kept = written_once(first, "fold")
+    # A segment's only chunk was exact from the start: passes look only at segments with several.
+    several = cut_lineage(chunks.groupBy(*group).count().filter(F.col("count") > 1).drop("count"))
+    linked = cut_lineage(_match(chunks, broadcast_if_small(several), group, "left_semi"))
+    starts = linked.select(*unit, "_init")
+    used = linked.select(*unit, F.col("_init").alias("_in"), F.lit(0).alias("_pass"))
+    finals = cut_lineage(_match(
+        kept.filter(F.col("kind") == STATE_KIND).select(*unit, F.col("state").alias("_out")),
+        broadcast_if_small(linked.select(*unit)), unit, "left_semi",
+    ))
+    passes = []
     previous = Window.partitionBy(*group).orderBy("chunk")
-    starts = chunks.select(*unit, "_init")
-    n = 0
     while True:
         before = F.lag("_out").over(previous)
         wanted = _match(finals, starts, unit).select(
@@ -103,21 +110,22 @@ def fold_to_fixpoint(
         )
         if changed.isEmpty():
             break
-        n += 1
         which = broadcast_if_small(changed.select(*unit))
-        seeds = _match(changed, chunks.select(*unit, "_limit"), unit)
-        out = cut_lineage(_folded(_match(rows, which, unit, "left_semi"), seeds, unit, order, fold, schema))
-        passes.append(out.withColumn("_pass", F.lit(n)))
+        seeds = _match(changed, linked.select(*unit, "_limit"), unit)
+        out = written_once(_folded(_match(rows, which, unit, "left_semi"), seeds, unit, order, fold, schema), "fold")
+        passes.append(out)
         used = cut_lineage(
-            _match(used, which, unit, "left_anti").unionByName(changed.withColumn("_pass", F.lit(n)))
+            _match(used, which, unit, "left_anti").unionByName(changed.withColumn("_pass", F.lit(len(passes))))
         )
         finals = cut_lineage(
             _match(finals, which, unit, "left_anti").unionByName(
                 out.filter(F.col("kind") == STATE_KIND).select(*unit, F.col("state").alias("_out"))
             )
         )
-    every = passes[0]
-    for p in passes[1:]:
-        every = every.unionByName(p)
-    latest = broadcast_if_small(used.select(*unit, "_pass"))
-    return _match(every.filter(kinds), latest, [*unit, "_pass"], "left_semi").drop("_pass")
+    # Each chunk's rows come from its last pass; few chunks had more than one.
+    again = used.filter(F.col("_pass") > 0)
+    result = _match(kept.filter(kinds), broadcast_if_small(again.select(*unit)), unit, "left_anti")
+    for n, out in enumerate(passes, 1):
+        latest = again.filter(F.col("_pass") == n).select(*unit)
+        result = result.unionByName(_match(out.filter(kinds), broadcast_if_small(latest), unit, "left_semi"))
+    return result

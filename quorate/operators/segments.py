@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quorate.operators.joins import BROADCAST_ROW_LIMIT
+from quorate.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from quorate.session import cut_lineage
 
 
@@ -81,9 +81,23 @@ def gap_chunks(
     still becomes many chunks, each one task's worth.  The cut is found from the
     small per-(key, bucket) count table, never by sorting a key in one task.
     """
-    width = max(int(gap_ms), 1)
     keys = list(keys)
-    bucketed = df.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(width)))
+    bucketed = _bucketed(df, time_col, gap_ms)
+    mapping, chunks, multi = _bucket_chunks(bucketed, keys, time_col, gap_ms, chunk_rows)
+    if not with_last_segment:
+        mapping = mapping.drop("last_segment")
+    return bucketed.join(mapping, [*keys, "_bucket"]).drop("_bucket"), chunks, multi
+
+
+def _bucketed(df: DataFrame, time_col: str, gap_ms: int) -> DataFrame:
+    """``df`` with ``_bucket``, the number of the row's time bucket, one gap wide."""
+    return df.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(max(int(gap_ms), 1))))
+
+
+def _bucket_chunks(
+    bucketed: DataFrame, keys: list[str], time_col: str, gap_ms: int, chunk_rows: int
+) -> tuple[DataFrame, DataFrame, bool]:
+    """The segment, chunk and last segment of every (key, bucket), the chunks, and whether a segment has several."""
     stats = bucketed.groupBy(*keys, "_bucket").agg(
         F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.count(F.lit(1)).alias("_n")
     )
@@ -108,8 +122,35 @@ def gap_chunks(
     per_chunk = buckets.groupBy(*keys, "segment", "chunk").agg(F.min("_first").alias("_first"))
     in_segment = Window.partitionBy(*keys, "segment").orderBy("chunk")
     chunks = per_chunk.withColumn("_limit", F.lead("_first").over(in_segment))
-    mapping = buckets.select(*keys, "_bucket", "segment", "chunk", *(["last_segment"] if with_last_segment else []))
-    if n_buckets <= BROADCAST_ROW_LIMIT:
-        mapping = F.broadcast(mapping)
-    rows = bucketed.join(mapping, [*keys, "_bucket"]).drop("_bucket")
-    return rows, chunks, bool(multi)
+    mapping = buckets.select(*keys, "_bucket", "segment", "chunk", "last_segment")
+    return F.broadcast(mapping) if n_buckets <= BROADCAST_ROW_LIMIT else mapping, chunks, bool(multi)
+
+
+def fold_chunks(
+    df: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int, chunk_rows: int
+) -> tuple[DataFrame, DataFrame, bool]:
+    """:func:`gap_chunks` for folds that forget their state at idle gaps by themselves.
+
+    Such a fold may read a whole key at once, so only keys with more than ``chunk_rows`` rows are
+    cut.  All others are one chunk (segment 0, chunk 0), and their rows are neither counted by time nor
+    joined by it.  Rows without a key or time are left out.
+    """
+    keys = list(keys)
+    df = df.dropna(subset=[*keys, time_col])
+    sizes = cut_lineage(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+    is_large = F.col("_n") > max(int(chunk_rows), 1)
+    zero, none = F.lit(0).cast("bigint"), F.lit(None).cast(df.schema[time_col].dataType)
+    whole = sizes.filter(~is_large).select(
+        *keys, zero.alias("segment"), zero.alias("chunk"), none.alias("_first"), none.alias("_limit")
+    )
+    large = sizes.filter(is_large).select(*keys)
+    if large.isEmpty():
+        return df.withColumns({"segment": zero, "chunk": zero}), whole, False
+    mapping, chunks, multi = _bucket_chunks(
+        _bucketed(df, time_col, gap_ms).join(broadcast_if_small(large), keys, "left_semi"), keys, time_col, gap_ms, chunk_rows
+    )
+    rows = _bucketed(df, time_col, gap_ms).join(
+        mapping.select(*keys, "_bucket", "segment", "chunk"), [*keys, "_bucket"], "left"
+    ).drop("_bucket")
+    rows = rows.withColumns({c: F.coalesce(c, zero) for c in ("segment", "chunk")})
+    return rows, whole.unionByName(chunks), multi

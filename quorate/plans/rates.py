@@ -40,15 +40,15 @@ def cycle_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     return windows.cycle_outcome_summary(snaps, subscribed_universe(spark, folder))
 
 
-def rate_cycle_fold(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, **options) -> DataFrame:
-    """The exact fold over the landed ticks: admission labels and fired snapshots.
+def rate_cycle_fold(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, labels: bool = False, **options) -> DataFrame:
+    """The exact fold over the landed ticks: fired snapshots, and admission labels if asked for.
 
     ``options`` are those of :func:`quorate.operators.cycles.cycle_fold`.
     """
-    return cut_lineage(cycles.cycle_fold(
+    return cycles.cycle_fold(
         feed_tick_landing(spark, folder), filter_scope(spark, folder), subscribed_universe(spark, folder),
-        read_table(spark, folder, "subscriptions").count(), settings, **options,
-    ))
+        read_table(spark, folder, "subscriptions").count(), settings, labels=labels, **options,
+    )
 
 
 def rates_from_fold(folded: DataFrame, universe: DataFrame, anchor: str = DEFAULTS.anchor) -> DataFrame:
@@ -156,11 +156,11 @@ def rate_cycles_admission(spark: SparkSession, folder: str) -> DataFrame:
     They differ from :func:`tick_admission` where a cycle's consumption kept a
     series alive that idle expiry alone would have reset.
     """
-    return cycles.fold_labels(rate_cycle_fold(spark, folder))
+    return cycles.fold_labels(rate_cycle_fold(spark, folder, labels=True))
 
 
 def write_rate_cycles(spark: SparkSession, folder: str, out_root: str, **options) -> None:
     """Write the exact job's rates and, as a side table, its admission labels; ``options`` as for the fold."""
-    folded = rate_cycle_fold(spark, folder, **options)
+    folded = rate_cycle_fold(spark, folder, labels=True, **options)
     rates_from_fold(folded, subscribed_universe(spark, folder)).write.mode("overwrite").parquet(f"{out_root}/rates")
     cycles.fold_labels(folded).write.mode("overwrite").parquet(f"{out_root}/admitted")

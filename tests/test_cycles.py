@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from quorate.operators import cycles, pricing
 from quorate.operators.admission import RateFilter
+from quorate.operators.segments import fold_chunks
 from quorate.plans.rates import rates_from_fold
 from quorate.settings import DEFAULTS
 from tests.models import cross_rates_model, cycles_model
@@ -236,3 +237,27 @@ def test_chunked_stream_steps_equal_batch_fold(spark, seed):
         want = part(whole)
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_folds_cut_only_large_keys(spark):
+    """A key that fits one chunk stays whole, however long its idle gaps are; a larger one is cut at them."""
+    ticks = [("small", i * 100_000) for i in range(4)] + [("large", i * 100_000) for i in range(5)] + [(None, 0)]
+    df = spark.createDataFrame(ticks, "book string, arrival_ms bigint")
+    rows, chunks, multi = fold_chunks(df, ["book"], "arrival_ms", 10_000, 4)
+    units = rows.groupBy("book", "segment", "chunk").count().collect()
+    assert sorted((r.book, r["count"]) for r in units) == [("large", 1)] * 5 + [("small", 4)]
+    assert {(r.book, r.segment, r.chunk) for r in units} == {(r.book, r.segment, r.chunk) for r in chunks.collect()}
+    assert not multi
+
+
+@pytest.mark.parametrize("chunk_rows", [1_000_000, 2])
+def test_rates_need_no_labels(spark, chunk_rows):
+    """Without labels the fold returns the same snapshots, and no row for ticks that weren't used."""
+    rows = [_tick(i, "AB"[i % 2], 34 + i % 3, 70 * i + 20_000 * (i // 7)) for i in range(21)]
+    ticks, names = spark.createDataFrame(rows, TICK_SCHEMA), _universe(spark, ["USDTRY"])
+    chunked = replace(DEFAULTS, chunk_rows=chunk_rows)
+    both = [cycles.cycle_fold(ticks, _scope(spark, []), names, 2, chunked, labels=labels) for labels in (True, False)]
+    with_labels, without = (sorted(map(tuple, cycles.fold_snapshots(f).collect())) for f in both)
+    assert without == with_labels != []
+    assert cycles.fold_labels(both[0]).count() == 21
+    assert {r.kind for r in both[1].select("kind").distinct().collect()} == {cycles.SNAPSHOT}
