@@ -80,7 +80,7 @@ class _Series:
         self.refreshed = 0
         # Newest first: [ts_ms, arrival_ms, seq, bid, ask, cycle that consumed it or None]
         self.entries: list[list] = []
-        self.best = None
+        self.best = None  # the newest active quote, False if there is none, None if not known
         self.inside = inside  # the universe holds the series' instrument
 
     def newest_active(self):
@@ -92,6 +92,19 @@ class _Series:
             self.best = top if top is not None else False
         return self.best or None
 
+    def retain(self, entry: list, keep: int) -> list | None:
+        """Put an active quote before the others; returns the one that is no longer retained, if any."""
+        best = self.newest_active()
+        self.entries.insert(0, entry)
+        if best is None or not best[:3] > entry[:3]:
+            self.best = entry
+        if len(self.entries) <= keep:
+            return None
+        oldest = self.entries.pop()
+        if oldest is self.best:
+            self.best = None
+        return oldest
+
 
 def _dump_state(states: dict, pending, unseen) -> str:
     """Canonical text of a book's state: equal states give equal text."""
@@ -126,16 +139,32 @@ class _Book:
         # Platforms with an active quote by instrument, expired ones included, and whether it is in the universe.
         self.platforms: dict[str, int] = {}
         self.inside: dict[str, bool] = {}
+        self.n_ready = 0  # instruments of the universe with enough platforms
         for (_, name), st in self.states.items():
-            self.inside[name] = st.inside
-            self.platforms[name] = self.platforms.get(name, 0) + (st.newest_active() is not None)
+            self.know(name, st.inside)
+            if st.newest_active() is not None:
+                self.count(name, 1)
         # Quotes that are no longer retained, each with its series and the first instant without it.
         self.gone: list[tuple[tuple[str, str], list, int]] = []
 
+    def know(self, name: str, inside: bool) -> None:
+        """Begin to count the platforms of an instrument."""
+        if name not in self.platforms:
+            self.platforms[name], self.inside[name] = 0, inside
+            self.n_ready += inside and self.settings.min_sources <= 0
+
+    def count(self, name: str, more: int) -> None:
+        """One platform more (1) or less (-1) has an active quote of an instrument."""
+        least, before = self.settings.min_sources, self.platforms[name]
+        self.platforms[name] = before + more
+        if self.inside[name]:
+            self.n_ready += (before + more >= least) - (before >= least)
+
     def drop(self, s: tuple[str, str]) -> None:
         """Forget an expired series."""
         st = self.states.pop(s)
-        self.platforms[s[1]] -= st.newest_active() is not None
+        if st.newest_active() is not None:
+            self.count(s[1], -1)
         self.gone += [(s, e, st.refreshed + self.settings.ttl_ms + 1) for e in st.entries]
 
     def drop_expired(self, now: float) -> None:
@@ -143,12 +172,16 @@ class _Book:
         for s in [s for s, st in self.states.items() if now - st.refreshed > self.settings.ttl_ms]:
             self.drop(s)
 
-    def priced(self) -> set[str] | None:
-        """Instruments that a cycle would price, or None if it can't fire."""
+    def may_fire(self) -> bool:
+        """Whether enough platforms have active quotes for a cycle to fire."""
+        if self.platforms.get(self.settings.anchor, -1) < self.settings.min_sources:
+            return False
+        return self.partial or self.n_ready >= self.n_universe
+
+    def priced(self) -> set[str]:
+        """Instruments that a cycle that fires would price."""
         least, anchor = self.settings.min_sources, self.settings.anchor
-        ready = {n for n, count in self.platforms.items() if count >= least and (self.inside[n] or n == anchor)}
-        short = anchor not in ready or (not self.partial and sum(self.inside[n] for n in ready) < self.n_universe)
-        return None if short else ready
+        return {n for n, count in self.platforms.items() if count >= least and (self.inside[n] or n == anchor)}
 
     def run_cycle(self, c: int) -> list[tuple[str, str, list]] | None:
         """The snapshot that the cycle at ``c`` uses up, or None if it doesn't fire.
@@ -156,12 +189,12 @@ class _Book:
         Counts of platforms rule most cycles out; series are looked at, and expired ones dropped, only if
         the counts allow the cycle to fire.
         """
-        if self.priced() is None:
+        if not self.may_fire():
             return None
         self.drop_expired(c)
-        priced = self.priced()
-        if priced is None:
+        if not self.may_fire():
             return None
+        priced = self.priced() if self.partial else ()
         used = []
         for (platform, name), st in self.states.items():
             top = st.newest_active()
@@ -173,7 +206,8 @@ class _Book:
                     e[5] = c
             st.best = None
             st.refreshed = c
-            self.platforms[name] -= st.newest_active() is None
+            if st.newest_active() is None:
+                self.count(name, -1)
         return used
 
     def waits(self, end: float) -> tuple[int, int] | None:
@@ -212,7 +246,7 @@ def _make_cycle_fold(
 
     def rejecting(st: _Series, s: tuple[str, str], quote: tuple, max_jump, flags: tuple) -> str | None:
         """Name of the first filter that rejects ``quote`` (bid, ask, ts_ms, arrival_ms)."""
-        if max_jump is not None and not (isinstance(max_jump, float) and math.isnan(max_jump)):
+        if max_jump is not None and max_jump == max_jump:
             if not (jump_ok(quote[0], st.last[0], max_jump) and jump_ok(quote[1], st.last[1], max_jump)):
                 return jump_name
         if filters:
@@ -300,22 +334,20 @@ def _make_cycle_fold(
                 if st is None or not st.has_last:
                     if st is None:
                         st = state.states[s] = _Series(bool(inside))
-                        state.inside[name] = st.inside
-                        state.platforms.setdefault(name, 0)
+                        state.know(name, st.inside)
                     status = FIRST
                 else:
                     rejected_by = rejecting(st, s, (bid, ask, ts, arr), mj, flags)
                     if rejected_by is not None:
                         status = REJECTED
                 if status != REJECTED:
-                    had = st.newest_active() is not None
+                    if st.newest_active() is None:
+                        state.count(name, 1)
                     st.has_last = True
                     st.last, st.refreshed = (bid, ask, ts, arr), arr
-                    st.entries.insert(0, [ts, arr, seq, bid, ask, None])
-                    state.gone += [(s, e, arr) for e in st.entries[keep:]]
-                    del st.entries[keep:]
-                    st.best = None
-                    state.platforms[name] += not had
+                    oldest = st.retain([ts, arr, seq, bid, ask, None], keep)
+                    if oldest is not None:
+                        state.gone.append((s, oldest, arr))
                     if state.pending is None:
                         state.pending = -(-arr // interval) * interval
                     if waits and state.unseen is None:

@@ -261,3 +261,31 @@ def test_rates_need_no_labels(spark, chunk_rows):
     assert without == with_labels != []
     assert cycles.fold_labels(both[0]).count() == 21
     assert {r.kind for r in both[1].select("kind").distinct().collect()} == {cycles.SNAPSHOT}
+
+
+def test_cycles_that_lack_platforms_are_ruled_out_without_a_recount(monkeypatch):
+    def recount(_book):
+        raise AssertionError("platforms were counted anew")
+
+    monkeypatch.setattr(cycles._Book, "priced", recount)
+    book = cycles._Book(DEFAULTS, 2, partial=False)
+    for name in ("USDTRY", "EURUSD"):
+        book.know(name, True)
+        for platform in "AB":
+            assert book.run_cycle(100) is None
+            series = book.states[platform, name] = cycles._Series(True)
+            series.retain([10, 10, 1, 34.0, 35.0, None], DEFAULTS.history)
+            book.count(name, 1)
+            series.refreshed = 10
+    assert len(book.run_cycle(100)) == 4
+    assert book.run_cycle(200) is None
+
+
+def test_the_newest_active_quote_is_known_after_each_tick():
+    series, entries = cycles._Series(True), []
+    for seq, ts in enumerate([5, 9, 9, 3, 1, 2, 9, 4, 4, 1]):
+        entry = [ts, 100 + seq, seq, 34.0, 35.0, None]
+        entries = [entry, *entries]
+        dropped = series.retain(entry, 3)
+        assert dropped is (entries.pop() if len(entries) > 3 else None)
+        assert series.newest_active() is max(entries, key=lambda e: e[:3])
