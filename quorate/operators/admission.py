@@ -23,6 +23,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ from quorate.schemas import ADMITTED_COLUMNS, SERIES_KEYS
 from quorate.settings import DEFAULTS
 
 FIRST, UPDATE, REJECTED = "FIRST", "UPDATE", "REJECTED"
+_STATUSES = pa.array([FIRST, UPDATE, REJECTED])
 
 ADMITTED_SCHEMA = (
     "seq bigint, book string, platform string, rate_name string, bid double, ask double, "
@@ -60,28 +63,15 @@ def jump_ok_array(new: np.ndarray, last: np.ndarray, max_jump: np.ndarray) -> np
         return np.isnan(max_jump) | (q <= max_jump)
 
 
-def accepts_previous(pdf: pd.DataFrame, unit: list[str], ttl_ms: int) -> np.ndarray:
-    """Per row: it would be an UPDATE if the row before it was the last accepted tick.
-
-    False at a key change, at and right after a seed row, after an idle gap, or
-    on a jump.  Runs of True rows after an accepted row are all UPDATEs.
-    """
-    n = len(pdf)
-    out = np.zeros(n, dtype=bool)
-    if n < 2:
-        return out
-    keys = pdf[unit].to_numpy(dtype=object)
-    same = (keys[1:] == keys[:-1]).all(axis=1)
-    data = pdf["_ord"].to_numpy() == 1
-    arr = pdf["arrival_ms"].to_numpy(dtype="float64")
-    bid = pdf["bid"].to_numpy(dtype="float64")
-    ask = pdf["ask"].to_numpy(dtype="float64")
-    mj = pdf["max_jump"].to_numpy(dtype="float64")
-    out[1:] = (
-        same & data[1:] & data[:-1] & (arr[1:] - arr[:-1] <= ttl_ms)
-        & jump_ok_array(bid[1:], bid[:-1], mj[1:]) & jump_ok_array(ask[1:], ask[:-1], mj[1:])
-    )
-    return out
+def starts_of_runs(batch: pa.RecordBatch, unit: Sequence[str]) -> np.ndarray:
+    """First rows of the runs of rows that are equal in all columns of ``unit``."""
+    new = np.zeros(batch.num_rows, dtype=bool)
+    new[:1] = True
+    for c in unit:
+        after, before = batch.column(c)[1:], batch.column(c)[:-1]
+        differs = pc.coalesce(pc.not_equal(after, before), pc.xor(pc.is_null(after), pc.is_null(before)))
+        new[1:] |= differs.to_numpy(zero_copy_only=False)
+    return np.flatnonzero(new)
 
 
 Quote = dict  # bid, ask, ts_ms, arrival_ms
@@ -191,7 +181,7 @@ def admission_fold(
     types = dict(ticks.dtypes)
     schema = ADMITTED_SCHEMA + "".join(f", {c} {types[c]}" for c in extra)
     schema += ", segment bigint, chunk bigint, kind string, state string"
-    labels = fold_to_fixpoint(rows, chunks, unit, ["arrival_ms", "seq"], fold, schema, multi)
+    labels = fold_to_fixpoint(rows, chunks, unit, ["arrival_ms", "seq"], fold, schema, multi, arrow=True)
     return labels.select(*ADMITTED_COLUMNS, *extra)
 
 
@@ -199,115 +189,119 @@ def _dump(bid: float, ask: float, ts, refreshed, history: Sequence[tuple]) -> st
     return json.dumps([bid, ask, ts, refreshed, list(history)])
 
 
+def _nan_as_null(column: pa.Array) -> pa.Array:
+    """``column`` with null for each NaN, as labels hold prices that aren't numbers."""
+    return pc.if_else(pc.is_nan(column), None, column) if pa.types.is_floating(column.type) else column
+
+
 def _make_fold(
     ttl_ms: int, custom: list[tuple[str, Callable, bool]], jump_name: str, unit: list[str], extra: list[str], keep: int
 ):
+    """The fold over sorted Arrow batches; columns that it only passes on are never unpacked."""
     remembers = any(sees_history for *_, sees_history in custom)
     label_cols = ["seq", "book", "platform", "rate_name", "bid", "ask", "ts_ms", "arrival_ms"]
-    unit_only = [c for c in unit if c not in label_cols and c not in extra]
-    columns = [*label_cols, "status", "rejected_by", *extra, *unit_only, "kind", "state"]
-    at = {c: i for i, c in enumerate(columns)}
+    passed_on = [*extra, *(c for c in unit if c not in label_cols and c not in extra)]
+    columns = [*label_cols, "status", "rejected_by", *passed_on, "kind", "state"]
+    reasons = [jump_name, *(name for name, *_ in custom)]
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = None
-        have = False
-        last_bid = last_ask = 0.0
-        last_ts = refreshed = 0
+        last = None  # bid, ask, ts_ms and arrival_ms of the last accepted tick
         history: deque[tuple] = deque(maxlen=keep)  # newest first; filled only for filters that see it
-        states: list[list] = []
+        states: list[tuple] = []
 
         def close() -> None:
             if key is not None:
-                row = [None] * len(columns)
-                for c, v in zip(unit, key):
-                    row[at[c]] = v
-                row[at["kind"]] = STATE_KIND
-                row[at["state"]] = _dump(last_bid, last_ask, last_ts, refreshed, history) if have else None
-                states.append(row)
-
-        for pdf in batches:
-            n = len(pdf)
+                states.append((*key, _dump(*last, history) if last is not None else None))
+
+        def state_rows(like: pa.Schema) -> pa.RecordBatch:
+            values = dict(zip([*unit, "state"], zip(*states)), kind=[STATE_KIND] * len(states))
+            types = {c: like.field(c).type if c in like.names else pa.string() for c in columns}
+            rows = [pa.array(values[c], types[c]) if c in values else pa.nulls(len(states), types[c]) for c in columns]
+            states.clear()
+            return pa.RecordBatch.from_arrays(rows, columns)
+
+        schema = None
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            plats = pdf["platform"].tolist()
-            names = pdf["rate_name"].tolist()
-            unit_cols = [pdf[c].tolist() for c in unit]
-            ords = pdf["_ord"].tolist()
-            seeds = pdf["_in"].tolist()
-            bids = pdf["bid"].astype("float64").tolist()
-            asks = pdf["ask"].astype("float64").tolist()
-            tss = pdf["ts_ms"].tolist()
-            arrs = pdf["arrival_ms"].tolist()
-            jumps = pdf["max_jump"].tolist()
-            flags = [pdf[f"_scope_{i}"].tolist() for i in range(len(custom))]
-            status = np.full(n, None, dtype=object)
-            rejected_by = np.full(n, None, dtype=object)
-            if not custom:
-                # Row indexes where a run of plain UPDATEs stops.
-                stops = np.flatnonzero(~accepts_previous(pdf, unit, ttl_ms))
-            i = -1
-            while i + 1 < n:
-                i += 1
-                k = tuple(c[i] for c in unit_cols)
+            schema = batch.schema
+            begins = starts_of_runs(batch, unit)
+            keys = list(zip(*(batch.column(c).take(pa.array(begins)).to_pylist() for c in unit)))
+            data = batch.column("_ord").to_numpy() == 1
+            bid, ask, arrival, jump = (
+                batch.column(c).to_numpy(zero_copy_only=False).astype("float64") for c in ("bid", "ask", "arrival_ms", "max_jump")
+            )
+            bids, asks, arrivals = bid.tolist(), ask.tolist(), batch.column("arrival_ms").to_pylist() if custom else arrival.tolist()
+            times = batch.column("ts_ms")
+            # After a silence of ttl_ms a tick is FIRST whatever came before it.
+            silent = np.zeros(n, dtype=bool)
+            silent[1:] = arrival[1:] - arrival[:-1] > ttl_ms
+            status = np.where(silent, 0, 1).astype(np.int8)  # places in _STATUSES
+            rejected_by = np.full(n, -1, dtype=np.int64)  # places in ``reasons``
+            if custom:
+                flags = [batch.column(f"_scope_{i}").to_pylist() for i in range(len(custom))]
+                platforms, names = batch.column("platform").to_pylist(), batch.column("rate_name").to_pylist()
+                stops = np.arange(n)
+            else:
+                # Other rows are accepted if the row before them is.
+                passes = jump_ok_array(bid[1:], bid[:-1], jump[1:]) & jump_ok_array(ask[1:], ask[:-1], jump[1:])
+                stops = np.flatnonzero(~(silent[1:] | passes)) + 1
+            stops, place = [*stops.tolist(), n], 0
+
+            def quote(i: int) -> tuple:
+                return bids[i], asks[i], times[i].as_py(), int(arrivals[i])
+
+            for k, begin, end in zip(keys, begins.tolist(), [*begins[1:].tolist(), n]):
                 if k != key:
                     close()
-                    key = k
-                    have = False
+                    key, last = k, None
                     history.clear()
-                if ords[i] == 0:
-                    if seeds[i] is not None:
-                        have = True
-                        last_bid, last_ask, last_ts, refreshed, kept = json.loads(seeds[i])
+                if not data[begin]:
+                    seed = batch.column("_in")[begin].as_py()
+                    if seed is not None:
+                        *last, kept = json.loads(seed)
                         history.extend(map(tuple, kept))
-                    continue
-                bid, ask, arr = bids[i], asks[i], arrs[i]
-                if not have or arr - refreshed > ttl_ms:
-                    status[i] = FIRST
-                    history.clear()
-                else:
-                    failed = None
-                    mj = jumps[i]
-                    if mj is not None and not (isinstance(mj, float) and math.isnan(mj)):
-                        if not (jump_ok(bid, last_bid, mj) and jump_ok(ask, last_ask, mj)):
+                    begin += 1
+                i = begin
+                while i < end:
+                    if last is None or arrivals[i] - last[3] > ttl_ms:
+                        status[i] = 0
+                        history.clear()
+                    else:
+                        failed, most = None, jump[i]
+                        if most == most and not (jump_ok(bids[i], last[0], most) and jump_ok(asks[i], last[1], most)):
                             failed = jump_name
-                    if failed is None and custom:
-                        failed = first_rejection(
-                            custom, [f[i] for f in flags], (plats[i], names[i]), (last_bid, last_ask, last_ts, refreshed),
-                            (bid, ask, tss[i], arr), history,
-                        )
-                    if failed is not None:
-                        status[i] = REJECTED
-                        rejected_by[i] = failed
-                        continue
-                    status[i] = UPDATE
-                have = True
-                last_bid, last_ask, last_ts, refreshed = bid, ask, tss[i], arr
-                if remembers:
-                    history.appendleft((bid, ask, tss[i], arr))
-                if not custom:
-                    # Every row up to the next stop passes against the row before it.
-                    pos = np.searchsorted(stops, i + 1)
-                    j = int(stops[pos]) if pos < len(stops) else n
-                    if j > i + 1:
-                        status[i + 1:j] = UPDATE
-                        last_bid, last_ask, last_ts, refreshed = bids[j - 1], asks[j - 1], tss[j - 1], arrs[j - 1]
-                        i = j - 1
-            data = pdf["_ord"] == 1
-            out = pdf.loc[data, [*label_cols, *extra, *unit_only]].copy()
-            for c in ("seq", "ts_ms", "arrival_ms"):
-                out[c] = out[c].astype("Int64")
-            mask = data.to_numpy()
-            out["status"] = status[mask]
-            out["rejected_by"] = rejected_by[mask]
-            out["kind"] = "label"
-            out["state"] = None
-            yield out[columns]
+                        elif custom:
+                            failed = first_rejection(
+                                custom, [f[i] for f in flags], (platforms[i], names[i]), last, quote(i), history
+                            )
+                        if failed is not None:
+                            status[i], rejected_by[i] = 2, reasons.index(failed)
+                            i += 1
+                            continue
+                        status[i] = 1
+                    while stops[place] <= i:
+                        place += 1
+                    i = min(stops[place], end)
+                    last = quote(i - 1)
+                    if remembers:
+                        history.appendleft(last)
+            ticks = batch if data.all() else batch.filter(pa.array(data))
+            by = rejected_by[data]
+            made = {
+                "status": _STATUSES.take(pa.array(status[data])),
+                "rejected_by": pa.array(reasons, pa.string()).take(pa.array(by, mask=by < 0)),
+                "kind": pa.repeat("label", len(by)),
+                "state": pa.nulls(len(by), pa.string()),
+            }
+            yield pa.RecordBatch.from_arrays([made[c] if c in made else _nan_as_null(ticks.column(c)) for c in columns], columns)
             if states:
-                yield pd.DataFrame.from_records(states, columns=columns)
-                states.clear()
+                yield state_rows(schema)
         close()
         if states:
-            yield pd.DataFrame.from_records(states, columns=columns)
+            yield state_rows(schema)
 
     return fold
 

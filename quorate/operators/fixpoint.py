@@ -50,9 +50,12 @@ def _match(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner
     return joined.select(*[F.col(f"_a.{c}") for c in left.columns], *rest)
 
 
-def _folded(data: DataFrame, seeds: DataFrame, unit: list[str], order: list[str], fold: Callable, schema: str):
+def _folded(data: DataFrame, seeds: DataFrame, unit: list[str], order: list[str], fold: Callable, schema: str, arrow: bool):
     rows = data.withColumn("_ord", F.lit(1)).unionByName(seeds.withColumn("_ord", F.lit(0)), allowMissingColumns=True)
-    return rows.repartition(*unit).sortWithinPartitions(*unit, "_ord", *order).mapInPandas(fold, schema)
+    # Numbers are compared faster than the texts of a key, most of which begin alike.
+    named = rows.repartition(*unit).withColumn("_unit", F.xxhash64(*unit))
+    ordered = named.sortWithinPartitions("_unit", *unit, "_ord", *order)
+    return ordered.mapInArrow(fold, schema) if arrow else ordered.mapInPandas(fold, schema)
 
 
 def fold_to_fixpoint(
@@ -65,6 +68,7 @@ def fold_to_fixpoint(
     multi: bool = True,
     keep_states: bool = False,
     read_again: bool = False,
+    arrow: bool = False,
 ) -> DataFrame:
     """Run ``fold`` over ``rows`` chunk by chunk until every chunk's start state is exact.
 
@@ -74,14 +78,15 @@ def fold_to_fixpoint(
     is a single chunk.  Returns the fold's non-state rows (with ``keep_states``
     the state rows too), each chunk's from the pass that folded it from its exact
     incoming state.  ``read_again`` says that the result is read more than once, so
-    that it is written even if one pass is exact.
+    that it is written even if one pass is exact.  ``arrow`` says that the fold takes and gives
+    Arrow record batches instead of pandas frames.
     """
     unit, order = list(unit), list(order)
     group = unit[:-1]
     init = F.col("_init") if "_init" in chunks.columns else F.lit(None).cast("string")
     chunks = chunks.select(*unit, "_limit", init.alias("_init"))
     kinds = F.lit(True) if keep_states else F.col("kind") != STATE_KIND
-    first = _folded(rows, chunks.select(*unit, "_limit", F.col("_init").alias("_in")), unit, order, fold, schema)
+    first = _folded(rows, chunks.select(*unit, "_limit", F.col("_init").alias("_in")), unit, order, fold, schema, arrow)
     if not multi:
         # Every segment is a single chunk, which starts from its known state: one pass is exact.
         return (written_once(first, "fold") if read_again else first).filter(kinds)
@@ -112,7 +117,7 @@ def fold_to_fixpoint(
             break
         which = broadcast_if_small(changed.select(*unit))
         seeds = _match(changed, linked.select(*unit, "_limit"), unit)
-        out = written_once(_folded(_match(rows, which, unit, "left_semi"), seeds, unit, order, fold, schema), "fold")
+        out = written_once(_folded(_match(rows, which, unit, "left_semi"), seeds, unit, order, fold, schema, arrow), "fold")
         passes.append(out)
         used = cut_lineage(
             _match(used, which, unit, "left_anti").unionByName(changed.withColumn("_pass", F.lit(len(passes))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -171,3 +172,18 @@ def test_vector_jump_test_equals_scalar(triples):
     got = adm.jump_ok_array(new, last, mj)
     want = [math.isnan(m) or adm.jump_ok(n, b, m) for n, b, m in triples]
     assert got.tolist() == want
+
+
+def test_fold_labels_arrow_batches_wherever_they_are_cut():
+    bids = [100.0, 190.0, 101.0, 102.0, 300.0, 301.0, 103.0, 50.0, 51.0]
+    rows = pa.RecordBatch.from_pydict({
+        "seq": list(range(9)), "book": ["B"] * 7 + ["C"] * 2, "platform": ["A"] * 9, "rate_name": ["USDTRY"] * 9, "bid": bids,
+        "ask": bids, "ts_ms": list(range(9)), "arrival_ms": [0, 1, 2, 3, 4, 5, 20_000, 20_001, 20_002], "max_jump": [0.36] * 9,
+        "segment": [0] * 9, "chunk": [0] * 9, "_ord": [1] * 9, "_in": pa.nulls(9, pa.string()),
+    })
+    fold = adm._make_fold(10_000, [], "jump", ["book", "platform", "rate_name", "segment", "chunk"], [], 10)
+    expected = ["FIRST", "REJECTED", "UPDATE", "UPDATE", "REJECTED", "REJECTED", "FIRST", "FIRST", "UPDATE"]
+    for size in range(1, 10):
+        folded = pa.Table.from_batches(fold(rows.slice(i, size) for i in range(0, 9, size))).to_pylist()
+        assert [r["status"] for r in folded if r["kind"] == "label"] == expected
+        assert [r["state"] for r in folded if r["kind"] == "state"] == ["[103.0, 103.0, 6, 20000, []]", "[51.0, 51.0, 8, 20002, []]"]
